@@ -19,10 +19,13 @@ MAX_PAGE_SIZE = 100
 # Up to this depth a page is cut from a top-k, which sends that many rows per partition to one task.
 SHALLOW_ROWS = 1000
 
+# `monotonically_increasing_id` counts a task's rows in this range.
+MAX_ROWS_IN_TASK = 2**33
+
 
 def row_in_task() -> Column:
     """A row's place, from 0, among the rows that its task processes."""
-    return F.monotonically_increasing_id() % 2**33
+    return F.monotonically_increasing_id() % MAX_ROWS_IN_TASK
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
@@ -70,7 +73,7 @@ def value_ranks(
     sizes = ordered.rows.groupBy(*group).agg(F.sum("rows").alias("group_rows"))
     if not group:
         return ranked.withColumn("group_rows", sizes.scalar())
-    return ranked.join(sizes, list(group))
+    return ranked.join(materialize(sizes), list(group))
 
 
 def value_at(value: Column, place: Column) -> Column:

@@ -16,9 +16,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.shapes import named
 from ordermill.scratch import materialize
 
-SAMPLE_BYTES = 16 * 2**20
+# The sample covers this much of the table per shuffle partition: a thousand rows or so.
+SAMPLE_BYTES_PER_PARTITION = 128 * 2**10
 SAMPLE_SEED = 17
 
 # A key seen less often than this in the sample may be there by chance.
@@ -56,7 +58,8 @@ class HotKeys:
             return {}
         partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most_parts = math.ceil(partitions / PART_OF_PARTITION)
-        fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(self.table), 1))
+        sample_bytes = SAMPLE_BYTES_PER_PARTITION * partitions
+        fraction = sample_bytes / max(estimated_bytes(self.table), sample_bytes)
         counts = (
             self.table.select(self.key)
             .sample(fraction, SAMPLE_SEED)
@@ -147,7 +150,10 @@ def salted_join(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
-    """The rows that agree with some row of `keys` in all its columns; null equals null."""
+    """The rows that agree with some row of `keys` in all its columns.
+
+    The first column is an id, and a null id matches nothing. In the others null equals null.
+    """
     return _filter_by_keys(rows, keys, "left_semi", spread)
 
 
@@ -157,9 +163,13 @@ def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None)
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, spread: Spread | None) -> DataFrame:
-    # Structs compare their null fields as equal.
-    key = F.struct(*keys.columns).alias("_key")
-    return salted_join(rows.select("*", key), keys.select(key), "_key", how, spread).drop("_key")
+    identifier, *others = keys.columns
+    columns, on = list(map(named, rows.columns)), [identifier]
+    if others:
+        # Structs compare their null fields as equal.
+        rows, keys = (side.withColumn("_others", F.struct(*others)) for side in (rows, keys))
+        on.append("_others")
+    return salted_join(rows, keys, on, how, spread).select(columns)
 
 
 def clustered(rows: DataFrame, hot: HotKeys) -> DataFrame:

@@ -9,6 +9,7 @@ from ordermill.operators.dedup import first_rows
 from ordermill.operators.shapes import stack
 from ordermill.operators.skew import HotKeys, without_keys
 from ordermill.schemas import LINE_NO, Source
+from ordermill.scratch import materialize
 
 
 def is_deletion() -> Column:
@@ -33,9 +34,10 @@ def apply_versions(export: DataFrame, versions: DataFrame, source: Source) -> Da
     A key's latest version replaces all its rows and goes last, or deletes them. `line_no` becomes
     a pair that sorts every version after every exported row.
     """
-    changed_keys = keyed(versions, source).select(*source.key).distinct()
-    untouched = without_keys(export, changed_keys, HotKeys(export, source.key[0]).by(LINE_NO))
-    added = latest_versions(versions, source).where(~is_deletion())
+    latest = materialize(latest_versions(versions, source))
+    spread = HotKeys(export, source.key[0]).by(LINE_NO)
+    untouched = without_keys(export, latest.select(*source.key), spread)
+    added = latest.where(~is_deletion())
     return (
         stack([untouched, added.drop("changed_at", "is_deleted")])
         .withColumn(LINE_NO, F.struct("change_no", LINE_NO))

@@ -7,6 +7,7 @@ the summaries they count again in every sum, though not in the number of distinc
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,16 @@ from ordermill.operators.dedup import first_rows
 from ordermill.operators.shapes import named
 from ordermill.operators.skew import clustered, salted_join
 from ordermill.operators.versions import keyed
-from ordermill.schemas import CUSTOMERS, ITEMS, LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
+from ordermill.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    LINE_NO,
+    MONEY_TOTAL,
+    ORDERS,
+    PAYMENTS,
+    SOURCES,
+    Source,
+)
 from ordermill.sources.exports import Exports
 
 MONEY_COLUMNS = ("price", "freight_value", "payment_value")
@@ -45,50 +55,50 @@ def raw_orders(exports: Exports) -> DataFrame:
     counts. Dropping the repeats of each side before joining keeps the same rows as dropping them
     afterwards, without ever forming their product. Orders without an id leave one row together.
     """
-    names = _wide_column_names(exports)
+    exports = _with_names_apart(exports)
+    customers = unique_rows(exports, CUSTOMERS).drop(LINE_NO)
+    spread = exports.hot(ORDERS, "customer_id").by(LINE_NO)
+    orders = salted_join(typed_rows(exports, ORDERS), customers, "customer_id", "left", spread)
+    # Deduplicating the orders last leaves them partitioned by id for both of the next joins.
+    wide = with_payments(with_items(first_rows(orders, ORDERS.key), exports), exports)
+    columns = dict.fromkeys(name for source in SOURCES for name in exports[source].columns)
+    zero_filled = {name: or_zero(name) for name in MONEY_COLUMNS}
+    return wide.select(*map(named, columns)).withColumns(zero_filled).drop(LINE_NO)
 
-    def side(source: Source) -> DataFrame:
-        renamed = [named(old).alias(new) for old, new in names[source.name].items()]
-        return unique_rows(exports, source).select(source.key[0], *renamed)
 
-    orders = typed_rows(exports, ORDERS).withColumnsRenamed(names[ORDERS.name])
-    busy_customers = exports.hot(ORDERS, "customer_id").by(LINE_NO)
+def with_items(orders: DataFrame, exports: Exports) -> DataFrame:
+    """Each row once per item of its order, or once with nulls if there is none."""
+    items = unique_rows(exports, ITEMS).drop(LINE_NO)
     many_items = exports.hot_ids(ITEMS).by("order_item_id")
-    many_payments = exports.hot_ids(PAYMENTS).by("payment_sequential")
+    return salted_join(orders, items, "order_id", "left", right_spread=many_items)
 
-    wide = salted_join(orders, side(CUSTOMERS), "customer_id", "left", busy_customers)
-    wide = first_rows(wide, ORDERS.key)
-    wide = salted_join(wide, side(ITEMS), "order_id", "left", right_spread=many_items)
-    wide = salted_join(wide, side(PAYMENTS), "order_id", "left", many_items, many_payments)
-    columns = [named(name) for renames in names.values() for name in renames.values()]
-    return wide.withColumns({name: or_zero(name) for name in MONEY_COLUMNS}).select(
-        "order_id", *columns
-    )
 
+def with_payments(items: DataFrame, exports: Exports) -> DataFrame:
+    """Each row of `with_items` once per payment of its order, or once with nulls."""
+    payments = unique_rows(exports, PAYMENTS).drop(LINE_NO)
+    many_items = exports.hot_ids(ITEMS).by("order_item_id")
+    many_payments = exports.hot_ids(PAYMENTS).by("payment_sequential")
+    return salted_join(items, payments, "order_id", "left", many_items, many_payments)
 
-def _wide_column_names(exports: Exports) -> dict[str, dict[str, str]]:
-    """Per source, the name in the wide table of each column but its id and `line_no`.
 
-    An undeclared column whose name another source uses too gets its own source as a prefix.
-    """
+def _with_names_apart(exports: Exports) -> Exports:
+    """Prefix each undeclared column whose name another source uses too with its own source."""
     uses = Counter(name.lower() for source in SOURCES for name in exports[source].columns)
 
-    def wide_name(source: Source, name: str) -> str:
-        if name in source.columns or uses[name.lower()] == 1:
+    def unique_name(source: Source, name: str) -> str:
+        if name in source.schema.names or uses[name.lower()] == 1:
             return name
         while name.lower() in uses:
             name = f"{source.name}_{name}"
         uses[name.lower()] += 1
         return name
 
-    return {
-        source.name: {
-            name: wide_name(source, name)
-            for name in exports[source].columns
-            if name not in (LINE_NO, source.key[0])
-        }
-        for source in SOURCES
-    }
+    renamed = {}
+    for source in SOURCES:
+        names = [unique_name(source, name) for name in exports[source].columns]
+        if names != exports[source].columns:
+            renamed[source.name] = exports[source].toDF(*names)
+    return replace(exports, **renamed) if renamed else exports
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -97,9 +107,9 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return per_order.agg(total("payment_value").alias("payment_value"))
 
 
-def measured_orders(exports: Exports) -> DataFrame:
+def measured_orders(exports: Exports, *extra_columns: str) -> DataFrame:
     """Every order row with parsed times, delivery days and the delivery flags."""
-    orders = typed_rows(exports, ORDERS).select(LINE_NO, *ORDERS.columns)
+    orders = typed_rows(exports, ORDERS).select(LINE_NO, *ORDERS.columns, *extra_columns)
     return orders.withColumns(
         delivery_measures(
             status=F.col("order_status"),
@@ -134,7 +144,7 @@ def with_customer_rows(orders: DataFrame, exports: Exports) -> DataFrame:
 
 
 def with_customer_groups(
-    orders: DataFrame, exports: Exports, column: str, *aggregates: Column, how: str = "inner"
+    orders: DataFrame, exports: Exports, column: str, *aggregates: Column
 ) -> DataFrame:
     """Each order row once per non-null value of `column` among the rows of its customer.
 
@@ -147,7 +157,7 @@ def with_customer_groups(
         .agg(F.count("*").alias("copies"), *aggregates)
     )
     spread = exports.hot(ORDERS, "customer_id").by(LINE_NO)
-    return salted_join(orders, groups, "customer_id", how, spread)
+    return salted_join(orders, groups, "customer_id", "inner", spread)
 
 
 def order_facts(exports: Exports) -> DataFrame:
@@ -183,7 +193,7 @@ def sales_summary(exports: Exports) -> DataFrame:
             F.min_by("customer_id", LINE_NO).alias("customer_id"),
             first_non_null(F.col("region"), F.col(LINE_NO)).alias("region"),
             F.count_distinct("order_id").alias("total_orders"),
-            F.sum(F.col("payment_value") * F.col("copies")).alias("total_sales"),
+            F.sum(F.col("payment_value") * F.col("copies")).cast(MONEY_TOTAL).alias("total_sales"),
             F.max("order_purchase_timestamp").alias("last_order_date"),
         )
         .transform(with_order_value)
@@ -196,15 +206,15 @@ def with_order_value(summary: DataFrame) -> DataFrame:
     return summary.withColumn("avg_order_value", or_zero(per_order))
 
 
-def delivery_totals(exports: Exports) -> DataFrame:
+def delivery_totals(exports: Exports, *also_by: str) -> DataFrame:
     """The counts and sums behind `delivery_performance`. They add up over disjoint order ids."""
 
     def weighted(value: Column) -> Column:
         return total(value.cast("long") * F.col("copies"))
 
     return (
-        with_customer_groups(measured_orders(exports), exports, "customer_state")
-        .groupBy(F.col("customer_state").alias("region"))
+        with_customer_groups(measured_orders(exports, *also_by), exports, "customer_state")
+        .groupBy(F.col("customer_state").alias("region"), *also_by)
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             total("copies").alias("fact_rows"),

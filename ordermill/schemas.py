@@ -21,6 +21,7 @@ TEXT = StringType()
 NUMBER = IntegerType()
 COUNT = LongType()
 MONEY = DecimalType(18, 2)
+MONEY_TOTAL = DecimalType(28, 2)
 RATIO = DoubleType()
 TIME = TimestampNTZType()
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -20,15 +21,28 @@ TUNING = {
 }
 
 
-def build_session(name: str = "ordermill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. What the cluster or the caller has set wins over `TUNING`."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("ordermill").config(map=dict(settings or {})).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting a value if the session has none for it."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle.
 

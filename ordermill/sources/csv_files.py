@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote as unquote_url
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.csv_fields import header_names, split_fields, typed_value, unquote
-from ordermill.operators.ranks import row_in_task
+from ordermill.operators.ranks import MAX_ROWS_IN_TASK, row_in_task
 from ordermill.operators.shapes import named, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.schemas import CSV_LINES, LINE_NO, SOURCES, TEXT, Source
@@ -59,15 +62,19 @@ class CsvFiles:
             .select(
                 *split,
                 "first_place",
+                "line_count",
                 (F.sum("line_count").over(in_source) - F.col("line_count")).alias("lines_before"),
                 F.last("first_line", ignorenulls=True).over(in_source).alias("header"),
             )
             .withColumn("header", header_names(F.col("header")))
         )
         in_split = F.col("place") - F.col("first_place")
+        in_split = F.when(in_split.between(0, F.col("line_count") - 1), in_split).otherwise(
+            F.raise_error("the CSV files, or how they are split, changed while they were read")
+        )
         line_no = F.col("lines_before") + in_split + 1
         lines = (
-            placed.join(splits, split)
+            placed.join(splits, split, "left")
             .where(~opens_file | (in_split > 0))
             .select(*FILE, "header", line_no.alias(LINE_NO), "line_text")
         )
@@ -190,9 +197,16 @@ def read_multiline_csv(spark: SparkSession, folder: str, source: Source) -> Data
         (named(name) if name in scan.columns else F.lit(None).cast(TEXT)).alias(column)
         for name, column in columns.items()
     ]
-    line_no = F.struct(_file_name().alias("file_name"), row_in_task().alias("place"))
-    rows = scan.select(_file_name().alias("file_name"), line_no.alias(LINE_NO), *text)
-    return _typed(rows, source)
+    names = sorted({unquote_url(path.rpartition("/")[2]) for path in scan.inputFiles()})
+    ranks = spark.createDataFrame(
+        pa.table({"file_name": pa.array(names, pa.string()), "_rank": np.arange(len(names))})
+    )
+    rows = (
+        scan.select(_file_name().alias("file_name"), row_in_task().alias(LINE_NO), *text)
+        .join(ranks, "file_name")
+        .withColumn(LINE_NO, F.col("_rank") * MAX_ROWS_IN_TASK + F.col(LINE_NO))
+    )
+    return _typed(rows.drop("_rank"), source)
 
 
 def column_names(source: Source, extra_names: Sequence[str]) -> dict[str, str]:

@@ -42,9 +42,8 @@ class Exports:
         return self._hot.setdefault((source.name,), hot)
 
     def matching(self, source: Source, keys: DataFrame) -> DataFrame:
-        """The rows of an export whose value in the one column of `keys` is among them."""
-        (key,) = keys.columns
-        return with_keys(self[source], keys.dropna(), self.hot(source, key).by(LINE_NO))
+        """The rows of an export that have one of the `keys`."""
+        return with_keys(self[source], keys, self.hot(source, keys.columns[0]).by(LINE_NO))
 
     def updated(self, order_versions: DataFrame, payment_versions: DataFrame) -> Exports:
         """The exports as they would be if they were taken after these changes."""

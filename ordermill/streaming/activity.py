@@ -10,6 +10,7 @@ from ordermill.functions.times import hour_start
 from ordermill.operators.shapes import no_rows
 from ordermill.operators.versions import is_deletion, keyed
 from ordermill.schemas import ORDERS
+from ordermill.session import unless_set
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.feeds import for_each_batch
 
@@ -46,8 +47,6 @@ def count_order_activity(
     spark, table = warehouse.spark, warehouse.table(TABLE)
     if not table.exists():
         table.replace(no_rows(spark, _COLUMNS))
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
 
     counts_change = F.col("counts_change")
     countable = (
@@ -76,4 +75,6 @@ def count_order_activity(
         hours = table.read().unionByName(gains).groupBy("hour_start", "activity").agg(*totals)
         table.rewrite(hours, batch + 1)
 
-    return for_each_batch(first_sightings(countable), add, table.state_folder("progress"), every)
+    uncounted = first_sightings(countable)
+    with unless_set(spark, _STATE_STORE, _ROCKSDB):
+        return for_each_batch(uncounted, add, table.state_folder("progress"), every)

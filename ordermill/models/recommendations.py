@@ -97,8 +97,9 @@ def _in_context(pairs: DataFrame) -> DataFrame:
         "purchased_at", F.xxhash64(PERSON, "product_id")
     )
     before = [F.lag("product_id", back).over(in_strand) for back in range(1, CONTEXT + 1)]
+    spread = HotKeys(pairs, PERSON).by("product_id")
     return (
-        with_key_totals(pairs, HotKeys(pairs, PERSON).by("product_id"), owned=F.count("*"))
+        with_key_totals(pairs, PERSON, spread, owned=F.count("*"))
         .withColumn("strands", F.ceil(F.col("owned") / STRAND_PRODUCTS))
         .withColumn("strand", F.pmod(F.xxhash64("product_id"), F.col("strands")))
         .withColumn("context", F.array_compact(F.array(*before)))

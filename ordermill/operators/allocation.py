@@ -7,32 +7,44 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import floor_divide
 from ordermill.operators.ordered import OrderedRows, sum_before
-from ordermill.operators.skew import Spread, with_key_totals
+from ordermill.operators.skew import HotKeys, Spread, with_key_totals
+from ordermill.scratch import materialize
 
 
-def allocate(rows: DataFrame, spread: Spread, amount: str, weight: str, share: str) -> DataFrame:
-    """Add the column `share`: each row's part of its key's `amount`, by largest remainder.
+def allocate(rows: DataFrame, hot: HotKeys, tiebreak: str) -> DataFrame:
+    """Add `share`: each row's part, by its `weight`, of the `amount` of its key.
 
     `amount` is a whole number, the same in all rows of a key. `weight` is whole and not negative;
     if all of a key's weights are 0, its rows weigh the same. Shares are rounded toward minus
-    infinity, and the units left over go to the largest remainders. Ties go to the lowest value of
-    the column that `spread` tells the rows apart by.
+    infinity, and the units left over go to the largest remainders, then the lowest `tiebreak`.
+
+    Ordinary keys need only windows. The rows of hot keys take a longer way that spreads them out.
     """
-    sized = with_key_totals(
-        rows, spread, _weights=F.sum(F.col(weight).cast("decimal(19,0)")), _rows=F.count("*")
-    )
+    if not hot:
+        return _largest_remainder(rows, hot.key, tiebreak, None)
+    spread, stored = hot.by(tiebreak), materialize(rows)
+    is_hot = spread.part_count() > 1
+    ordinary = _largest_remainder(stored.where(~is_hot), hot.key, tiebreak, None)
+    return ordinary.union(_largest_remainder(stored.where(is_hot), hot.key, tiebreak, spread))
+
+
+def _largest_remainder(
+    rows: DataFrame, key: str, tiebreak: str, spread: Spread | None
+) -> DataFrame:
+    amount, weight = (F.col(name).cast("decimal(19,0)") for name in ("amount", "weight"))
+    sized = with_key_totals(rows, key, spread, _weights=F.sum(weight), _rows=F.count("*"))
     weightless = F.col("_weights") == 0
     whole = F.when(weightless, F.col("_rows")).otherwise(F.col("_weights"))
-    claim = F.col(amount).cast("decimal(19,0)") * F.when(weightless, 1).otherwise(F.col(weight))
+    claim = amount * F.when(weightless, 1).otherwise(weight)
     floored = sized.withColumns(
-        {share: floor_divide(claim, whole), "_shortfall": -F.pmod(claim, whole)}
+        {"share": floor_divide(claim, whole), "_shortfall": -F.pmod(claim, whole)}
     ).drop("_weights", "_rows")
 
     ranked = OrderedRows.of(
-        with_key_totals(floored, spread, _given=F.sum(share)),
-        group=[spread.hot.key],
-        order=["_shortfall", spread.column],
-        split=bool(spread),
+        with_key_totals(floored, key, spread, _given=F.sum("share")),
+        group=[key],
+        order=["_shortfall", tiebreak],
+        split=spread is not None,
     ).with_running(_ahead=sum_before(F.lit(1)))
-    gets_unit = F.col("_ahead") < F.col(amount) - F.col("_given")
-    return ranked.rows.select(*rows.columns, (F.col(share) + gets_unit.cast("int")).alias(share))
+    extra_unit = (F.col("_ahead") < F.col("amount") - F.col("_given")).cast("int")
+    return ranked.rows.select(*rows.columns, (F.col("share") + extra_unit).alias("share"))

@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _star_steps(edges: DataFrame) -> DataFrame:
     """Point each edge past its root, then hang each node's roots from the lowest of them."""
     beyond = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("beyond"))
-    shortened = salted_join(edges, beyond, "root", "left", HotKeys(edges, "root").by("node")).select(
+    busy_roots = HotKeys(edges, "root").by("node")
+    shortened = salted_join(edges, beyond, "root", "left", busy_roots).select(
         "node",
         F.coalesce("beyond", "root").alias("root"),
         F.col("beyond").isNotNull().alias("moved"),
@@ -42,7 +43,7 @@ def _star_steps(edges: DataFrame) -> DataFrame:
         shortened = shortened.distinct()
     rehung = F.col("root") != F.col("lowest")
     return (
-        with_key_totals(shortened, spread, lowest=F.min("root"))
+        with_key_totals(shortened, "node", spread, lowest=F.min("root"))
         .select(
             F.when(rehung, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("root"),

@@ -72,6 +72,7 @@ class OrderedRows:
     group: Sequence[str]
     order: Sequence[str]
     slice_count: int
+    is_placed: bool = False
 
     @classmethod
     def of(
@@ -93,7 +94,11 @@ class OrderedRows:
     def with_running(self, **columns: Running) -> OrderedRows:
         """Add one column per running value."""
         in_slice = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
-        near = self.sliced.withColumns(
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        placed = self.sliced
+        if self.slice_count > 1 and not self.is_placed:
+            placed = placed.repartitionById(self.slice_count, _SLICE)
+        near = placed.withColumns(
             {name: each.over_earlier(each.value, in_slice) for name, each in columns.items()}
         )
         if self.slice_count == 1:
@@ -103,7 +108,8 @@ class OrderedRows:
             near = near.withColumn(_GROUP, self._group()).join(carries, [_SLICE, _GROUP], "left")
             carried = {name: F.col("_carried")[name] for name in columns}
         whole = {name: each.combine(F.col(name), carried[name]) for name, each in columns.items()}
-        return replace(self, sliced=near.withColumns(whole).drop(_GROUP, "_carried"))
+        extended = near.withColumns(whole).drop(_GROUP, "_carried")
+        return replace(self, sliced=extended, is_placed=True)
 
     def _group(self) -> Column:
         return F.struct(*self.group) if self.group else F.lit(0)

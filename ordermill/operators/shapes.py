@@ -15,6 +15,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for `withColumn`. Spark would otherwise copy it into every filter on it."""
+    return F.explode(F.array(value))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame with these columns."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

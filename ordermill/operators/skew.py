@@ -180,12 +180,13 @@ def clustered(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return rows if hot else rows.repartition(hot.key)
 
 
-def with_key_totals(rows: DataFrame, spread: Spread, **totals: Column) -> DataFrame:
+def with_key_totals(
+    rows: DataFrame, key: str, spread: Spread | None, **totals: Column
+) -> DataFrame:
     """Add to each row aggregates over all rows of its key, which must not be null.
 
     Without hot keys that is a window. With them it is an aggregation and a salted join.
     """
-    key = spread.hot.key
     if not spread:
         whole_key = Window.partitionBy(key)
         return rows.withColumns({name: total.over(whole_key) for name, total in totals.items()})

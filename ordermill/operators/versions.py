@@ -9,7 +9,6 @@ from ordermill.operators.dedup import first_rows
 from ordermill.operators.shapes import stack
 from ordermill.operators.skew import HotKeys, without_keys
 from ordermill.schemas import LINE_NO, Source
-from ordermill.scratch import materialize
 
 
 def is_deletion() -> Column:
@@ -29,17 +28,18 @@ def latest_versions(versions: DataFrame, source: Source) -> DataFrame:
 
 
 def apply_versions(export: DataFrame, versions: DataFrame, source: Source) -> DataFrame:
-    """The export as it would be if it were taken after the changes.
+    """The export as it would be if it were taken after the changes."""
+    return apply_latest(export, latest_versions(versions, source), source)
 
-    A key's latest version replaces all its rows and goes last, or deletes them. `line_no` becomes
-    a pair that sorts every version after every exported row.
+
+def apply_latest(export: DataFrame, latest: DataFrame, source: Source) -> DataFrame:
+    """Let the one version of each key replace all its rows and go last, or delete them.
+
+    `line_no` becomes a pair that sorts every version after every exported row.
     """
-    latest = materialize(latest_versions(versions, source))
     spread = HotKeys(export, source.key[0]).by(LINE_NO)
     untouched = without_keys(export, latest.select(*source.key), spread)
-    added = latest.where(~is_deletion())
-    return (
-        stack([untouched, added.drop("changed_at", "is_deleted")])
-        .withColumn(LINE_NO, F.struct("change_no", LINE_NO))
-        .drop("change_no")
-    )
+    added = latest.where(~is_deletion()).drop("changed_at", "is_deleted")
+    line_no = F.struct("_change_no", LINE_NO)
+    rows = stack([untouched, added.withColumnRenamed("change_no", "_change_no")])
+    return rows.withColumn(LINE_NO, line_no).drop("_change_no")

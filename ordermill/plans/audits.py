@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero
 from ordermill.functions.times import parse_time
-from ordermill.operators.shapes import stack
+from ordermill.operators.shapes import computed_once, stack
 from ordermill.operators.skew import clustered, salted_join
 from ordermill.operators.versions import keyed
 from ordermill.schemas import (
@@ -29,7 +29,8 @@ from ordermill.sources.exports import Exports
 
 def _labels(conditions: dict[str, Column]) -> Column:
     """The names of the conditions that hold, as an array."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    parts = [F.when(holds, F.lit([name])).otherwise(F.array()) for name, holds in conditions.items()]
+    return F.concat(*parts)
 
 
 def csv_file_audit(csv_files: CsvFiles) -> DataFrame:
@@ -203,7 +204,7 @@ def with_broken_rules(exports: Exports) -> DataFrame:
         "delivered_before_purchase": delivered < purchased,
         "delivered_without_time": (F.col("order_status") == "delivered") & delivered.isNull(),
     }
-    return orders.withColumn("_times", parsed).select(
+    return orders.withColumn("_times", computed_once(parsed)).select(
         *exports.orders.columns, _labels(rules).alias("rules")
     )
 

@@ -142,8 +142,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     named_rows = customers.select("customer_id", PERSON).dropna(subset=PERSON)
     with_record = named_rows.dropna()
     hot = HotKeys(with_record, "customer_id")
+    holders = clustered(with_record, hot).distinct()
     holders = materialize(
-        with_key_totals(clustered(with_record, hot).distinct(), hot.by(PERSON), lowest=F.min(PERSON))
+        with_key_totals(holders, "customer_id", hot.by(PERSON), lowest=F.min(PERSON))
     )
     people = materialize(
         stack([holders, named_rows.where(F.col("customer_id").isNull())])

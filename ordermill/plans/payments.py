@@ -40,17 +40,16 @@ def payment_allocation(exports: Exports) -> DataFrame:
     """Each order's payments spread over its items by price plus freight, adding up to the cent."""
     cost = or_zero("price") + or_zero("freight_value")
     columns = [*ITEMS.key, "product_id", "seller_id"]
-    spread = exports.hot_ids(ITEMS).by(LINE_NO)
+    hot = exports.hot_ids(ITEMS)
     items = salted_join(
-        unique_rows(exports, ITEMS), paid_totals(exports), "order_id", "left", spread
+        unique_rows(exports, ITEMS), paid_totals(exports), "order_id", "left", hot.by(LINE_NO)
     ).select(
         *columns,
         LINE_NO,
-        (or_zero("paid") * 100).cast("long").alias("paid_cents"),
-        (F.greatest(cost, F.lit(0)) * 100).cast("long").alias("cost_cents"),
+        (or_zero("paid") * 100).cast("long").alias("amount"),
+        (F.greatest(cost, F.lit(0)) * 100).cast("long").alias("weight"),
     )
-    allocated = allocate(items, spread, "paid_cents", "cost_cents", "allocated_cents")
-    return allocated.select(*columns, "allocated_cents")
+    return allocate(items, hot, LINE_NO).select(*columns, F.col("share").alias("allocated_cents"))
 
 
 def payment_mix(exports: Exports) -> DataFrame:

@@ -24,6 +24,7 @@ def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
     hot = HotKeys(rows, "basket")
     sized = with_key_totals(
         clustered(rows, hot).distinct(),
+        "basket",
         hot.by("item"),
         basket_size=F.count("*"),
         first_item=F.min("item"),

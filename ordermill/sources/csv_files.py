@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.csv_fields import header_names, split_fields, typed_value, unquote
 from ordermill.operators.ranks import MAX_ROWS_IN_TASK, row_in_task
-from ordermill.operators.shapes import named, stack
+from ordermill.operators.shapes import computed_once, named, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.schemas import CSV_LINES, LINE_NO, SOURCES, TEXT, Source
 from ordermill.scratch import materialize
@@ -95,8 +95,7 @@ class CsvFiles:
 
     def checked_lines(self) -> DataFrame:
         """The lines with their `fields`, and with the `defect` of those that are malformed."""
-        # Behind a generator, a line is split once rather than again for each filter on it.
-        fields = F.explode(F.array(split_fields(F.col("line_text"))))
+        fields = computed_once(split_fields(F.col("line_text")))
         defect = F.when(F.col("fields").isNull(), "unclosed_quote").when(
             F.size("fields") > F.size("header"), "too_many_fields"
         )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.skew import HotKeys, with_keys
-from ordermill.operators.versions import apply_versions, keyed
+from ordermill.operators.versions import apply_latest, keyed, latest_versions
 from ordermill.schemas import LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
 from ordermill.scratch import materialize
 from ordermill.session import side_by_side
@@ -47,11 +47,17 @@ class Exports:
 
     def updated(self, order_versions: DataFrame, payment_versions: DataFrame) -> Exports:
         """The exports as they would be if they were taken after these changes."""
-        return replace(
-            self,
-            orders=apply_versions(self.orders, order_versions, ORDERS),
-            order_payments=apply_versions(self.order_payments, payment_versions, PAYMENTS),
+
+        def after(source: Source, versions: DataFrame) -> DataFrame:
+            latest = materialize(latest_versions(versions, source))
+            return apply_latest(self[source], latest, source)
+
+        orders, payments = side_by_side(
+            self.orders.sparkSession,
+            lambda: after(ORDERS, order_versions),
+            lambda: after(PAYMENTS, payment_versions),
         )
+        return replace(self, orders=orders, order_payments=payments)
 
 
 def read_exports(

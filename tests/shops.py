@@ -130,7 +130,7 @@ class OddShop:
             if texts:
                 texts += ["", "  ", "o007", '"never closed,1', texts[0] + ",surplus", ",".join(header)]
                 self.random.shuffle(texts)
-            mark = "﻿" if "note" in header else ""
+            mark = "\ufeff" if "note" in header else ""
             file = {"source_name": source.name, "file_name": f"{source.name}_{label}.csv"}
             lines += [file | {"line_text": text} for text in [mark + _csv_line(header, quoting), *texts]]
         return lines

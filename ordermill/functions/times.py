@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date, which may be missing."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def interval(span: timedelta) -> Column:
     """A constant length of time."""
     return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")

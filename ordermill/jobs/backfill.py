@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
-from ordermill.functions.times import month_start
+from ordermill.functions.times import date_literal, month_start
 from ordermill.jobs.incremental import key_set
 from ordermill.operators.shapes import stack
 from ordermill.operators.skew import with_keys, without_keys
@@ -110,5 +110,5 @@ def _with_month(wide: DataFrame) -> DataFrame:
 
 
 def _is_among(months: list[date | None]) -> Column:
-    dated = [month for month in months if month is not None]
+    dated = [date_literal(month) for month in months if month is not None]
     return F.when(F.col(MONTH).isNull(), None in months).otherwise(F.col(MONTH).isin(dated))

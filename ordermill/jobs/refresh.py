@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ordermill import scratch
 from ordermill.functions.aggregates import total
 from ordermill.operators.shapes import stack
-from ordermill.plans.tables import TABLES
+from ordermill.plans.tables import delivery_performance, raw_orders, sales_summary
+from ordermill.session import side_by_side
 from ordermill.sources.database import Database
 from ordermill.sources.exports import Exports, read_changes, read_exports
 from ordermill.sources.warehouse import Warehouse
@@ -23,12 +24,25 @@ logger = logging.getLogger(__name__)
 
 
 def replace_tables(exports: Exports, destination: Warehouse | Database) -> dict[str, int]:
-    """Replace the three tables, one after the other. Returns the rows written to each."""
-    plans = {name: build(exports) for name, build in TABLES.items()}
+    """Replace the three tables, one after the other. Returns the rows written to each.
+
+    The summaries are computed while the wide table is written, so they follow it closely and
+    readers see old and new tables mixed only briefly.
+    """
     written = {}
-    for name, rows in plans.items():
+
+    def replace(name: str, rows: DataFrame) -> None:
         written[name] = destination.replace(name, rows)
         logger.info("%s: %d rows written", name, written[name])
+
+    _, sales, delivery = side_by_side(
+        destination.spark,
+        lambda: replace("raw_orders", raw_orders(exports)),
+        lambda: scratch.materialize(sales_summary(exports)),
+        lambda: scratch.materialize(delivery_performance(exports)),
+    )
+    replace("sales_summary", sales)
+    replace("delivery_performance", delivery)
     return written
 
 

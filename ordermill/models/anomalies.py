@@ -30,7 +30,7 @@ LEAST_SALES = 4
 
 def _log(value: Column) -> Column:
     """A logarithm that is defined for zero and negative values too."""
-    return F.asinh(value.cast("double"))
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 def order_measures(exports: Exports) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero, ratio
-from ordermill.functions.times import each_day
+from ordermill.functions.times import date_literal, each_day
 from ordermill.plans.sales import sales_day
 from ordermill.scratch import materialize_measured
 
@@ -30,7 +30,7 @@ def sales_forecast(ledger: DataFrame, first_day: date, days: int = FORECAST_DAYS
     Only earlier orders are learned from. Orders are summed per region and day once; the weighted
     least squares fits are aggregates over those sums.
     """
-    start = F.lit(first_day)
+    start = date_literal(first_day)
     daily, span = materialize_measured(
         ledger.dropna(subset=["region", "purchased_at"])
         .groupBy("region", sales_day())
@@ -41,7 +41,7 @@ def sales_forecast(ledger: DataFrame, first_day: date, days: int = FORECAST_DAYS
         daily.where(F.col("sales_day") < start)
         .select("region")
         .distinct()
-        .withColumn("sales_day", each_day(F.lit(span["opened"]).cast("date"), F.date_sub(start, 1)))
+        .withColumn("sales_day", each_day(date_literal(span["opened"]), F.date_sub(start, 1)))
         .join(daily, ["region", "sales_day"], "left")
     )
     day = F.datediff("sales_day", start).cast("double")
@@ -69,7 +69,7 @@ def sales_forecast(ledger: DataFrame, first_day: date, days: int = FORECAST_DAYS
 
     expected = (F.col("level") + F.col("slope") * day) * F.coalesce("factor", F.lit(1.0))
     return (
-        trends.withColumn("sales_day", each_day(start, F.lit(first_day + timedelta(days - 1))))
+        trends.withColumn("sales_day", each_day(start, F.date_add(start, days - 1)))
         .select("*", weekday)
         .join(pattern, "weekday", "left")
         .join(daily, ["region", "sales_day"], "left")

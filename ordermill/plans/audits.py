@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero
-from ordermill.functions.times import parse_time
+from ordermill.functions.times import HOUR, MICROSECOND, countdown, parse_time
+from ordermill.operators.ordered import OrderedRows, min_before
 from ordermill.operators.shapes import computed_once, stack
 from ordermill.operators.skew import clustered, salted_join
-from ordermill.operators.versions import keyed
+from ordermill.operators.versions import is_deletion, keyed
 from ordermill.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -145,6 +146,38 @@ def duplicate_audit(exports: Exports) -> DataFrame:
     return stack(map(repeats, SOURCES))
 
 
+def feed_audit(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per named change feed with rows: redeliveries, keyless versions, deletions and disorder.
+
+    A version is out of order if one with a lower `change_no` has a later `changed_at`. The greatest
+    such lag is how long a consumer that closes time windows would have had to wait.
+    """
+    versions = stack(
+        feed.groupBy(
+            F.lit(name).alias("feed"),
+            "change_no",
+            countdown(F.col("changed_at")).alias("age"),
+            F.isnull("order_id").alias("keyless"),
+            is_deletion().alias("deletion"),
+        ).agg(F.count("*").alias("rows"))
+        for name, feed in feeds.items()
+    )
+    ordered = OrderedRows.of(versions, ["feed"], ["change_no"])
+    lag = F.greatest(F.col("age") - F.col("youngest"), F.lit(0))
+    return (
+        ordered.with_running(youngest=min_before(F.col("age")))
+        .rows.groupBy("feed")
+        .agg(
+            F.count("*").alias("version_count"),
+            (F.sum("rows") - F.count("*")).alias("redeliveries"),
+            F.count_if("keyless").alias("keyless_versions"),
+            F.count_if("deletion").alias("deletions"),
+            F.count_if(lag > 0).alias("out_of_order"),
+            (F.max(lag) / (HOUR // MICROSECOND)).alias("max_lag_hours"),
+        )
+    )
+
+
 # Each problem: the export whose rows can have it, the id they look up, and where they look.
 _LOOKUPS = {
     "order_without_customer": (ORDERS, "customer_id", CUSTOMERS),

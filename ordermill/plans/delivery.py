@@ -14,6 +14,7 @@ from ordermill.functions.times import (
     HOUR,
     MICROSECOND,
     countdown,
+    date_literal,
     each_day,
     elapsed,
     elapsed_micros,
@@ -54,31 +55,53 @@ def delivery_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def delivery_percentiles(ledger: DataFrame) -> DataFrame:
-    """Exact median and tail delivery days per region, from a count of orders per whole day."""
+def _ranked_days(ledger: DataFrame, days: Column) -> DataFrame:
+    """Like `value_ranks` per region. A plain window will do, as the calendar bounds whole days."""
     region = Window.partitionBy("region")
-    days = F.col("delivery_days")
+    return (
+        ledger.select("region", days.alias("days"))
+        .dropna()
+        .groupBy("region", "days")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(region.orderBy("days")) - F.col("rows"))
+        .withColumn("group_rows", F.sum("rows").over(region))
+    )
+
+
+def _days_percentile(share: int) -> Column:
+    return value_at(F.col("days"), ceil_divide(F.col("group_rows") * share, F.lit(100)))
 
-    def percentile(share: int) -> Column:
-        place = ceil_divide(F.col("group_rows") * share, F.lit(100))
-        return value_at(days, place).alias(f"p{share}_days")
 
+def delivery_percentiles(ledger: DataFrame) -> DataFrame:
+    """Exact median and tail delivery days per region, from a count of orders per whole day."""
     return (
-        ledger.dropna(subset=["region", "delivery_days"])
-        .groupBy("region", days)
-        .agg(F.count("*").alias("rows"))
-        .withColumns(
-            {
-                "rows_before": F.sum("rows").over(region.orderBy(days)) - F.col("rows"),
-                "group_rows": F.sum("rows").over(region),
-            }
+        _ranked_days(ledger, F.col("delivery_days"))
+        .groupBy("region")
+        .agg(
+            F.sum("rows").alias("order_count"),
+            F.min("days").alias("min_days"),
+            *[_days_percentile(share).alias(f"p{share}_days") for share in PERCENTILES],
+            F.max("days").alias("max_days"),
         )
+    )
+
+
+def promise_calibration(ledger: DataFrame, target_percent: int) -> DataFrame:
+    """Per region, the fewest whole days to add to every estimate so that the target is on time.
+
+    A negative number means that the region's orders could be promised that much sooner.
+    """
+    if not 1 <= target_percent <= 100:
+        raise ValueError(f"target_percent must be from 1 to 100, not {target_percent}")
+    days_late = -elapsed_whole(F.col("delivered_at"), F.col("estimated_at"), DAY)
+    on_time = total(F.when(F.col("days") <= 0, F.col("rows")))
+    return (
+        _ranked_days(ledger, days_late)
         .groupBy("region")
         .agg(
             F.sum("rows").alias("order_count"),
-            F.min(days).alias("min_days"),
-            *map(percentile, PERCENTILES),
-            F.max(days).alias("max_days"),
+            percent(on_time, F.sum("rows")).alias("percent_on_time"),
+            _days_percentile(target_percent).alias("days_to_add"),
         )
     )
 
@@ -153,7 +176,7 @@ def pending_backlog_daily(ledger: DataFrame) -> DataFrame:
         first=F.min(purchase_day),
         last=F.max(purchase_day),
     )
-    days = each_day(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
+    days = each_day(date_literal(span["first"]), date_literal(span["last"]))
     so_far = Window.partitionBy("region").orderBy("backlog_day")
     return (
         daily.select("region")

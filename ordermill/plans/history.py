@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import HOUR, elapsed
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.ordered import OrderedRows, periods
 from ordermill.operators.shapes import stack
@@ -37,6 +38,26 @@ def order_status_history(orders: DataFrame, order_versions: DataFrame) -> DataFr
     return periods(entries, ["order_status", "is_deleted"], time="changed_at", number="period_no")
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often orders go from one status to another, and the mean hours before they do.
+
+    `history` is a stored `order_status_history`. A period that began in the export has no length.
+    """
+    status = F.when(F.col("is_deleted"), "deleted").otherwise(F.col("order_status"))
+    hours = elapsed(F.col("valid_from"), F.col("valid_to"), HOUR)
+    ended = history.dropna(subset="valid_to").select(
+        "order_id", "period_no", status.alias("from_status"), hours.alias("hours")
+    )
+    following = history.where(F.col("period_no") > 1).select(
+        "order_id", (F.col("period_no") - 1).alias("period_no"), status.alias("to_status")
+    )
+    return (
+        ended.join(following, ["order_id", "period_no"])
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("transition_count"), F.avg("hours").alias("avg_hours"))
+    )
+
+
 def customer_region_history(ledger: DataFrame) -> DataFrame:
     """Each person's stays: their runs of consecutive orders from the same region."""
     orders = ledger.select("customer_unique_id", "purchased_at", "order_id", "region", "paid")

@@ -1,4 +1,4 @@
-"""Which products are bought in the same orders. Several units of a product count once."""
+"""Which products bring the revenue, and which are bought in the same orders."""
 
 from __future__ import annotations
 
@@ -8,15 +8,51 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import ratio
+from ordermill.functions.aggregates import total
+from ordermill.functions.numbers import percent, ratio
 from ordermill.operators.baskets import frequent_sets, repeated_pairs
+from ordermill.operators.ordered import OrderedRows, sum_before
 from ordermill.operators.skew import HotKeys, clustered, with_key_totals
+from ordermill.plans.tables import unique_rows
+from ordermill.schemas import ITEMS
 from ordermill.scratch import materialize_measured
+from ordermill.sources.exports import Exports
 
 # A set of products is frequent if it is in this share of all orders, and in at least this many.
 MIN_SUPPORT = Fraction(1, 1000)
 MIN_ORDERS = 3
 
+# The best products are in class A until they bring this much of the revenue, and then in class B.
+CLASS_A_PERCENT = 80
+CLASS_B_PERCENT = 95
+
+
+def product_abc_classes(exports: Exports) -> DataFrame:
+    """Products ranked by revenue, in class A, B or C by the share that the better ones bring."""
+    products = (
+        unique_rows(exports, ITEMS)
+        .dropna(subset="product_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("units"), total("price").alias("revenue"))
+    )
+    revenue = F.col("revenue")
+    ordered = OrderedRows.of(products.withColumn("lower", -revenue), [], ["lower", "product_id"])
+    ranked = ordered.with_running(ahead=sum_before(F.lit(1)), revenue_ahead=sum_before(revenue))
+    ahead, overall = F.col("revenue_ahead"), F.col("overall")
+    abc_class = (
+        F.when(ahead * 100 < overall * CLASS_A_PERCENT, "A")
+        .when(ahead * 100 < overall * CLASS_B_PERCENT, "B")
+        .otherwise("C")
+    )
+    return ranked.rows.withColumn("overall", ordered.rows.agg(F.sum(revenue)).scalar()).select(
+        "product_id",
+        (F.col("ahead") + 1).alias("revenue_rank"),
+        "units",
+        "revenue",
+        percent(ahead + revenue, overall).alias("cumulative_percent"),
+        abc_class.alias("abc_class"),
+    )
+
 
 def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
     """The stored distinct (basket, item) rows with their `basket_size`, and the basket count."""
@@ -37,7 +73,7 @@ def _baskets(items: DataFrame) -> tuple[DataFrame, int]:
 
 
 def products_bought_together(items: DataFrame) -> DataFrame:
-    """All pairs of products that share at least two orders.
+    """All pairs of products that share at least two orders; several units count once.
 
     `lift` is how many times more orders they share than they would by chance.
     """

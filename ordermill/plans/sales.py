@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero, percent, ratio
-from ordermill.functions.times import each_day, each_month, month_start
+from ordermill.functions.times import date_literal, each_day, each_month, month_start
 from ordermill.operators.shapes import stack
 from ordermill.operators.skew import salted_join
 from ordermill.plans.dashboard import monthly_totals
@@ -86,7 +86,7 @@ def monthly_growth(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("paid").alias("total_sales")),
         last=F.max("sales_month"),
     )
-    months = each_month(F.col("first"), F.lit(span["last"]).cast("date"))
+    months = each_month(F.col("first"), date_literal(span["last"]))
     calendar = (
         monthly.groupBy("region")
         .agg(F.min("sales_month").alias("first"))
@@ -133,14 +133,15 @@ def trailing_sales(ledger: DataFrame) -> DataFrame:
         ),
         last=F.max("sales_day"),
     )
-    calendar = daily.agg(F.min("sales_day").alias("first"), F.max("sales_day").alias("last")).select(
-        each_day(F.col("first"), F.col("last")).alias("sales_day")
+    last_day = date_literal(span["last"])
+    calendar = daily.agg(F.min("sales_day").alias("first")).select(
+        each_day(F.col("first"), last_day).alias("sales_day")
     )
     age = F.col("age")
     reach = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(ACTIVE_DAYS - 1))))
         .withColumn("sales_day", F.date_add("sales_day", age))
-        .where(F.col("sales_day") <= F.lit(span["last"]))
+        .where(F.col("sales_day") <= last_day)
     )
     return (
         stack([calendar, reach])

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero, percent, ratio
 from ordermill.operators.shapes import stack
+from ordermill.operators.skew import salted_join
 from ordermill.plans.ledger import items_of, order_ledger, unique_orders
+from ordermill.plans.payments import payment_allocation
+from ordermill.plans.sales import sales_month
+from ordermill.schemas import ITEMS, MONEY_TOTAL
 from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources.exports import Exports
 
@@ -43,6 +47,21 @@ def seller_scorecard(exports: Exports) -> DataFrame:
     )
 
 
+def seller_receipts(exports: Exports) -> DataFrame:
+    """What customers paid for each seller's items per purchase month, without fan-out.
+
+    Items without seller, order or purchase time stay, under null, so that no allocated cent is lost.
+    """
+    months = unique_orders(exports).select("order_id", sales_month())
+    spread = exports.hot_ids(ITEMS).by("order_item_id")
+    cents = F.sum(F.col("allocated_cents").cast("decimal(19,0)"))
+    return (
+        salted_join(payment_allocation(exports), months, "order_id", "left", spread)
+        .groupBy("seller_id", "sales_month")
+        .agg(F.count("*").alias("item_count"), (cents / 100).cast(MONEY_TOTAL).alias("received"))
+    )
+
+
 def delivery_delay_effects(exports: Exports, sweeps: int = SWEEPS) -> DataFrame:
     """Each seller's delivery days adjusted for its regions, and each region's for its sellers.
 

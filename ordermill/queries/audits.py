@@ -8,7 +8,7 @@ from ordermill.jobs.quarantine import quarantine_lines, quarantine_orders
 from ordermill.plans import audits, payments, sketches
 from ordermill.queries.inputs import ledger, output_warehouse, query
 from ordermill.sources.csv_files import read_csv_files
-from ordermill.sources.exports import read_exports
+from ordermill.sources.exports import FEED_TABLES, read_changes, read_exports
 
 
 @query
@@ -70,3 +70,9 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The few customers, orders, products and sellers that hold a large share of the rows."""
     return sketches.hot_key_estimates(read_exports(spark, folder))
+
+
+@query
+def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each change feed redelivers, and how far out of order its versions come."""
+    return audits.feed_audit(dict(zip(FEED_TABLES.values(), read_changes(spark, folder))))

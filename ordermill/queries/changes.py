@@ -64,3 +64,9 @@ def order_status_history(spark: SparkSession, folder: str, output: str | None =
         read_exports(spark, folder).orders, read_versions(spark, folder, ORDERS)
     )
     return output_warehouse(spark, output).table("order_status_history").store(periods)
+
+
+@query
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and after how many hours, orders go from each status to each other one."""
+    return history.status_transitions(order_status_history(spark, folder))

@@ -59,3 +59,9 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_delay_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery days of each seller and each region, adjusted for the other."""
     return sellers.delivery_delay_effects(read_exports(spark, folder))
+
+
+@query
+def promise_calibration(spark: SparkSession, folder: str, target_percent: int = 95) -> DataFrame:
+    """The days to add to, or take from, each region's estimates to meet an on-time target."""
+    return delivery.promise_calibration(ledger(spark, folder), target_percent)

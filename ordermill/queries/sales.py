@@ -1,10 +1,10 @@
-"""Sales by time, region, payment type and product."""
+"""Sales by time, region, payment type, product and seller."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import payments, products, sales, sketches
+from ordermill.plans import payments, products, sales, sellers, sketches
 from ordermill.queries.inputs import ledger, output_warehouse, query
 from ordermill.sources.exports import read_exports
 
@@ -71,3 +71,15 @@ def approx_active_customers(
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles and tail of the order values in each region."""
     return sketches.order_value_quantiles(ledger(spark, folder, payments=True))
+
+
+@query
+def seller_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers paid for each seller's items, month by month and to the cent."""
+    return sellers.seller_receipts(read_exports(spark, folder))
+
+
+@query
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's revenue rank and its class A, B or C, for deciding what to keep in stock."""
+    return products.product_abc_classes(read_exports(spark, folder))

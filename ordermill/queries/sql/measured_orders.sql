@@ -1,6 +1,7 @@
 SELECT *,
-       floor(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date)
-             / 86400e6)::BIGINT AS delivery_days,
+       order_delivered_customer_date::DATE - order_purchase_timestamp::DATE
+           - (order_delivered_customer_date::TIME < order_purchase_timestamp::TIME)::INT
+           AS delivery_days,
        (order_delivered_customer_date IS NOT NULL)::INT AS is_delivered,
        coalesce(order_delivered_customer_date > order_estimated_delivery_date, false)::INT AS is_late,
        (order_delivered_customer_date IS NULL

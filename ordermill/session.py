@@ -20,10 +20,17 @@ TUNING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# These two can only be set at the start. They save planning time, which small batches feel most.
+STARTUP = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. What the cluster or the caller has set wins over `TUNING`."""
-    spark = SparkSession.builder.appName("ordermill").config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("ordermill")
+    spark = builder.config(map={**STARTUP, **(settings or {})}).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -22,8 +22,6 @@ SETTINGS = {
     # The rest shortens the start of the thousands of tiny jobs.
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, NoReturn
 
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="ordermill", description="Order, sales and delivery analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Any, *settings: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *settings: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for setting in settings:
@@ -122,16 +122,14 @@ def _required(options: argparse.Namespace, name: str) -> str:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the three tables from the exports, into a folder or a JDBC database."""
-    input_folder = _required(options, "input")
+    folder = _required(options, "input")
     if bool(options.output) == bool(options.database):
         raise UsageError("give either --output or --database")
     spark = build_session()
     destination = (
         Database(spark, options.database) if options.database else Warehouse(spark, options.output)
     )
-    refresh(
-        spark, input_folder, destination, changes_folder=options.changes, multiline=options.multiline
-    )
+    refresh(spark, folder, destination, changes_folder=options.changes, multiline=options.multiline)
 
 
 def _list(_: argparse.Namespace) -> None:

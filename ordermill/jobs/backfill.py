@@ -9,39 +9,17 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.times import date_literal, month_start
-from ordermill.jobs.incremental import key_set
+from ordermill.jobs.incremental import key_set, rebuilt_orders
+from ordermill.operators.keys import with_keys, without_keys
 from ordermill.operators.shapes import stack
-from ordermill.operators.skew import with_keys, without_keys
-from ordermill.operators.versions import apply_versions
 from ordermill.plans.tables import raw_orders
-from ordermill.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Source
 from ordermill.scratch import materialize
-from ordermill.session import side_by_side
 from ordermill.sources.exports import Exports
 from ordermill.sources.warehouse import Warehouse
 
 MONTH = "sales_month"
 
 
-def rebuilt_orders(
-    exports: Exports, order_ids: DataFrame, order_versions: DataFrame, payment_versions: DataFrame
-) -> DataFrame:
-    """The wide rows of just these orders, as they are after all the versions."""
-
-    def updated(source: Source, versions: DataFrame) -> DataFrame:
-        exported = exports.matching(source, order_ids)
-        return materialize(apply_versions(exported, with_keys(versions, order_ids), source))
-
-    orders, items, payments = side_by_side(
-        order_ids.sparkSession,
-        lambda: updated(ORDERS, order_versions),
-        lambda: materialize(exports.matching(ITEMS, order_ids)),
-        lambda: updated(PAYMENTS, payment_versions),
-    )
-    customers = exports.matching(CUSTOMERS, orders.select("customer_id").distinct())
-    return raw_orders(Exports(orders, customers, items, payments))
-
-
 class MonthlyRawOrders:
     """`raw_orders_by_month`: plain Parquet, partitioned by the first day of the purchase month.
 
@@ -62,7 +40,7 @@ class MonthlyRawOrders:
         return self.spark.read.schema(self._starting_rows.schema).parquet(self.table.folder)
 
     def backfill(self, order_versions: DataFrame, payment_versions: DataFrame) -> DataFrame:
-        """Apply all versions since the exports were taken; report each month's rows and payments."""
+        """Apply all versions since the exports were taken, and report on each month."""
         if not self.table.exists():
             self.table.replace(self._starting_rows.hint("rebalance", MONTH), MONTH)
         if self._noted.exists():

@@ -32,7 +32,7 @@ def merge_versions(
     """Revise a table of one row per key with the versions that are newer. Returns their keys.
 
     A deletion stays in the table as a marked row, so that an older version cannot undo it. Any
-    version beats an exported row, so the files that hold only those are skipped by their statistics.
+    version beats an exported row, so Parquet's statistics skip the files that hold only those.
     """
     incoming = materialize(latest_versions(versions, source))
     keys = incoming.select(*source.key)

@@ -1,7 +1,7 @@
 """Ranking orders for review by how rare their prices, freight, payments and timing are.
 
 A histogram-based outlier score (Goldstein and Dengel, 2012). It needs no labels and assumes no
-distribution, which matters here: most orders are paid exactly, so that measure has no spread at all.
+distribution, which matters here: most orders are paid exactly, so that measure has no spread.
 """
 
 from __future__ import annotations

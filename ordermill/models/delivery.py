@@ -73,7 +73,7 @@ class Shipments:
 
 
 class _DeliveryModel(ABC):
-    """A model stored as three tables: the regions' days, the sellers' extra days and the weights."""
+    """A model stored as three tables: the regions' days, the sellers' extra days, the weights."""
 
     name: str
     family: str
@@ -103,8 +103,9 @@ class _DeliveryModel(ABC):
             .agg((F.sum(F.col("days") - F.col("typical_days")) / weight).alias("region_extra"))
         )
         unexplained = (F.col("days") - F.col("region_days")).alias("extra")
+        extras = _with_region(orders, regions).select("order_id", unexplained)
         sellers = self._sellers.store(
-            past.join_sellers(_with_region(orders, regions).select("order_id", unexplained), "order_id")
+            past.join_sellers(extras, "order_id")
             .groupBy("seller_id")
             .agg((F.sum("extra") / weight).alias("seller_extra"))
         )

@@ -31,7 +31,7 @@ class RepeatPurchaseModel:
         LinearScore.fit(people, _features(), F.col("bought_again"), "binomial").save(self._weights)
 
     def score(self, ledger: DataFrame, cut: datetime) -> DataFrame:
-        """For everybody with an order before `cut`: the stored model's estimate, and the outcome."""
+        """For everybody with an order before `cut`: the stored model's estimate and the truth."""
         probability = LinearScore.load(self._weights).probability(_features())
         return _histories(ledger, cut).select(
             "customer_unique_id",

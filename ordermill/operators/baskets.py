@@ -15,7 +15,7 @@ from ordermill.scratch import materialize, materialize_measured
 # The items of a basket up to this size are simply paired, which is at most 496 pairs.
 SMALL_BASKET = 32
 
-# A larger basket is paired in a grid of tiles of this many items a side, each a task's unit of work.
+# A larger basket is paired in a grid of tiles of this many items a side, spread over the tasks.
 TILE_ITEMS = 256
 MAX_TILES_A_SIDE = 128
 

@@ -16,7 +16,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.shapes import named
 from ordermill.scratch import materialize
 
 # The sample covers this much of the table per shuffle partition: a thousand rows or so.
@@ -29,16 +28,19 @@ LEAST_SIGHTINGS = 10
 # A hot key is cut into parts of at most this fraction of an average shuffle partition.
 PART_OF_PARTITION = 0.25
 
+# Spark decides on a broadcast again when it sees the rows, which outgrow their files by up to this.
+UNPACKED_GROWTH = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which for a stored table is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether `rows` fits so many `times` into `spark.sql.autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return times * estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 class HotKeys:
@@ -65,13 +67,12 @@ class HotKeys:
             .sample(fraction, SAMPLE_SEED)
             .rollup(self.key)
             .agg(F.grouping(self.key).alias("is_total"), F.count("*").alias("sightings"))
+            .where(F.col("sightings") >= LEAST_SIGHTINGS)
             .orderBy(F.desc("is_total"), F.desc("sightings"))
             .take(most_parts + 1)
         )
         needed = {
-            row[self.key]: most_parts * row.sightings / counts[0].sightings
-            for row in counts[1:]
-            if row.sightings >= LEAST_SIGHTINGS
+            row[self.key]: most_parts * row.sightings / counts[0].sightings for row in counts[1:]
         }
         return {value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1}
 
@@ -125,11 +126,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that splits the hot keys of either side.
 
-    A right side that Spark finds small enough to broadcast needs no salt and gets none.
+    A right side so small that Spark will surely broadcast it needs no salt and gets none.
     `right_spread` is for inner and left joins, and its hot keys must all occur in `right`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if fits_broadcast(right, times=UNPACKED_GROWTH):
         return left.join(right, keys, how)
     if left_spread:
         left = left.withColumn("_left_part", left_spread.part())
@@ -149,29 +150,6 @@ def salted_join(
     )
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
-    """The rows that agree with some row of `keys` in all its columns.
-
-    The first column is an id, and a null id matches nothing. In the others null equals null.
-    """
-    return _filter_by_keys(rows, keys, "left_semi", spread)
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
-    """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti", spread)
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, spread: Spread | None) -> DataFrame:
-    identifier, *others = keys.columns
-    columns, on = list(map(named, rows.columns)), [identifier]
-    if others:
-        # Structs compare their null fields as equal.
-        rows, keys = (side.withColumn("_others", F.struct(*others)) for side in (rows, keys))
-        on.append("_others")
-    return salted_join(rows, keys, on, how, spread).select(columns)
-
-
 def clustered(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Partition by a key without hot values, so that the next steps can share that one shuffle.
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_rows
+from ordermill.operators.keys import without_keys
 from ordermill.operators.shapes import stack
-from ordermill.operators.skew import HotKeys, without_keys
+from ordermill.operators.skew import HotKeys
 from ordermill.schemas import LINE_NO, Source
 
 

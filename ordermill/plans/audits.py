@@ -30,8 +30,9 @@ from ordermill.sources.exports import Exports
 
 def _labels(conditions: dict[str, Column]) -> Column:
     """The names of the conditions that hold, as an array."""
-    parts = [F.when(holds, F.lit([name])).otherwise(F.array()) for name, holds in conditions.items()]
-    return F.concat(*parts)
+    return F.concat(
+        *[F.when(holds, F.lit([name])).otherwise(F.array()) for name, holds in conditions.items()]
+    )
 
 
 def csv_file_audit(csv_files: CsvFiles) -> DataFrame:
@@ -206,7 +207,7 @@ def orphan_rows(exports: Exports) -> DataFrame:
     def orphans(problem: str, source: Source, key: str, partner: Source) -> DataFrame:
         absent = incomplete[key].where(F.col(source.name) & ~F.col(partner.name)).select(key)
         rows = stack([exports.matching(source, absent), exports[source].where(F.isnull(key))])
-        return rows.select(F.lit(problem).alias("problem"), LINE_NO, F.col(key).alias("unmatched_id"))
+        return rows.select(F.lit(problem), LINE_NO, key).toDF("problem", LINE_NO, "unmatched_id")
 
     return stack(orphans(problem, *lookup) for problem, lookup in _LOOKUPS.items())
 

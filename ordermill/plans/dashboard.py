@@ -43,7 +43,8 @@ def monthly_sales(raw_orders: DataFrame) -> DataFrame:
 
 def top_customers(sales_summary: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
     """The people with the largest lifetime sales."""
-    return sales_summary.select("customer_unique_id", "total_sales").orderBy(by_sales()).limit(count)
+    people = sales_summary.select("customer_unique_id", "total_sales")
+    return people.orderBy(by_sales()).limit(count)
 
 
 def region_totals(sales_summary: DataFrame) -> DataFrame:

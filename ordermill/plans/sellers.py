@@ -50,7 +50,7 @@ def seller_scorecard(exports: Exports) -> DataFrame:
 def seller_receipts(exports: Exports) -> DataFrame:
     """What customers paid for each seller's items per purchase month, without fan-out.
 
-    Items without seller, order or purchase time stay, under null, so that no allocated cent is lost.
+    Items without seller, order or purchase time stay, under null, so that no cent is lost.
     """
     months = unique_orders(exports).select("order_id", sales_month())
     spread = exports.hot_ids(ITEMS).by("order_item_id")

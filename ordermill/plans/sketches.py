@@ -18,9 +18,11 @@ QUANTILE_ACCURACY = 10_000
 QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
 
 # With this many counters a count is off by less than a thousandth of the rows. So reporting from
-# 0.75 percent finds every value with 1 percent of the rows and none with under 0.5 percent.
+# 0.75 percent finds every value with 1 percent of the rows and none with under 0.5 percent,
+# and there cannot be more than 200 of those.
 TRACKED_VALUES = 10_000
 REPORTED_SHARE = 0.0075
+MOST_HOT_VALUES = 200
 KEY_COLUMNS = (
     (ORDERS, "customer_id"),
     (ITEMS, "order_id"),
@@ -74,8 +76,7 @@ def hot_key_estimates(exports: Exports) -> DataFrame:
     """The customers, orders, products and sellers with about a percent of a table or more."""
 
     def frequent(source: Source, column: str) -> DataFrame:
-        most = F.lit(int(1 / (REPORTED_SHARE - 0.001)))
-        top = F.call_function("approx_top_k", F.col(column), most, F.lit(TRACKED_VALUES))
+        top = F.expr(f"approx_top_k({column}, {MOST_HOT_VALUES}, {TRACKED_VALUES})")
         return (
             exports[source]
             .dropna(subset=column)

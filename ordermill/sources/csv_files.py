@@ -209,7 +209,7 @@ def read_multiline_csv(spark: SparkSession, folder: str, source: Source) -> Data
 
 
 def column_names(source: Source, extra_names: Sequence[str]) -> dict[str, str]:
-    """The column for each header name. An extra one whose name is taken gets the source's prefix."""
+    """The column for each header name. An extra one whose name is taken gets a prefix."""
     columns = {name: name for name in source.columns}
     taken = {"", "file_name", LINE_NO, *source.columns}
     for name in extra_names:

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.skew import HotKeys, with_keys
+from ordermill.operators.keys import with_keys
+from ordermill.operators.skew import HotKeys
 from ordermill.operators.versions import apply_latest, keyed, latest_versions
 from ordermill.schemas import LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
 from ordermill.scratch import materialize

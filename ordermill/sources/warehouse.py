@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.operators.keys import with_keys, without_keys
 from ordermill.operators.shapes import no_rows, stack
-from ordermill.operators.skew import with_keys
 from ordermill.sources import files
 
 _FINISHED = "_SUCCESS"
@@ -115,23 +115,23 @@ class StoredTable(_TableFolder):
             self._revision_folder("snapshot", since) if since else self.folder
         )
         folders = [self._revision_folder(kind, n) for n, kind in revisions if n > since]
+        rows = base if keys is None else with_keys(base, keys)
         if not folders:
-            return base if keys is None else with_keys(base, keys)
+            return rows
 
         changes = self.spark.read.parquet(*folders)
-        rows = stack(
-            [
-                base.withColumn("_revision", F.lit(since)),
-                changes.where(F.col("_replaces").isNull()).drop("_replaces"),
-            ]
+        markers = changes.where(F.isnotnull("_replaces")).select("_replaces", "_revision")
+        revised_keys = markers.select("_replaces.*")
+        replaced_again = (F.struct(*revised_keys.columns) == F.col("_key")) & (
+            F.col("_revision") < F.col("_later")
         )
-        markers = changes.where(F.col("_replaces").isNotNull()).select(
-            "_replaces", F.col("_revision").alias("_replaced_in")
+        revised = (
+            changes.where(F.isnull("_replaces"))
+            .join(markers.toDF("_key", "_later"), replaced_again, "left_anti")
+            .drop("_replaces", "_revision")
         )
-        key = F.struct(*changes.schema["_replaces"].dataType.names)
-        replaced = (key == F.col("_replaces")) & (F.col("_revision") < F.col("_replaced_in"))
-        wanted = rows if keys is None else with_keys(rows, keys)
-        return wanted.join(markers, replaced, "left_anti").drop("_revision")
+        revised = revised if keys is None else with_keys(revised, keys)
+        return stack([without_keys(rows, revised_keys), revised])
 
     def _revision_folder(self, kind: str, revision: int) -> str:
         return files.join(self.folder, "_revisions", f"{kind}-{revision:08d}")

@@ -9,8 +9,8 @@ from ordermill.functions.numbers import or_zero
 from ordermill.functions.times import month_start
 from ordermill.jobs.kept_table import KeptTable
 from ordermill.operators.dedup import first_rows
+from ordermill.operators.keys import with_keys
 from ordermill.operators.shapes import no_rows, stack
-from ordermill.operators.skew import with_keys
 from ordermill.operators.versions import keyed
 from ordermill.plans.ledger import unique_orders
 from ordermill.schemas import LINE_NO, PAYMENTS

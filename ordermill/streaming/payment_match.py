@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import MICROSECOND, countdown, interval, time_slot
 from ordermill.jobs.kept_table import KeptTable
+from ordermill.operators.keys import with_keys
 from ordermill.operators.ordered import OrderedRows, min_before, sum_before
 from ordermill.operators.shapes import no_rows, stack
-from ordermill.operators.skew import HotKeys, with_keys
+from ordermill.operators.skew import HotKeys
 from ordermill.operators.versions import is_deletion
 from ordermill.scratch import materialize
 from ordermill.sources.warehouse import Warehouse

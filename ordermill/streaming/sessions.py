@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import interval, parse_time, time_slot
 from ordermill.jobs.kept_table import KeptTable
+from ordermill.operators.keys import with_keys
 from ordermill.operators.shapes import no_rows, stack
-from ordermill.operators.skew import HotKeys, salted_join, with_keys
+from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.ledger import unique_customers
 from ordermill.schemas import LINE_NO
 from ordermill.scratch import materialize

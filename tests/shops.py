@@ -80,7 +80,8 @@ class OddShop:
 
     def _values(self, source: Source) -> tuple:
         pick, between = self._one_of, self.random.randint
-        start = datetime(2023, 9, 10, 2) + timedelta(26 * between(0, 18), minutes=15 * between(0, 9))
+        start = datetime(2023, 9, 10, 2) + timedelta(days=26 * between(0, 18))
+        start += timedelta(minutes=15 * between(0, 9))
         if source is ORDERS:
             later = [start + timedelta(hours=12 * between(-2, n)) for n in (3, 8, 52, 52)]
             ids = self._id("o", 260, hot=1), self._id("c", 70, hot=1)
@@ -121,19 +122,23 @@ class OddShop:
 
     def _files(self, source: Source) -> list[dict]:
         names = list(source.columns)
-        headers = {"z": names, "b": names[::-1], "a 1+1": ["note", *names], "m": names[:-1], "e": names}
-        lines = []
-        for label, header in headers.items():
-            quoting = csv.QUOTE_ALL if "note" in header else csv.QUOTE_MINIMAL
-            rows = [] if label == "e" else self._rows(source, 25)
-            texts = [_csv_line([self._field(row.get(name)) for name in header], quoting) for row in rows]
-            if texts:
-                texts += ["", "  ", "o007", '"never closed,1', texts[0] + ",surplus", ",".join(header)]
-                self.random.shuffle(texts)
-            mark = "\ufeff" if "note" in header else ""
-            file = {"source_name": source.name, "file_name": f"{source.name}_{label}.csv"}
-            lines += [file | {"line_text": text} for text in [mark + _csv_line(header, quoting), *texts]]
-        return lines
+        headers = {"z": names, "b": names[::-1], "a 1+1": ["note", *names], "m": names[:-1]}
+        contents = {label: self._lines(source, header) for label, header in headers.items()}
+        return [
+            {"source_name": source.name, "file_name": f"{source.name}_{label}.csv", "line_text": t}
+            for label, texts in (contents | {"e": [",".join(names)]}).items()
+            for t in texts
+        ]
+
+    def _lines(self, source: Source, header: list[str]) -> list[str]:
+        quoting, mark = (csv.QUOTE_ALL, "\ufeff") if "note" in header else (csv.QUOTE_MINIMAL, "")
+        texts = [
+            _csv_line([self._field(row.get(name)) for name in header], quoting)
+            for row in self._rows(source, 25)
+        ]
+        texts += ["", "  ", "o007", '"never closed,1', texts[0] + ",surplus", ",".join(header)]
+        self.random.shuffle(texts)
+        return [mark + _csv_line(header, quoting), *texts]
 
     def _field(self, value) -> str:
         if value is None:

@@ -1,4 +1,4 @@
-"""Ten made-up orders as CSV exports, each built around one rule, with results worked out by hand."""
+"""Ten made-up orders as CSV exports, each built around one rule."""
 
 from __future__ import annotations
 

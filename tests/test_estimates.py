@@ -55,7 +55,8 @@ def approx_active_customers(found, folder, is_sample):
 
 def approx_order_value_quantiles(found, folder, is_sample):
     amounts = f"SELECT region, list(paid::DOUBLE ORDER BY paid) FROM {LEDGER} GROUP BY ALL"
-    by_region = {region: paid for region, paid in stated(folder, amounts).rows if region is not None}
+    by_region = dict(stated(folder, amounts).rows)
+    by_region.pop(None, None)
     assert len(found) == 5 * len(by_region)
     for row in found.itertuples():
         paid = np.array(by_region[row.region])

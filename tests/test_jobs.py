@@ -61,7 +61,7 @@ def test_every_order_row_is_either_accepted_or_quarantined(spark, warehouse, odd
     assert_same(collected(both), collected(exports.orders))
 
 
-def test_merges_may_be_split_reordered_repeated_and_stopped(spark, warehouse, odd_shop, monkeypatch):
+def test_merges_may_be_reordered_repeated_and_stopped(spark, warehouse, odd_shop, monkeypatch):
     monkeypatch.setattr(kept_table, "COMPACT_EVERY", 2)
     merged = MergedExport(warehouse, read_exports(spark, odd_shop), PAYMENTS)
     versions = read_versions(spark, odd_shop, PAYMENTS)

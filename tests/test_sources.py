@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ def test_rows_follow_file_name_and_place_across_splits(tiny_splits, tmp_path):
     def text(numbers, line_end="\n"):
         return line_end.join(["customer_id", *map(str, numbers)])
 
-    contents = {"customers/b.csv": text(range(20, 3000), "\r\n"), "customers/a.csv": text(range(20))}
-    folder = write_files(tmp_path, contents)
+    later, earlier = text(range(20, 3000), "\r\n"), text(range(20))
+    folder = write_files(tmp_path, {"customers/b.csv": later, "customers/a.csv": earlier})
     (tmp_path / "customers/c.csv.gz").write_bytes(gzip.compress(text([3000]).encode()))
     rows = read_csv_files(tiny_splits, folder, CUSTOMERS).rows(CUSTOMERS).orderBy("line_no")
     assert [int(row.customer_id) for row in rows.collect()] == list(range(3001))
@@ -67,7 +68,10 @@ def test_awkward_header_names_become_distinct_columns(spark, tmp_path):
 
 def test_values_may_span_lines_on_request(spark, tmp_path):
     header = "customer_city,customer_id\n"
-    contents = {"customers 2.csv": header + "NA,c3\n", "customers 1.csv": header + '"a\nb",c2\n x,c1'}
+    contents = {
+        "customers 2.csv": header + "NA,c3\n",
+        "customers 1.csv": header + '"a\nb",c2\n x,c1',
+    }
     rows = read_multiline_csv(spark, write_files(tmp_path, contents), CUSTOMERS).orderBy("line_no")
     assert collected(rows.select("customer_id", "customer_city", "customer_state")).rows == [
         ("c2", "a\nb", None),
@@ -82,7 +86,7 @@ def test_a_source_without_files_is_an_error(spark, tmp_path):
 
 
 def keyed_rows(spark, values):
-    return spark.sql(f"SELECT id, int(number) AS number, note FROM VALUES {values} t(id, number, note)")
+    return spark.sql(f"VALUES {values}").toDF("id", "number", "note")
 
 
 def test_revisions_replace_delete_and_add_by_key(spark, warehouse):
@@ -169,3 +173,9 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
         assert files.exists(spark, inside)
     assert not files.exists(spark, inside)
     assert outside.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -94,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, "input", "output", "database")
     refreshing.add_argument("--changes", help="folder of change feeds to apply to the exports")
     refreshing.add_argument("--multiline", action="store_true", help="values may hold line breaks")
+    refreshing.add_argument("--time-format", help="also accept times like 'dd/MM/yyyy HH:mm'")
 
     command("list", _list)
     querying = command("query", _query, "input")
@@ -129,7 +130,14 @@ def _refresh(options: argparse.Namespace) -> None:
     destination = (
         Database(spark, options.database) if options.database else Warehouse(spark, options.output)
     )
-    refresh(spark, folder, destination, changes_folder=options.changes, multiline=options.multiline)
+    refresh(
+        spark,
+        folder,
+        destination,
+        changes_folder=options.changes,
+        multiline=options.multiline,
+        time_format=options.time_format,
+    )
 
 
 def _list(_: argparse.Namespace) -> None:

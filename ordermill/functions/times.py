@@ -36,6 +36,13 @@ def parsed_times(names: Iterable[str]) -> dict[str, Column]:
     return {name: parse_time(F.col(name)) for name in names}
 
 
+def as_iso_text(text: Column, pattern: str) -> Column:
+    """Text that fits a Spark datetime pattern as ISO text; any other text unchanged."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = time_literal(datetime(1970, 1, 1)) + F.unix_micros(in_utc) * interval(MICROSECOND)
+    return F.coalesce(time.cast("string"), text)
+
+
 def time_literal(moment: datetime) -> Column:
     """A constant time. `lit` would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

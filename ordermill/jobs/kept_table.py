@@ -41,18 +41,18 @@ class KeptTable(ABC):
         self._helpers: dict[str, StoredTable] = {}
 
     @abstractmethod
-    def starting_rows(self) -> DataFrame:
-        """The table before any change."""
+    def create(self) -> None:
+        """Store the table as it is before any change."""
 
     @abstractmethod
     def revise(self, revision: int, *changes: DataFrame) -> None:
         """Write the working data for a batch, then the table's revision."""
 
     def start(self) -> None:
-        """Store the starting rows, unless a refresh or an earlier run has stored the table."""
+        """Create the table, unless a refresh or an earlier run has stored it."""
         if not self.table.exists():
             with scratch.scope(self.spark):
-                self.table.replace(self.starting_rows())
+                self.create()
 
     def apply(self, *changes: DataFrame) -> None:
         """Bring the table up to date with one batch."""

@@ -53,10 +53,12 @@ def refresh(
     *,
     changes_folder: str | None = None,
     multiline: bool = False,
+    time_format: str | None = None,
 ) -> dict[str, int]:
     """Run the job on the exports in `input_folder`; a missing one aborts it before any write.
 
     The change feeds in `changes_folder`, if given, are applied to the exports first.
+    `time_format` is a Spark datetime pattern for times that are not written as ISO text.
     """
     if not input_folder:
         raise ValueError("the input folder is missing")
@@ -64,6 +66,8 @@ def refresh(
         exports = read_exports(spark, input_folder, extra_columns=True, multiline=multiline)
         if changes_folder:
             exports = exports.updated(*read_changes(spark, changes_folder))
+        if time_format:
+            exports = exports.with_time_format(time_format)
         return replace_tables(exports, destination)
 
 

@@ -50,8 +50,9 @@ class MergedExport(KeptTable):
         self.exports = exports
         self.source = source
 
-    def starting_rows(self) -> DataFrame:
-        return unversioned(unique_rows(self.exports, self.source).select(*self.source.columns))
+    def create(self) -> None:
+        rows = unique_rows(self.exports, self.source).select(*self.source.columns)
+        self.table.replace(unversioned(rows))
 
     def revise(self, revision: int, versions: DataFrame) -> None:
         typed = versions.withColumns(parsed_times(self.source.times))

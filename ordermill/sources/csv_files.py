@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.aggregates import total
 from ordermill.functions.csv_fields import header_names, split_fields, typed_value, unquote
 from ordermill.operators.ranks import MAX_ROWS_IN_TASK, row_in_task
 from ordermill.operators.shapes import computed_once, named, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.schemas import CSV_LINES, LINE_NO, SOURCES, TEXT, Source
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize_measured
 from ordermill.sources import files
 
 FILE = ["source_name", "file_name"]
@@ -36,40 +37,39 @@ class CsvFiles:
 
     `headers` has a row per file: source_name, file_name and header, its column names. `lines` has
     those columns for every later line, with line_text and line_no, which orders a source's lines.
+    `file_count` and `line_count` are their numbers of rows.
     """
 
     headers: DataFrame
     lines: DataFrame
+    file_count: int
+    line_count: int
 
     @classmethod
     def from_text(cls, text: DataFrame) -> CsvFiles:
         """Index the output of `text_lines`. Lines are ordered by file name, then by place.
 
-        A first pass finds each file's header and counts the lines of each split of it.
+        A first pass finds each file's header and counts the lines of each split of it. The window
+        that numbers the splits has one row for each, no more than Spark holds to plan the scan.
         """
         _pin_file_splits(text.sparkSession)
         split = [*FILE, "file_path", "split_start"]
         placed = text.withColumn("place", row_in_task())
         opens_file = F.col("split_start") == 0
         in_source = Window.partitionBy("source_name").orderBy(*split[1:])
-        splits = materialize(
+        splits, counts = _stored_index(
             placed.groupBy(*split)
             .agg(
                 F.min("place").alias("first_place"),
-                F.count("*").alias("line_count"),
-                F.min_by(F.when(opens_file, F.col("line_text")), "place").alias("first_line"),
+                F.count("*").alias("lines"),
+                F.min_by(F.when(opens_file, F.col("line_text")), "place").alias("header"),
             )
-            .select(
-                *split,
-                "first_place",
-                "line_count",
-                (F.sum("line_count").over(in_source) - F.col("line_count")).alias("lines_before"),
-                F.last("first_line", ignorenulls=True).over(in_source).alias("header"),
-            )
-            .withColumn("header", header_names(F.col("header")))
+            .withColumn("lines_before", F.sum("lines").over(in_source) - F.col("lines"))
+            .withColumn("header", F.last("header", ignorenulls=True).over(in_source)),
+            opens_file,
         )
         in_split = F.col("place") - F.col("first_place")
-        in_split = F.when(in_split.between(0, F.col("line_count") - 1), in_split).otherwise(
+        in_split = F.when(in_split.between(0, F.col("lines") - 1), in_split).otherwise(
             F.raise_error("the CSV files, or how they are split, changed while they were read")
         )
         line_no = F.col("lines_before") + in_split + 1
@@ -78,20 +78,25 @@ class CsvFiles:
             .where(~opens_file | (in_split > 0))
             .select(*FILE, "header", line_no.alias(LINE_NO), "line_text")
         )
-        return cls(splits.where(opens_file).select(*FILE, "header"), lines)
+        return cls(splits.where(opens_file).select(*FILE, "header"), lines, **counts)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CsvFiles:
         """Index files that were landed as a table of numbered lines, keeping that numbering."""
-        headers = materialize(
-            table.groupBy(*FILE)
-            .agg(F.min(LINE_NO).alias("header_no"), F.min_by("line_text", LINE_NO).alias("header"))
-            .withColumn("header", header_names(F.col("header")))
+        index, counts = _stored_index(
+            table.groupBy(*FILE).agg(
+                F.min(LINE_NO).alias("header_no"),
+                F.count("*").alias("lines"),
+                F.min_by("line_text", LINE_NO).alias("header"),
+            ),
+            opens_file=F.lit(True),
+        )
+        lines = (
+            salted_join(table, index, FILE, "inner", HotKeys(table, "file_name").by(LINE_NO))
+            .where(F.col(LINE_NO) > F.col("header_no"))
+            .select(*FILE, "header", LINE_NO, "line_text")
         )
-        spread = HotKeys(table, "file_name").by(LINE_NO)
-        lines = salted_join(table, headers, FILE, left_spread=spread)
-        lines = lines.where(F.col(LINE_NO) > F.col("header_no"))
-        return cls(headers.drop("header_no"), lines.drop("header_no"))
+        return cls(index.select(*FILE, "header"), lines, **counts)
 
     def checked_lines(self) -> DataFrame:
         """The lines with their `fields`, and with the `defect` of those that are malformed."""
@@ -172,7 +177,7 @@ def read_csv_files(spark: SparkSession, folder: str, source: Source | None = Non
         wanted = SOURCES if source is None else [source]
         scans = [text_lines(spark.read.text(_located(spark, folder, s)), s) for s in wanted]
         found = CsvFiles.from_text(stack(scans))
-    if source is not None and found.headers.isEmpty():
+    if source is not None and found.file_count == 0:
         raise FileNotFoundError(f"no {source.name} export in {folder}")
     return found
 
@@ -221,6 +226,15 @@ def column_names(source: Source, extra_names: Sequence[str]) -> dict[str, str]:
     return columns
 
 
+def _stored_index(parts: DataFrame, opens_file: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Store the `header` line and number of `lines` of each part of a file, and count them all."""
+    return materialize_measured(
+        parts.withColumn("header", header_names(F.col("header"))),
+        file_count=F.count_if(opens_file),
+        line_count=total("lines") - F.count_if(opens_file),
+    )
+
+
 def _typed(text: DataFrame, source: Source) -> DataFrame:
     fields = [name for name in text.columns if name not in ("file_name", LINE_NO)]
     return text.withColumns(

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions.times import as_iso_text
 from ordermill.operators.keys import with_keys
 from ordermill.operators.skew import HotKeys
 from ordermill.operators.versions import apply_latest, keyed, latest_versions
 from ordermill.schemas import LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_measured
 from ordermill.session import side_by_side
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv_files, read_multiline_csv
 
+logger = logging.getLogger(__name__)
+
 # The table that holds each source's change feed.
 FEED_TABLES = {ORDERS.name: "order_updates", PAYMENTS.name: "payment_updates"}
 
@@ -46,6 +51,16 @@ class Exports:
         """The rows of an export that have one of the `keys`."""
         return with_keys(self[source], keys, self.hot(source, keys.columns[0]).by(LINE_NO))
 
+    def with_time_format(self, pattern: str) -> Exports:
+        """The exports with times like `dd/MM/yyyy HH:mm`, a Spark pattern, made valid too."""
+        rewritten = {
+            source.name: self[source].withColumns(
+                {name: as_iso_text(F.col(name), pattern) for name in source.times}
+            )
+            for source in SOURCES
+        }
+        return Exports(**rewritten)
+
     def updated(self, order_versions: DataFrame, payment_versions: DataFrame) -> Exports:
         """The exports as they would be if they were taken after these changes."""
 
@@ -95,9 +110,11 @@ def _parse_csv(
     spark: SparkSession, folder: str, source: Source, extra_columns: bool, multiline: bool
 ) -> DataFrame:
     if multiline:
-        rows = read_multiline_csv(spark, folder, source)
+        rows = materialize(read_multiline_csv(spark, folder, source))
     else:
         found = read_csv_files(spark, folder, source)
-        rows = found.rows(source, found.extra_names(source) if extra_columns else ())
-    parsed = materialize(rows.drop("file_name"))
-    return parsed if extra_columns else parsed.select(LINE_NO, *source.columns)
+        extra_names = found.extra_names(source) if extra_columns else ()
+        rows, loaded = materialize_measured(found.rows(source, extra_names), rows=F.count("*"))
+        if left_out := found.line_count - loaded["rows"]:
+            logger.warning("%s: %d empty or malformed lines left out", source.name, left_out)
+    return rows.drop("file_name") if extra_columns else rows.select(*source.schema.names)

@@ -162,7 +162,7 @@ class BatchLog(_TableFolder):
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its `batch`."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.folder)
+        return self.spark.read.parquet(self.folder)
 
     def before(self, batch: int, like: DataFrame) -> DataFrame:
         """The rows of all earlier batches, with the columns of `like`."""

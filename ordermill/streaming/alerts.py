@@ -40,8 +40,8 @@ class OverdueAlerts(KeptTable):
         super().__init__(warehouse, "overdue_alerts")
         self.exports = exports
 
-    def starting_rows(self) -> DataFrame:
-        return no_rows(self.spark, _COLUMNS)
+    def create(self) -> None:
+        self.table.replace(no_rows(self.spark, _COLUMNS))
 
     def revise(self, revision: int, order_versions: DataFrame) -> None:
         orders = self.helper("orders", self._pending_orders)

@@ -32,8 +32,8 @@ class LiveMonthlySales(KeptTable):
         super().__init__(warehouse, "monthly_sales")
         self.exports = exports
 
-    def starting_rows(self) -> DataFrame:
-        return no_rows(self.spark, _COLUMNS)
+    def create(self) -> None:
+        self.table.replace(no_rows(self.spark, _COLUMNS))
 
     def revise(self, revision: int, payments: DataFrame) -> None:
         rows = keyed(payments, PAYMENTS).select(*PAYMENTS.key, LINE_NO, "payment_value")

@@ -35,8 +35,8 @@ class OrderPaymentMatch(KeptTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "order_payment_match")
 
-    def starting_rows(self) -> DataFrame:
-        return no_rows(self.spark, _COLUMNS)
+    def create(self) -> None:
+        self.table.replace(no_rows(self.spark, _COLUMNS))
 
     def revise(self, revision: int, order_versions: DataFrame, payment_versions: DataFrame) -> None:
         created = order_versions.where(F.col("order_status") == "created")

@@ -40,8 +40,8 @@ class PurchaseSessions(KeptTable):
         super().__init__(warehouse, "purchase_sessions")
         self.exports = exports
 
-    def starting_rows(self) -> DataFrame:
-        return no_rows(self.spark, _COLUMNS)
+    def create(self) -> None:
+        self.table.replace(no_rows(self.spark, _COLUMNS))
 
     def revise(self, revision: int, orders: DataFrame) -> None:
         purchases = materialize(self._purchases(orders))

@@ -47,6 +47,12 @@ def test_invalid_times_are_null(check):
     check(times.parse_time, dict.fromkeys(invalid))
 
 
+def test_another_time_format_can_be_made_valid(check):
+    unchanged = ["31/02/2024 10:00", "1/2/2024 3:04", "10/03/2024 02:30:15", "2024-01-05", None]
+    cases = {"10/03/2024 02:30": "2024-03-10 02:30:00", **dict(zip(unchanged, unchanged))}
+    check(lambda text: times.as_iso_text(text, "dd/MM/yyyy HH:mm"), cases)
+
+
 def test_days_are_elapsed_time_rounded_down(check):
     start = "2024-03-09 12:00:00"
     check(

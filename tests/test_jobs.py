@@ -51,6 +51,16 @@ def test_the_run_after_a_stopped_refresh_replaces_rows_and_columns(spark, wareho
     assert rows_of(warehouse.read("sales_summary"))[0][:5] == ("u1", "c10", "SP", 4, 320)
 
 
+def test_a_refresh_reads_other_time_formats_and_reports_lost_lines(warehouse, tmp_path, caplog):
+    # The last line is corrupted on purpose.
+    orders = 'order_id,order_purchase_timestamp\no03,05/01/2018 10:00\n"o04\n'
+    folder = write_files(tmp_path / "in", FILES | {"shop_orders_export.csv": orders})
+    refresh(warehouse.spark, folder, warehouse, time_format="dd/MM/yyyy HH:mm")
+    bought = warehouse.read("raw_orders").select("order_purchase_timestamp")
+    assert rows_of(bought) == [(datetime(2018, 1, 5, 10),)]
+    assert "orders: 1 empty or malformed lines left out" in caplog.text
+
+
 def test_every_order_row_is_either_accepted_or_quarantined(spark, warehouse, odd_shop):
     exports = read_exports(spark, odd_shop)
     warehouse.replace("accepted_orders", spark.range(1))

@@ -23,7 +23,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def floor_divide(dividend: Column, divisor: Column) -> Column:
     """Exact division by a positive divisor, rounded toward minus infinity."""
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
+    return F.call_function("div", dividend, divisor) - (dividend % divisor < 0).cast("int")
 
 
 def ceil_divide(dividend: Column, divisor: Column) -> Column:

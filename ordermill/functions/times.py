@@ -21,19 +21,22 @@ _ISO_TIME = (
 _USUAL_LENGTH = len("2024-01-31 23:59:59")
 
 
-def parse_time(text: Column) -> Column:
-    """Parse ISO text: a bare date is midnight, a zone is ignored, and anything invalid is null.
+def parse_time(name: str) -> Column:
+    """Parse a column of ISO text: a bare date is midnight, a zone is ignored, the invalid is null.
 
     Text of the usual length goes straight to the cast, which is three times faster than matching.
     """
-    usual = (F.octet_length(text) == _USUAL_LENGTH) & (text >= "0001")
-    iso = F.when(usual, text).when(text.rlike(_ISO_TIME), F.regexp_extract(text, _ISO_TIME, 1))
-    return iso.try_cast("timestamp_ntz")
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN octet_length({name}) = {_USUAL_LENGTH} AND {name} >= '0001' THEN {name}
+            WHEN {name} RLIKE r'{_ISO_TIME}' THEN regexp_extract({name}, r'{_ISO_TIME}', 1)
+        END AS timestamp_ntz)"""
+    )
 
 
 def parsed_times(names: Iterable[str]) -> dict[str, Column]:
     """The named text columns parsed in place, for `withColumns`."""
-    return {name: parse_time(F.col(name)) for name in names}
+    return {name: parse_time(name) for name in names}
 
 
 def as_iso_text(text: Column, pattern: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import log_size, or_zero
 from ordermill.functions.times import DAY, elapsed, time_literal
 from ordermill.models.parameters import LinearScore
-from ordermill.operators.skew import HotKeys, salted_join
+from ordermill.operators.skew import HotKeys, Spread, salted_join
 from ordermill.plans.ledger import order_ledger
 from ordermill.plans.tables import unique_rows
 from ordermill.schemas import ITEMS
@@ -41,6 +41,7 @@ class Shipments:
 
     orders: DataFrame
     sellers: DataFrame
+    spreads: dict[str, Spread]
 
     @classmethod
     def of(cls, exports: Exports) -> Shipments:
@@ -53,8 +54,14 @@ class Shipments:
             .drop("count", "customer_id", "customer_unique_id", "approved_at", "shipped_at")
         )
         sellers = unique_rows(exports, ITEMS).select("order_id", "seller_id").dropna().distinct()
-        spark = orders.sparkSession
-        return cls(*side_by_side(spark, lambda: materialize(orders), lambda: materialize(sellers)))
+        stored_orders, stored_sellers = side_by_side(
+            orders.sparkSession, lambda: materialize(orders), lambda: materialize(sellers)
+        )
+        spreads = {
+            "order_id": HotKeys(stored_sellers, "order_id").by("seller_id"),
+            "seller_id": HotKeys(stored_sellers, "seller_id").by("order_id"),
+        }
+        return cls(stored_orders, stored_sellers, spreads)
 
     def finished_before(self, cut: datetime) -> Shipments:
         """The orders that were both bought and delivered before `cut`."""
@@ -68,8 +75,7 @@ class Shipments:
 
     def join_sellers(self, other: DataFrame, key: str) -> DataFrame:
         """The pairs joined with a table of orders or of sellers."""
-        by = "seller_id" if key == "order_id" else "order_id"
-        return salted_join(self.sellers, other, key, "inner", HotKeys(self.sellers, key).by(by))
+        return salted_join(self.sellers, other, key, "inner", self.spreads[key])
 
 
 class _DeliveryModel(ABC):

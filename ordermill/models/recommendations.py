@@ -66,19 +66,28 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     # Each strand asks for its own share of the popularity ranks.
     ranks = F.sequence(F.col("strand") + 1, F.col("owned") + count, F.col("strands"))
     wanted = purchases.where(F.size("context") == 0).select(
-        PERSON, F.explode(ranks).alias("popularity")
+        PERSON, "strands", F.explode(ranks).alias("popularity")
     )
     spread = HotKeys(wanted, "popularity").by(PERSON)
     popular = salted_join(wanted, products, "popularity", "inner", spread)
 
-    offers = [
-        related.select(PERSON, F.col("related").alias("product_id"), "score"),
-        popular.select(PERSON, "product_id", _score(F.col("buyers") / measured["rows"])),
-        pairs.select(PERSON, "product_id", F.lit(True).alias("is_owned")),
-    ]
+    share = F.col("buyers") / measured["rows"]
+    offers = stack(
+        [
+            related.select(PERSON, "strands", F.col("related").alias("product_id"), "score"),
+            popular.select(PERSON, "strands", "product_id", _score(share)),
+            purchases.select(PERSON, "strands", "product_id", F.lit(True).alias("is_owned")),
+        ]
+    )
+    # Someone with a single strand fits one task, so one shuffle serves both summing and ranking.
+    is_small = F.col("strands") == 1
+    groups = [offers.where(is_small).repartition(PERSON), offers.where(~is_small)]
+    return stack(_best(group, count) for group in groups)
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
     candidates = (
-        stack(offers)
-        .groupBy(PERSON, "product_id")
+        offers.groupBy(PERSON, "product_id")
         .agg(F.sum("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import floor_divide
@@ -10,6 +10,8 @@ from ordermill.operators.ordered import OrderedRows, sum_before
 from ordermill.operators.skew import HotKeys, Spread, with_key_totals
 from ordermill.scratch import materialize
 
+_WIDE = "decimal(19,0)"
+
 
 def allocate(rows: DataFrame, hot: HotKeys, tiebreak: str) -> DataFrame:
     """Add `share`: each row's part, by its `weight`, of the `amount` of its key.
@@ -31,14 +33,15 @@ def allocate(rows: DataFrame, hot: HotKeys, tiebreak: str) -> DataFrame:
 def _largest_remainder(
     rows: DataFrame, key: str, tiebreak: str, spread: Spread | None
 ) -> DataFrame:
-    amount, weight = (F.col(name).cast("decimal(19,0)") for name in ("amount", "weight"))
-    sized = with_key_totals(rows, key, spread, _weights=F.sum(weight), _rows=F.count("*"))
+    weights = F.sum(F.col("weight").cast(_WIDE))
+    sized = with_key_totals(rows, key, spread, _weights=weights, _rows=F.count("*"))
     weightless = F.col("_weights") == 0
-    whole = F.when(weightless, F.col("_rows")).otherwise(F.col("_weights"))
-    claim = amount * F.when(weightless, 1).otherwise(weight)
-    floored = sized.withColumns(
-        {"share": floor_divide(claim, whole), "_shortfall": -F.pmod(claim, whole)}
-    ).drop("_weights", "_rows")
+    share, remainder = _proportion(
+        F.col("amount"),
+        part=F.when(weightless, 1).otherwise(F.col("weight")),
+        whole=F.when(weightless, F.col("_rows")).otherwise(F.col("_weights")),
+    )
+    floored = sized.select(*rows.columns, share.alias("share"), (-remainder).alias("_shortfall"))
 
     ranked = OrderedRows.of(
         with_key_totals(floored, key, spread, _given=F.sum("share")),
@@ -48,3 +51,10 @@ def _largest_remainder(
     ).with_running(_ahead=sum_before(F.lit(1)))
     extra_unit = (F.col("_ahead") < F.col("amount") - F.col("_given")).cast("int")
     return ranked.rows.select(*rows.columns, (F.col("share") + extra_unit).alias("share"))
+
+
+def _proportion(amount: Column, part: Column, whole: Column) -> tuple[Column, Column]:
+    """`amount * part / whole` as floor and remainder. Decimals step in where longs overflow."""
+    narrow = F.try_multiply(amount, part), whole.try_cast("long")
+    wide = amount.cast(_WIDE) * part.cast(_WIDE), whole
+    return tuple(F.coalesce(divide(*narrow), divide(*wide)) for divide in (floor_divide, F.pmod))

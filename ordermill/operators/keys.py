@@ -25,9 +25,7 @@ def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) ->
 
     The first column is an id, and a null id matches nothing. In the others null equals null.
     """
-    if _is_worth_screening(rows, keys):
-        rows, _ = _screen(rows, keys)
-    return _join(rows, keys, "left_semi", spread)
+    return _join(screened(rows, keys), keys, "left_semi", spread)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
@@ -38,6 +36,11 @@ def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None)
     return ruled_out.union(_join(possible, keys, "left_anti", spread))
 
 
+def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows whose id is in the first column of `keys`, for an inner join with it."""
+    return _screen(rows, keys)[0] if _is_worth_screening(rows, keys) else rows
+
+
 def _is_worth_screening(rows: DataFrame, keys: DataFrame) -> bool:
     return not fits_broadcast(keys) and estimated_bytes(rows) > 4 * estimated_bytes(keys)
 

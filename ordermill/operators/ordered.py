@@ -66,7 +66,10 @@ def previous(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows with a grouping and an ascending order that is unique within each group."""
+    """Rows with a grouping and an ascending order that is unique within each group.
+
+    `is_placed` says that each slice already lies in a partition of its own.
+    """
 
     sliced: DataFrame
     group: Sequence[str]

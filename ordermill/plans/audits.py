@@ -104,7 +104,7 @@ def timestamp_audit(exports: Exports) -> DataFrame:
 
     def audit(source: Source) -> DataFrame:
         parsed = exports[source].withColumns(
-            {f"parsed_{name}": parse_time(F.col(name)) for name in source.times}
+            {f"parsed_{name}": parse_time(name) for name in source.times}
         )
         findings = [
             F.struct(
@@ -224,7 +224,7 @@ def with_broken_rules(exports: Exports) -> DataFrame:
     spread = exports.hot(ORDERS, "order_id").by(LINE_NO)
     orders = salted_join(exports.orders, first_of_repeated, "order_id", "left", spread)
 
-    parsed = F.struct(*[parse_time(F.col(name)).alias(name) for name in ORDERS.times])
+    parsed = F.struct(*[parse_time(name).alias(name) for name in ORDERS.times])
     times = F.col("_times")
     purchased, delivered = times["order_purchase_timestamp"], times["order_delivered_customer_date"]
     rules = {

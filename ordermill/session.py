@@ -16,6 +16,7 @@ T = TypeVar("T")
 # Settings that only affect speed. No result depends on them, nor on the session's time zone.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.compression.codec": "zstd",
 }

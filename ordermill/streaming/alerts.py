@@ -24,8 +24,8 @@ _COLUMNS = "order_id string, order_status string, estimated_at timestamp_ntz"
 
 def _watched() -> list[Column]:
     """Of an order row, its id, its status and, only while it is pending, its estimate."""
-    pending = is_pending(parse_time(F.col("order_delivered_customer_date")), F.col("order_status"))
-    estimate = F.when(pending, parse_time(F.col("order_estimated_delivery_date")))
+    pending = is_pending(parse_time("order_delivered_customer_date"), F.col("order_status"))
+    estimate = F.when(pending, parse_time("order_estimated_delivery_date"))
     return [F.col("order_id"), F.col("order_status"), estimate.alias("estimated_at")]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill import scratch
+from ordermill.operators.keys import with_keys
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.feeds import for_each_batch
 
@@ -27,11 +28,9 @@ def log_changes(
             arrived, span = scratch.materialize_measured(
                 batch.distinct(), lowest=F.min("change_no"), highest=F.max("change_no")
             )
-            repeated = (
-                log.before(number, like=arrived)
-                .where(F.col("change_no").between(span["lowest"], span["highest"]))
-                .join(arrived, "change_no", "left_semi")
-            )
+            in_range = F.col("change_no").between(span["lowest"], span["highest"])
+            logged = log.before(number, like=arrived).where(in_range)
+            repeated = with_keys(logged, arrived.select("change_no"))
             log.write(arrived.join(repeated, "change_no", "left_anti"), number)
 
     return for_each_batch(versions, append, log.state_folder("progress"), every)

@@ -9,7 +9,7 @@ from ordermill.functions.numbers import or_zero
 from ordermill.functions.times import month_start
 from ordermill.jobs.kept_table import KeptTable
 from ordermill.operators.dedup import first_rows
-from ordermill.operators.keys import with_keys
+from ordermill.operators.keys import screened, with_keys
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.versions import keyed
 from ordermill.plans.ledger import unique_orders
@@ -53,7 +53,7 @@ class LiveMonthlySales(KeptTable):
             .groupBy("order_id")
             .agg(F.count_if("is_new").alias("payment_count"), F.sum("gain").alias("total_sales"))
         )
-        months = self.helper("order_months", self._order_months).read()
+        months = screened(self.helper("order_months", self._order_months).read(), gains)
         self.table.rewrite(
             stack([self.table.read(), months.join(gains, "order_id")])
             .groupBy("time")

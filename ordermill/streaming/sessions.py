@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import interval, parse_time, time_slot
 from ordermill.jobs.kept_table import KeptTable
-from ordermill.operators.keys import with_keys
+from ordermill.operators.keys import screened, with_keys
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.ledger import unique_customers
@@ -61,9 +61,10 @@ class PurchaseSessions(KeptTable):
         self.table.revise(people, _sessions(theirs), revision)
 
     def _purchases(self, orders: DataFrame) -> DataFrame:
-        people = self.helper("people", lambda: unique_customers(self.exports)).read()
-        time = parse_time(F.col("order_purchase_timestamp"))
+        everybody = self.helper("people", lambda: unique_customers(self.exports)).read()
+        time = parse_time("order_purchase_timestamp")
         rows = materialize(orders.select(LINE_NO, "order_id", "customer_id", time.alias("at")))
+        people = screened(everybody, rows.select("customer_id"))
         spread = HotKeys(rows, "customer_id").by(LINE_NO)
         return (
             salted_join(rows, people, "customer_id", "inner", spread)

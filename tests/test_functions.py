@@ -13,24 +13,25 @@ from ordermill.schemas import MONEY, NUMBER, TEXT
 
 @pytest.fixture
 def check(spark):
-    """Assert that a function maps each input, a value or a tuple of them, to its result."""
+    """Assert that a function maps each input, a value or a tuple of them, to its result.
 
-    def run(function, cases):
+    The first `parsed` values of an input are text that is parsed as a time beforehand.
+    """
+
+    def run(function, cases, parsed=0):
         inputs = [given if isinstance(given, tuple) else (given,) for given in cases]
         columns = {f"value_{n}": list(values) for n, values in enumerate(zip(*inputs))}
-        results = spark.createDataFrame(pa.table(columns)).select(function(*map(F.col, columns)))
+        rows = spark.createDataFrame(pa.table(columns))
+        rows = rows.withColumns(times.parsed_times(rows.columns[:parsed]))
+        results = rows.select(function(*map(F.col, columns)))
         assert dict(zip(cases, [row[0] for row in results.collect()])) == cases
 
     return run
 
 
-def on_times(function, *arguments):
-    return lambda *texts: function(*map(times.parse_time, texts), *arguments)
-
-
 def test_valid_times(check):
     check(
-        times.parse_time,
+        lambda time: time,
         {
             "2024-02-29": datetime(2024, 2, 29),
             "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
@@ -38,13 +39,14 @@ def test_valid_times(check):
             "2024-01-05T10:00:00.000001-03:00": datetime(2024, 1, 5, 10, 0, 0, 1),
             "2024-01-05 10:00:00+23:00": datetime(2024, 1, 5, 10),
         },
+        parsed=1,
     )
 
 
 def test_invalid_times_are_null(check):
     invalid = ["", "now", "12345", "2023-02-29", "05/01/2024 10:00", "2024-01-05Z", None]
     invalid += ["0000-01-01 00:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:00.1234567"]
-    check(times.parse_time, dict.fromkeys(invalid))
+    check(lambda time: time, dict.fromkeys(invalid), parsed=1)
 
 
 def test_another_time_format_can_be_made_valid(check):
@@ -56,7 +58,7 @@ def test_another_time_format_can_be_made_valid(check):
 def test_days_are_elapsed_time_rounded_down(check):
     start = "2024-03-09 12:00:00"
     check(
-        on_times(times.elapsed_whole, times.DAY),
+        lambda start, end: times.elapsed_whole(start, end, times.DAY),
         {
             (start, "2024-03-10 12:00:00"): 1,
             (start, "2024-03-10 11:59:59.999999"): 0,
@@ -64,28 +66,30 @@ def test_days_are_elapsed_time_rounded_down(check):
             (start, "2024-03-08 12:00:00"): -1,
             (start, None): None,
         },
+        parsed=2,
     )
 
 
 def test_hours_ignore_daylight_saving(check):
-    check(on_times(times.hour_start), {"2024-03-10 02:59:59": datetime(2024, 3, 10, 2)})
+    check(times.hour_start, {"2024-03-10 02:59:59": datetime(2024, 3, 10, 2)}, parsed=1)
 
 
 def test_late_compares_full_times(check):
     due = "2024-01-05"
     cases = {("2024-01-05 01:00:00", due): True, (due, due): False, (None, due): False}
-    check(on_times(delivery.is_late), cases)
+    check(delivery.is_late, cases, parsed=2)
 
 
 def test_pending_includes_missing_and_misspelled_statuses(check):
     check(
-        lambda delivered, status: delivery.is_pending(times.parse_time(delivered), status),
+        delivery.is_pending,
         {
             (None, None): True,
             (None, "Canceled"): True,
             (None, "delivered"): False,
             ("2024-01-05", "shipped"): False,
         },
+        parsed=1,
     )
 
 
@@ -113,7 +117,7 @@ def test_display_formats(check):
     check(display.currency, {Decimal(amount): text for amount, text in amounts.items()})
     check(display.short_id, {"abcdefghijklmnop": "abcdefghijkl...", "u1": "u1..."})
     check(display.label_or_placeholder, {None: "N/A", "": "N/A", " ": " "})
-    check(on_times(display.short_date), {"2024-02-05 23:00:00": "2/5/2024", None: "N/A"})
+    check(display.short_date, {"2024-02-05 23:00:00": "2/5/2024", None: "N/A"}, parsed=1)
 
 
 def test_a_bound_belongs_to_the_higher_band(check):

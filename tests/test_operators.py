@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators import baskets, keys, ranks
+from ordermill.operators.allocation import allocate
 from ordermill.operators.components import connected_components
 from ordermill.operators.dedup import first_rows
 from ordermill.operators.ordered import OrderedRows, min_before, previous, sum_before
@@ -71,12 +72,12 @@ def test_key_filters_are_exact_however_full_the_screen_is(at_scale, monkeypatch,
     rows = materialize(at_scale.range(20_000).select("id", identifier, number))
     wanted = materialize(rows.where("id % 100 = 0").select("key", "number"))
     matching = set(range(0, 20_000, 100)) - {400}
-    assert keys._is_worth_screening(rows, wanted)
+    assert keys.screened(rows, wanted) is not rows
     assert [row[0] for row in rows_of(keys.with_keys(rows, wanted))] == sorted(matching)
     others = sorted(set(range(20_000)) - matching)
     assert [row[0] for row in rows_of(keys.without_keys(rows, wanted))] == others
     if filter_words > 2:
-        assert keys._screen(rows, wanted)[0].count() < 1500
+        assert keys.screened(rows, wanted).count() < 1500
 
 
 def test_repeats_are_dropped_before_the_shuffle_too(spark, capsys):
@@ -114,6 +115,16 @@ def test_numbering_and_deep_pages_follow_the_order(at_scale):
     assert collected(page).rows == [(902,), (901,), (900,)]
 
 
+def test_allocation_is_exact_beyond_the_range_of_a_long(spark):
+    huge = 2 * 10**18
+    rows = [("huge", n, -(10**18) - 1, huge) for n in range(6)]
+    rows += [("uneven", 6, 100, 1), ("uneven", 7, 100, 2), ("free", 8, 1, 0), ("free", 9, 1, 0)]
+    stored = frame(spark, ["key", "place", "amount", "weight"], rows)
+    shares = rows_of(allocate(stored, HotKeys(stored, "key"), "place").select("place", "share"))
+    sixth = (-(10**18) - 1) // 6
+    assert [share for _, share in shares] == [sixth + 1, *[sixth] * 5, 33, 67, 1, 0]
+
+
 def test_components_of_a_long_chain_and_two_hubs(at_scale):
     chain = random.Random(3).sample(range(100, 164), 64)
     links = [*zip(chain, chain[1:]), (5, 5), (999, None)]

@@ -13,6 +13,7 @@ from ordermill.queries import (
     dashboard,
     delivery,
     endpoints,
+    loads,
     models,
     sales,
     scans,
@@ -22,6 +23,7 @@ from ordermill.queries import (
 
 _TOPICS = (
     tables,
+    loads,
     dashboard,
     endpoints,
     scans,

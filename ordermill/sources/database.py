@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import TIME
-from ordermill.scratch import materialize_measured
+from ordermill.scratch import materialize_measured, new_folder
 
 logger = logging.getLogger(__name__)
 
 ROWS_PER_BATCH = 1000
 LOAD_ATTEMPTS = 3
 
+# This address gives a temporary Derby database inside the session's JVM, for rehearsing a load
+# without a server. Executors in other processes cannot reach it.
+EMBEDDED = "embedded"
+
 
 class Database:
     """A database at a JDBC address, used over at most `connections` connections at a time.
@@ -33,7 +38,7 @@ class Database:
         if not url:
             raise ValueError("the database address is missing")
         self.spark = spark
-        self.url = url
+        self.url = _new_embedded_database(spark) if url == EMBEDDED else url
         self.connections = connections
         self.properties = {
             "batchsize": str(ROWS_PER_BATCH),
@@ -79,3 +84,13 @@ class Database:
 
     def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
+
+
+def _new_embedded_database(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("only a local session can use the embedded database; give a JDBC address")
+    folder = urlparse(new_folder(spark)).path
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    system.setProperty("derby.system.durability", "test")
+    return f"jdbc:derby:{folder}/database;create=true"

@@ -15,7 +15,7 @@ from ordermill.queries import audits, scans, sql
 from ordermill.schemas import CUSTOMERS, SALES_RECORD
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv_files, read_multiline_csv
-from ordermill.sources.database import Database
+from ordermill.sources.database import EMBEDDED, Database
 from ordermill.sources.json_records import read_records, write_records
 from tests.compare import assert_same, collected, rows_of, stated
 from tests.small_shop import write_files
@@ -119,9 +119,8 @@ def test_an_unfinished_write_is_never_read(spark, warehouse):
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
+def database(spark):
+    return Database(spark, EMBEDDED, connections=3)
 
 
 def test_rows_come_back_from_the_database_unchanged(spark, database):

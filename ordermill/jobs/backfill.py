@@ -14,6 +14,7 @@ from ordermill.operators.keys import with_keys, without_keys
 from ordermill.operators.shapes import stack
 from ordermill.plans.tables import raw_orders
 from ordermill.scratch import materialize
+from ordermill.session import side_by_side
 from ordermill.sources.exports import Exports
 from ordermill.sources.warehouse import Warehouse
 
@@ -33,7 +34,7 @@ class MonthlyRawOrders:
         self.table = warehouse.table("raw_orders_by_month")
         self._staged = self.table.helper("staged_rows")
         self._noted = self.table.helper("staged_months")
-        self._starting_rows = _with_month(raw_orders(exports))
+        self._starting_rows = _by_month(raw_orders(exports))
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -42,20 +43,23 @@ class MonthlyRawOrders:
     def backfill(self, order_versions: DataFrame, payment_versions: DataFrame) -> DataFrame:
         """Apply all versions since the exports were taken, and report on each month."""
         if not self.table.exists():
-            self.table.replace(self._starting_rows.hint("rebalance", MONTH), MONTH)
+            self.table.replace(self._starting_rows, MONTH)
         if self._noted.exists():
             self._publish()
 
         order_ids = key_set("order_id", order_versions, payment_versions)
-        rebuilt = materialize(
-            _with_month(rebuilt_orders(self.exports, order_ids, order_versions, payment_versions))
-        )
         stored = self.read()
-        before = materialize(stored.groupBy(MONTH).agg(F.count("*").alias("rows_before")))
-        months = stack([with_keys(stored, order_ids), rebuilt]).select(MONTH).distinct()
-        months = materialize(months)
+        wide = rebuilt_orders(self.exports, order_ids, order_versions, payment_versions)
+        rebuilt, before = side_by_side(
+            self.spark,
+            lambda: materialize(_by_month(wide)),
+            lambda: materialize(stored.groupBy(MONTH).agg(F.count("*").alias("rows_before"))),
+        )
+        old_and_new = stack([with_keys(stored, order_ids), rebuilt])
+        months = materialize(old_and_new.select(MONTH).distinct())
         touched = _is_among([row[MONTH] for row in months.collect()])
 
+        # The rows that stay are already together by month, so they are copied without a shuffle.
         self._staged.replace(without_keys(stored.where(touched), order_ids).unionByName(rebuilt))
         self._noted.replace(months)
         self._publish()
@@ -73,18 +77,17 @@ class MonthlyRawOrders:
         )
 
     def _publish(self) -> None:
-        noted = self._noted.read()
-        months = {row[MONTH] for row in noted.collect()}
-        if not months:
-            return
-        staged = self._staged.read()
-        self.table.replace_partitions(staged, MONTH, months)
-        self._noted.clear()
-        self._staged.clear()
-
-
-def _with_month(wide: DataFrame) -> DataFrame:
-    return wide.withColumn(MONTH, month_start(F.col("order_purchase_timestamp")))
+        months = {row[MONTH] for row in self._noted.read().collect()}
+        if months:
+            self.table.replace_partitions(self._staged.read(), MONTH, months)
+            self._noted.clear()
+            self._staged.clear()
+
+
+def _by_month(wide: DataFrame) -> DataFrame:
+    """The rows with their month, gathered by it. Rebalancing splits a large month over tasks."""
+    month = month_start(F.col("order_purchase_timestamp"))
+    return wide.withColumn(MONTH, month).hint("rebalance", MONTH)
 
 
 def _is_among(months: list[date | None]) -> Column:

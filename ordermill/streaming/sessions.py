@@ -46,7 +46,7 @@ class PurchaseSessions(KeptTable):
     def revise(self, revision: int, orders: DataFrame) -> None:
         purchases = materialize(self._purchases(orders))
         earlier = self.log("visits").before(revision, like=purchases)
-        known = with_keys(earlier, purchases.select(PERSON, "order_id").distinct())
+        known = with_keys(earlier, purchases.select("order_id", PERSON).distinct())
         slots_of_order = F.count("*").over(Window.partitionBy(PERSON, "order_id"))
         visits = self.remember(
             "visits",

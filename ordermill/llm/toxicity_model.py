@@ -26,10 +26,14 @@ HIDDEN_UNITS = 12
 # Words and character n-grams seen less often in training have no embedding of their own.
 LEAST_SIGHTINGS = 3
 
+# The chance that a text is labelled toxic for no reason visible in its worst window. Allowing for
+# it keeps the network from blaming whatever such windows happen to hold.
+UNEXPLAINED = 0.1
+
 SCORING_BATCH = 1024
 TRAINING_BATCH = 64
 NETWORK_RATE = 0.01
-EMBEDDING_RATE = 0.5
+EMBEDDING_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -207,7 +211,9 @@ class ToxicityModel:
         inputs = np.zeros((*spellings.shape, 2 * EMBEDDING_SIZE), np.float32)
         inputs[present] = self._embed(spelled)[places]
         trace = recurrent.forward(self.weights, inputs, present, for_training=True)
-        by_logit = (recurrent.sigmoid(trace.logits) - targets) / len(targets)
+        scores = recurrent.sigmoid(trace.logits)
+        explained = scores / (scores + UNEXPLAINED * (1 - scores))
+        by_logit = (scores - targets * explained) / len(targets)
         gradients, by_inputs = recurrent.backward(self.weights, trace, by_logit)
         by_vector = np.float32([np.bincount(places, each) for each in by_inputs[present].T]).T
         by_word, by_characters = np.hsplit(by_vector, 2)

@@ -13,13 +13,14 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ordermill.llm.arrays import bounds_of, from_binary, ranges, to_binary
 
-# The memory of encoded pieces starts anew when it holds about this much.
+# When the encoded pieces take more memory than this, the later half is forgotten. The frequent ones
+# were met early.
 MEMORY_BYTES = 64 * 2**20
-ENTRY_BYTES = 128
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
@@ -37,30 +38,36 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts_words = _keeps_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.table(dict.fromkeys(("piece", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by `end_id`, and the bounds of the texts."""
         content, text_bounds = from_binary(texts)
         cuts = _word_cuts(content, text_bounds) if self.cuts_words else np.unique(text_bounds)
         pieces = to_binary(content, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = from_binary(self._encode_pieces(distinct), np.uint32)
+        ids, id_bounds = from_binary(self._encode_pieces(pieces.dictionary), np.uint32)
         order = pieces.indices.to_numpy()
         lengths = np.diff(id_bounds)[order]
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         ended = np.insert(ids[ranges(id_bounds[order], lengths)], bounds[1:], end_id)
         return ended, bounds + np.arange(len(bounds))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for piece in set(pieces).difference(self._known):
-            encoded = self.tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False)
-            self._known[piece] = ids = array("I", encoded.ids).tobytes()
-            self._known_bytes += ENTRY_BYTES + len(piece) + len(ids)
-        return pa.array(map(self._known.get, pieces), pa.binary(), size=len(pieces))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct pieces as bytes. Only those not met before go to the tokenizer."""
+        while self._known.nbytes > MEMORY_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        ids = pa.array(map(self._encode_piece, pieces.take(new).to_pylist()), pa.binary())
+        learned = pa.table({"piece": pieces.take(new), "ids": ids})
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learned])
+        self._known = pa.concat_tables([self._known, learned])
+        return found["ids"].take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        encoded = self.tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -39,12 +39,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     shards = _shard_folder(docs.sparkSession, folder)
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        encoder, number = Encoder(definition), TaskContext.get().partitionId()
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
+        encoder, number = kept["encoder"], TaskContext.get().partitionId()
         blocks = (
             (batch["doc_id"][part], *encoder.encode(batch["text"][part], end_id))
             for batch in chain([first], batches)

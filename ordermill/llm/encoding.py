@@ -24,8 +24,8 @@ MEMORY_BYTES = 64 * 2**20
 
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
-# Beyond ASCII, white space starts with one of these bytes in UTF-8.
-_MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# All white space starts with one of these bytes in UTF-8.
+_MAY_START_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
@@ -38,12 +38,19 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts_words = _keeps_words_apart(json.loads(definition))
+        # Blanks before a special token are split as if the text ended there.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        special = [token.content.encode()[0] for token in added]
+        self._starts_word = ~np.isin(np.arange(256), [*_MAY_START_BLANK, *special])
         self._known = pa.table(dict.fromkeys(("piece", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by `end_id`, and the bounds of the texts."""
         content, text_bounds = from_binary(texts)
-        cuts = _word_cuts(content, text_bounds) if self.cuts_words else np.unique(text_bounds)
+        if self.cuts_words:
+            cuts = _word_cuts(content, text_bounds, self._starts_word)
+        else:
+            cuts = np.unique(text_bounds)
         pieces = to_binary(content, cuts).dictionary_encode()
         ids, id_bounds = from_binary(self._encode_pieces(pieces.dictionary), np.uint32)
         order = pieces.indices.to_numpy()
@@ -84,7 +91,7 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
-def _word_cuts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_cuts(content: np.ndarray, text_bounds: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Places at which the byte-level split pattern surely ends a token.
 
     Those are before the last blank ahead of a word, also after it unless it is a space, and between
@@ -93,7 +100,7 @@ def _word_cuts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[text_bounds] = True
     blanks = np.flatnonzero(_IS_BLANK[content[:-1]])
-    blanks = blanks[~_MAY_START_BLANK[content[blanks + 1]] & ~is_cut[blanks + 1]]
+    blanks = blanks[starts_word[content[blanks + 1]] & ~is_cut[blanks + 1]]
     is_cut[blanks] = True
     is_cut[blanks[content[blanks] != ord(" ")] + 1] = True
     marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))

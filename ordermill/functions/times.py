@@ -14,22 +14,21 @@ MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# A date, optionally with a time of day. A zone after the time is matched but not captured.
-_ISO_TIME = (
-    r"^(?!0000)(\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?))(?:Z|[+-]\d\d:\d\d)?\z"
-)
-_USUAL_LENGTH = len("2024-01-31 23:59:59")
+# A date, optionally with a time of day and then a zone.
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
 def parse_time(name: str) -> Column:
     """Parse a column of ISO text: a bare date is midnight, a zone is ignored, the invalid is null.
 
-    Text of the usual length goes straight to the cast, which is three times faster than matching.
+    An offset is cut off first, since the cast would reject one that no real zone has.
     """
     return F.expr(
         f"""try_cast(CASE
-            WHEN octet_length({name}) = {_USUAL_LENGTH} AND {name} >= '0001' THEN {name}
-            WHEN {name} RLIKE r'{_ISO_TIME}' THEN regexp_extract({name}, r'{_ISO_TIME}', 1)
+            WHEN NOT {name} RLIKE r'{_ISO_TIME}' THEN NULL
+            WHEN octet_length({name}) > 24 AND substr({name}, -3, 1) = ':'
+                THEN left({name}, octet_length({name}) - 6)
+            ELSE {name}
         END AS timestamp_ntz)"""
     )
 

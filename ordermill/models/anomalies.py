@@ -11,21 +11,24 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import or_zero
 from ordermill.functions.times import HOUR, elapsed
 from ordermill.operators.ranks import numbered
-from ordermill.operators.skew import salted_join
+from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.delivery import STAGES
 from ordermill.plans.ledger import order_ledger
+from ordermill.plans.tables import unique_rows
 from ordermill.schemas import ITEMS, LINE_NO
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources.exports import Exports
 from ordermill.sources.warehouse import Warehouse
 
 # Measures are logarithms, cut into bins of this width. So each has a few hundred bins at most.
 BIN_WIDTH = 0.5
 
-# A product has a usual price once it has been sold this often.
-LEAST_SALES = 4
+# A product's usual price is pulled toward its seller's, and that toward the shop's, as if by this
+# many more sales. It is small because products differ far more than the sales of one product do.
+PRIOR_SALES = 0.1
 
 
 def _log(value: Column) -> Column:
@@ -56,21 +59,25 @@ def order_measures(exports: Exports) -> DataFrame:
 
 
 def _price_deviations(exports: Exports) -> DataFrame:
-    """Per order, how far its oddest price is from the other sales of the same product."""
-    priced = exports.order_items.dropna(subset=["order_id", "product_id", "price"])
-    price = _log(F.col("price"))
-    products = materialize(
-        priced.groupBy("product_id")
-        .agg(F.sum(price).alias("price_sum"), F.count("*").alias("sales"))
-        .where(F.col("sales") >= LEAST_SALES)
-    )
-    deviation = price - (F.col("price_sum") - price) / (F.col("sales") - 1)
-    spread = exports.hot(ITEMS, "product_id").by(LINE_NO)
-    return (
-        salted_join(priced, products, "product_id", "inner", spread)
-        .groupBy("order_id")
-        .agg(F.max(F.abs(deviation)).alias("item_price"))
+    """Per order, how far its oddest price is from what the other sales lead one to expect."""
+    items, shop = materialize_measured(
+        unique_rows(exports, ITEMS)
+        .dropna(subset="price")
+        .select(LINE_NO, "order_id", "product_id", "seller_id", _log(F.col("price")).alias("price")),
+        price=F.avg("price"),
     )
+    judged = items.withColumn("usual", F.lit(shop["price"]).cast("double"))
+    for key in ("seller_id", "product_id"):
+        totals = items.groupBy(key).agg(F.sum("price").alias("sum"), F.count("*").alias("sales"))
+        others, other_sales = or_zero(F.col("sum") - F.col("price")), or_zero(F.col("sales") - 1)
+        usual = (others + PRIOR_SALES * F.col("usual")) / (other_sales + PRIOR_SALES)
+        judged = (
+            salted_join(judged, materialize(totals), key, "left", HotKeys(items, key).by(LINE_NO))
+            .withColumn("usual", usual)
+            .drop("sum", "sales")
+        )
+    deviation = F.abs(F.col("price") - F.col("usual"))
+    return judged.groupBy("order_id").agg(F.max(deviation).alias("item_price"))
 
 
 def _bin(value: Column) -> Column:

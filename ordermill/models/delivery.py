@@ -1,7 +1,8 @@
 """Predicting at purchase how long an order will take, and whether it will be late.
 
-Both models start from how many days a region's orders usually take and how many more each seller
-adds. They see an order's purchase time, estimate, region, sellers and payment type, nothing later.
+Both models start from how many days a region's orders usually take and how much each seller adds.
+Those are means of logarithms, which one mistyped year hardly moves. The models see an order's
+purchase time, estimate, region, sellers and payment type, nothing later.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ from ordermill.sources.warehouse import Warehouse
 # A region or seller is pulled toward the average as if it had this many average orders too.
 PRIOR_ORDERS = 5
 
-# In training, longer deliveries count as this many days, so that one mistyped year moves no mean.
-LONGEST_DAYS = 90
-
 # The payment type that takes days to clear, during which the order waits.
 SLOW_PAYMENT = "bank_slip"
 
@@ -99,7 +97,7 @@ class _DeliveryModel(ABC):
 
     def train(self, past: Shipments) -> None:
         """Learn from delivered orders and replace the stored model."""
-        days = F.least(F.greatest("delivery_days", F.lit(0)), F.lit(LONGEST_DAYS))
+        days = log_size(F.col("delivery_days"))
         orders = past.orders.where(self._label().isNotNull()).withColumn("days", days)
         typical = orders.agg(F.avg("days")).scalar()
         weight = F.count("*") + PRIOR_ORDERS
@@ -149,7 +147,7 @@ class DeliveryDaysModel(_DeliveryModel):
 
     def _results(self, weights: LinearScore) -> list[Column]:
         days = F.greatest(F.expm1(weights.value(_features())), F.lit(0.0))
-        return [F.least(days, F.lit(365.0)).alias("predicted_days"), F.col("delivery_days")]
+        return [days.alias("predicted_days"), F.col("delivery_days")]
 
 
 def _with_region(orders: DataFrame, regions: DataFrame) -> DataFrame:
@@ -170,10 +168,10 @@ def _describe(shipments: Shipments, regions: DataFrame, sellers: DataFrame) -> D
 
 
 def _features() -> dict[str, Column]:
-    expected = F.greatest(F.col("region_days") + or_zero("seller_extra"), F.lit(0.0))
+    expected = F.greatest(F.expm1(F.col("region_days") + or_zero("seller_extra")), F.lit(0.0))
     promised = F.coalesce(elapsed(F.col("purchased_at"), F.col("estimated_at"), DAY), 2 * expected)
     return {
-        "region_days": log_size(F.col("region_days")),
+        "region_days": F.col("region_days"),
         "expected_days": log_size(expected),
         "promised_days": log_size(promised),
         "sellers": log_size(F.col("seller_count")),

@@ -40,7 +40,7 @@ class LinearScore:
     def fit(
         cls, rows: DataFrame, features: dict[str, Column], label: Column, family: str
     ) -> LinearScore:
-        """Fit on the rows that have a label, in a few passes; `family` is gaussian or binomial."""
+        """Fit on the rows that have a label; `family` is gaussian or binomial."""
         examples, seen = materialize_measured(
             rows.select(
                 F.array(*features.values()).cast("array<double>").alias("features"),
@@ -50,7 +50,7 @@ class LinearScore:
         )
         if seen["rows"] == 0:
             return cls(0.0, {})
-        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-2).fit(
+        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(
             examples.withColumn("features", array_to_vector("features"))
         )
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

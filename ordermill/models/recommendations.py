@@ -1,132 +1,117 @@
-"""Suggesting products from what other people bought just before or after the same ones."""
+"""Suggesting to each person what people of the same taste have bought.
+
+Tastes are communities in the graph of people and their products, found by label propagation. Every
+sweep is two joins over all purchases, so the work is linear however long one history is.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
 from ordermill.operators.dedup import top_rows
 from ordermill.operators.ranks import numbered
 from ordermill.operators.shapes import stack
-from ordermill.operators.skew import HotKeys, salted_join, with_key_totals
+from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.ledger import items_of, order_ledger
 from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources.exports import Exports
 
 PERSON = "customer_unique_id"
 SUGGESTIONS = 10
+SWEEPS = 4
 
-# A purchase is related to this many of the same person's purchases before it.
-CONTEXT = 4
-
-# The size of the model: each product's strongest relations.
-RELATIONS_KEPT = 15
-
-# A product is treated as if it had this many more buyers who bought nothing else.
-PRIOR_BUYERS = 30
-
-# A longer history is dealt into strands of about this many products, which are handled apart.
-STRAND_PRODUCTS = 1000
+# Tastes are named by the popularity rank of a product, from 1. This one stands for all people.
+_EVERYBODY = 0
 
 
 def purchase_history(exports: Exports, before: datetime) -> DataFrame:
-    """The distinct pairs of person and product bought before a time, with when it first was."""
+    """The distinct pairs of person and product bought before a time."""
     orders = order_ledger(exports, items=False, payments=False).where(
         F.col("purchased_at") < time_literal(before)
     )
-    return (
-        items_of(orders.select("order_id", PERSON, "purchased_at"), exports)
-        .dropna(subset=[PERSON, "product_id"])
-        .groupBy(PERSON, "product_id")
-        .agg(F.min("purchased_at").alias("purchased_at"))
-    )
+    bought = items_of(orders.select("order_id", PERSON), exports)
+    return bought.select(PERSON, "product_id").dropna().distinct()
 
 
-def recommend(history: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+def recommend(history: DataFrame, count: int = SUGGESTIONS, sweeps: int = SWEEPS) -> DataFrame:
     """For each person, `count` products that others have bought and they have not, best first.
 
-    A product scores by its relations to the person's own, plus its share of all purchases. Someone
-    who owns n products is also offered the n + `count` most popular, so their list is full whenever
-    the range allows. The work is linear in the history: no step pairs up a person's products.
+    Products rank by their buyers of the person's taste, then by all buyers. Someone who owns n is
+    offered the first n + `count` of both rankings, which surely hold the best that they lack.
     """
+    if sweeps < 1:
+        raise ValueError(f"sweeps must be at least 1, not {sweeps}")
     pairs, measured = materialize_measured(history, rows=F.count("*"))
     products = numbered(
         pairs.groupBy("product_id").agg(F.count("*").alias("buyers")),
         [F.desc("buyers"), "product_id"],
         "popularity",
     )
-    purchases = materialize(_in_context(pairs))
-
-    spread = HotKeys(purchases, "product_id").by(PERSON)
-    related = salted_join(purchases, _relations(purchases, products), "product_id", "inner", spread)
+    people, liked = _tastes(pairs, products, measured["rows"], sweeps)
 
-    # Each strand asks for its own share of the popularity ranks.
-    ranks = F.sequence(F.col("strand") + 1, F.col("owned") + count, F.col("strands"))
-    wanted = purchases.where(F.size("context") == 0).select(
-        PERSON, "strands", F.explode(ranks).alias("popularity")
+    overall = products.withColumns({"taste": F.lit(_EVERYBODY), "fans": F.lit(0)})
+    rankings = numbered(
+        stack([liked.where(F.col("fans") > 0), overall]),
+        ["taste", F.desc("fans"), "popularity"],
+        "place",
     )
-    spread = HotKeys(wanted, "popularity").by(PERSON)
-    popular = salted_join(wanted, products, "popularity", "inner", spread)
-
-    share = F.col("buyers") / measured["rows"]
-    offers = stack(
-        [
-            related.select(PERSON, "strands", F.col("related").alias("product_id"), "score"),
-            popular.select(PERSON, "strands", "product_id", _score(share)),
-            purchases.select(PERSON, "strands", "product_id", F.lit(True).alias("is_owned")),
-        ]
+    ends = rankings.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    last_needed = F.least(F.col("first") + F.col("owned") + count - 1, "last")
+    wanted = materialize(
+        people.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYBODY))))
+        .join(materialize(ends), "taste")
+        .select(PERSON, F.explode(F.sequence("first", last_needed)).alias("place"))
     )
-    # Someone with a single strand fits one task, so one shuffle serves both summing and ranking.
-    is_small = F.col("strands") == 1
-    groups = [offers.where(is_small).repartition(PERSON), offers.where(~is_small)]
-    return stack(_best(group, count) for group in groups)
-
-
-def _best(offers: DataFrame, count: int) -> DataFrame:
+    offers = salted_join(wanted, rankings, "place", "inner", HotKeys(wanted, "place").by(PERSON))
     candidates = (
-        offers.groupBy(PERSON, "product_id")
-        .agg(F.sum("score").alias("score"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
+        stack([offers, pairs.withColumn("is_owned", F.lit(True))])
+        .groupBy(PERSON, "product_id")
+        .agg(*[F.max(name).alias(name) for name in ("fans", "popularity", "is_owned")])
+        .where(F.col("is_owned").isNull())
     )
-    best = top_rows(candidates, [PERSON], [F.desc("score"), "product_id"], count, "suggestion_rank")
+    best = top_rows(candidates, [PERSON], [F.desc("fans"), "popularity"], count, "suggestion_rank")
     return best.select(PERSON, "suggestion_rank", "product_id")
 
 
-def _score(share: Column) -> Column:
-    """A share in whole billionths, so that sums and ties do not depend on the order of adding."""
-    return (share * 1e9).cast("long").alias("score")
-
-
-def _in_context(pairs: DataFrame) -> DataFrame:
-    """Each purchase with the products bought just before it in its strand of the history."""
-    in_strand = Window.partitionBy(PERSON, "strand").orderBy(
-        "purchased_at", F.xxhash64(PERSON, "product_id")
-    )
-    before = [F.lag("product_id", back).over(in_strand) for back in range(1, CONTEXT + 1)]
-    spread = HotKeys(pairs, PERSON).by("product_id")
-    return (
-        with_key_totals(pairs, PERSON, spread, owned=F.count("*"))
-        .withColumn("strands", F.ceil(F.col("owned") / STRAND_PRODUCTS))
-        .withColumn("strand", F.pmod(F.xxhash64("product_id"), F.col("strands")))
-        .withColumn("context", F.array_compact(F.array(*before)))
-        .drop("purchased_at")
-    )
+def _tastes(
+    pairs: DataFrame, products: DataFrame, purchases: int, sweeps: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each person's `taste` and `owned` products, and each product's `fans` of each taste.
 
-
-def _relations(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, the others that its buyers most often bought close to it, with their share."""
-    near = purchases.select("product_id", F.explode("context").alias("related"))
-    counts = (
-        near.union(near.select("related", "product_id"))
-        .groupBy("product_id", "related")
-        .agg(F.count("*").alias("together"))
-    )
-    by_strength = [F.desc("together"), "related"]
-    strongest = top_rows(counts, ["product_id"], by_strength, RELATIONS_KEPT, "place")
-    share = F.col("together") / (F.col("buyers") + PRIOR_BUYERS)
-    return materialize(
-        strongest.join(products, "product_id").select("product_id", "related", _score(share))
-    )
+    Every product starts as a taste of its own. In turns, a person takes the taste that most of
+    their products have, and a product the one in which it has most fans beyond what chance would
+    give. Someone with a single product ties it to nothing, and is no fan.
+    """
+    by_product = HotKeys(pairs, "product_id").by(PERSON)
+    by_person = HotKeys(pairs, PERSON).by("product_id")
+    labelled = products.select("product_id", F.col("popularity").alias("taste"))
+    for sweeps_left in reversed(range(sweeps)):
+        people = materialize(
+            salted_join(pairs, labelled, "product_id", "inner", by_product)
+            .groupBy(PERSON, "taste")
+            .agg(F.count("*").alias("votes"))
+            .groupBy(PERSON)
+            .agg(
+                F.min_by("taste", F.struct(-F.col("votes"), "taste")).alias("taste"),
+                F.sum("votes").alias("owned"),
+            )
+        )
+        liked = materialize(
+            salted_join(pairs, people, PERSON, "inner", by_person)
+            .groupBy("taste", "product_id")
+            .agg(F.count_if(F.col("owned") > 1).alias("fans"))
+            .join(products, "product_id")
+        )
+        if sweeps_left:
+            shares = people.groupBy("taste").agg((F.sum("owned") / purchases).alias("share"))
+            shortfall = F.col("buyers") * F.col("share") - F.col("fans")
+            labelled = materialize(
+                liked.join(materialize(shares), "taste")
+                .groupBy("product_id")
+                .agg(F.min_by("taste", F.struct(shortfall, "taste")).alias("taste"))
+            )
+    return people, liked

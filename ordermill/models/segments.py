@@ -32,7 +32,7 @@ class CustomerSegments:
         centres = [[0.0] * len(MEASURES)]
         if people:
             points = profiles.select(array_to_vector(F.array(*_point(scaling))).alias("features"))
-            fitted = KMeans(k=segments, seed=SEED, tol=0.02).fit(points)
+            fitted = KMeans(k=segments, seed=SEED).fit(points)
             centres = [centre.tolist() for centre in fitted.clusterCenters()]
         centres.sort(key=lambda centre: -centre[MEASURES.index("total_sales")])
         save_parameters(self._parameters, {"scaling": scaling, "centres": centres})

@@ -1,7 +1,6 @@
 """Sketches against exact counts, and models against outcomes that they were not trained on."""
 
 from collections import defaultdict
-from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -191,13 +190,14 @@ CHECKS = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir, odd_shop, tmp_path_factory):
+def outcomes(request, spark, at_scale, data_dir, odd_shop, tmp_path_factory):
     empty = write_shop(tmp_path_factory.mktemp("empty"))
     folders = {"sample": str(data_dir / "sf0.1"), "odd": odd_shop, "empty": empty}
 
     def run(case):
         shop, name = case
-        return table(collected(QUERIES[name](spark, folders[shop]))), folders[shop]
+        session = at_scale if shop == "odd" else spark
+        return table(collected(QUERIES[name](session, folders[shop]))), folders[shop]
 
     with started_ahead(request, run) as started:
         yield started
@@ -227,7 +227,6 @@ def test_someone_who_owns_nearly_everything_is_offered_the_rest(at_scale):
     history = at_scale.range(2503).selectExpr(
         "if(id < 2500, 'wholesaler', 'other') AS customer_unique_id",
         "string(10000 + id) AS product_id",
-        f"timestamp_ntz'{datetime(2024, 1, 1)}' AS purchased_at",
     )
     offered = recommendations.recommend(history).where("customer_unique_id = 'wholesaler'")
     assert [row[1:] for row in rows_of(offered)] == [(1, "12500"), (2, "12501"), (3, "12502")]

@@ -135,6 +135,10 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
                 F.array_append("items", F.col("item")).alias("items"), "baskets"
             )
         viable = extensions.groupBy("items").agg(F.collect_list("item").alias("viable"))
-        growing = grown.join(viable, "items").withColumn(
-            "tail", F.sort_array(F.array_intersect("tail", "viable"))
-        )
+        stored = materialize(grown.withColumn("stem", F.xxhash64("items")))
+        growing = salted_join(
+            stored,
+            viable.withColumn("stem", F.xxhash64("items")),
+            ["stem", "items"],
+            left_spread=HotKeys(stored, "stem").by("tail"),
+        ).withColumn("tail", F.sort_array(F.array_intersect("tail", "viable")))

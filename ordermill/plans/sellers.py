@@ -92,10 +92,13 @@ def delivery_delay_effects(exports: Exports, sweeps: int = SWEEPS) -> DataFrame:
         return with_regions.withColumn("seller_effect", effect)
 
     region_effect = unexplained("seller_effect") / F.sum("orders")
-    fitted = fit_sellers(cells.withColumn("region_effect", F.lit(0.0)))
+    # Cached by seller, the cells go through the sweeps without being shuffled again.
+    by_seller = cells.repartition("seller_id").persist()
+    fitted = fit_sellers(by_seller.withColumn("region_effect", F.lit(0.0)))
     for _ in range(sweeps - 1):
         regions = materialize(fitted.groupBy("region").agg(region_effect.alias("region_effect")))
-        fitted = fit_sellers(cells.join(regions, "region"))
+        fitted = fit_sellers(by_seller.join(regions, "region"))
+    by_seller.unpersist()
 
     def report(factor: str, member: str, effect: Column) -> DataFrame:
         return fitted.groupBy(F.lit(factor).alias("factor"), F.col(member).alias("member")).agg(

@@ -151,13 +151,14 @@ def with_customer_groups(
     `copies` is the number of those rows. Weighting by it gives the same sums as joining each of
     them, so a customer with many orders and many repeated rows never yields their product.
     """
+    hot = exports.hot_ids(CUSTOMERS)
     groups = (
-        exports.customers.dropna(subset=["customer_id", column])
+        clustered(exports.customers.dropna(subset=["customer_id", column]), hot)
         .groupBy("customer_id", column)
         .agg(F.count("*").alias("copies"), *aggregates)
     )
     spread = exports.hot(ORDERS, "customer_id").by(LINE_NO)
-    return salted_join(orders, groups, "customer_id", "inner", spread)
+    return salted_join(orders, groups, "customer_id", "inner", spread, hot.by(column))
 
 
 def order_facts(exports: Exports) -> DataFrame:

@@ -33,8 +33,8 @@ def operators(plan_text):
     [
         (tables.raw_orders, 4, 5),
         (tables.order_facts, 3, 4),
-        (tables.sales_summary, 3, 7),
-        (tables.delivery_performance, 2, 5),
+        (tables.sales_summary, 3, 6),
+        (tables.delivery_performance, 2, 4),
         (ledger.order_ledger, 4, 5),
         (payments.payment_allocation, 2, 2),
     ],

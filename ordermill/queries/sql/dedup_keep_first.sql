@@ -1,2 +1,3 @@
-SELECT * REPLACE (price::DOUBLE AS price, freight_value::DOUBLE AS freight_value)
-FROM {{first_items}}
+SELECT order_id, order_item_id, payment_sequential, order_status, customer_state, product_id,
+       payment_type
+FROM {{exact_raw_orders}}

@@ -1,3 +1,2 @@
-SELECT line_no, order_id, order_item_id, coalesce(price, 0)::DOUBLE AS price,
-       coalesce(freight_value, 0)::DOUBLE AS freight_value
-FROM src_order_items
+SELECT order_id, order_item_id, payment_sequential, price, freight_value, payment_value
+FROM {{raw_orders}}

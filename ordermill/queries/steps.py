@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import display, times
-from ordermill.functions.numbers import or_zero
 from ordermill.jobs.refresh import refresh
 from ordermill.operators import ranks
 from ordermill.operators.shapes import conform, stack
@@ -29,6 +28,10 @@ def _order_rows(spark: SparkSession, folder: str, *columns: Column | str) -> Dat
     return tables.measured_orders(read_exports(spark, folder)).select(LINE_NO, "order_id", *columns)
 
 
+def _wide_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return table(spark, folder, "raw_orders").select(*ITEMS.key, "payment_sequential", *columns)
+
+
 def _people(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
     return table(spark, folder, "sales_summary").select(PERSON, *columns)
 
@@ -86,8 +89,8 @@ def load_row_counts(spark: SparkSession, folder: str, output: str | None = None)
 
 @query
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    """The five times of each order row; invalid text is null."""
-    return _order_rows(spark, folder, *ORDERS.times)
+    """The six times of each row of the wide table; invalid text is null."""
+    return _wide_rows(spark, folder, *ORDERS.times, *ITEMS.times)
 
 
 @query
@@ -134,9 +137,8 @@ def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 @query
 def fill_money(spark: SparkSession, folder: str) -> DataFrame:
-    """Each item row's price and freight, with missing amounts as 0."""
-    amounts = [or_zero(name).alias(name) for name in ("price", "freight_value")]
-    return read_exports(spark, folder).order_items.select(LINE_NO, *ITEMS.key, *amounts)
+    """Price, freight and payment after the joins, with 0 for a missing amount, item or payment."""
+    return _wide_rows(spark, folder, *tables.MONEY_COLUMNS)
 
 
 @query
@@ -150,8 +152,8 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 @query
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The item rows that count: the first of each order and item number."""
-    return tables.unique_rows(read_exports(spark, folder), ITEMS)
+    """Per order, item number and payment number, a value from each export's row that counts."""
+    return _wide_rows(spark, folder, "order_status", "customer_state", "product_id", "payment_type")
 
 
 @query

@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from typing import Any, NoReturn
 
@@ -16,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.jobs.refresh import refresh
 from ordermill.plans.tables import TABLES
 from ordermill.queries.catalog import QUERIES
-from ordermill.schemas import ORDERS, PAYMENTS
+from ordermill.schemas import ORDERS, PAYMENTS, SOURCES
 from ordermill.session import build_session
-from ordermill.sources.database import Database
-from ordermill.sources.exports import read_exports
+from ordermill.sources.database import CONNECTIONS, Database
+from ordermill.sources.export_format import ExportFormat
+from ordermill.sources.exports import read_exports, with_iso_times
 from ordermill.sources.json_records import as_json
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.activity import count_order_activity
@@ -34,12 +37,12 @@ from ordermill.streaming.tables import LiveDeliveryPerformance, LiveRawOrders, L
 
 logger = logging.getLogger("ordermill")
 
-# Each kind of feed: the option that names its folder, and the columns of its files.
+# Each kind of feed: the option that names its folder, its source and the columns of its files.
 _FEEDS = {
-    "order_changes": ORDERS.feed_schema,
-    "payment_changes": PAYMENTS.feed_schema,
-    "order_rows": ORDERS.schema,
-    "payment_rows": PAYMENTS.schema,
+    "order_changes": (ORDERS, ORDERS.feed_schema),
+    "payment_changes": (PAYMENTS, PAYMENTS.feed_schema),
+    "order_rows": (ORDERS, ORDERS.schema),
+    "payment_rows": (PAYMENTS, PAYMENTS.schema),
 }
 
 # The streamed tables that start from the exports, each with the feeds that it follows.
@@ -93,14 +96,12 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, "input", "output", "database")
     refreshing.add_argument("--changes", help="folder of change feeds to apply to the exports")
-    refreshing.add_argument("--multiline", action="store_true", help="values may hold line breaks")
-    refreshing.add_argument("--time-format", help="also accept times like 'dd/MM/yyyy HH:mm'")
 
     command("list", _list)
-    querying = command("query", _query, "input")
+    querying = command("query", _query, "input", "database")
     querying.add_argument("name", choices=QUERIES, metavar="name")
     querying.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    asking = command("sql", _sql, "output")
+    asking = command("sql", _sql, "output", "database")
     asking.add_argument("statement")
     for reading in (querying, asking):
         reading.add_argument("--rows", type=int, default=100, help="rows to print as JSON")
@@ -112,9 +113,46 @@ def _parser() -> argparse.ArgumentParser:
     for feed in _FEEDS:
         streaming.add_argument(f"--{feed.replace('_', '-')}", help="folder of Parquet files")
     streaming.add_argument("--every", help="keep watching, e.g. '5 minutes'; else catch up and end")
+
+    for loading in (refreshing, asking):
+        loading.add_argument("--connections", type=int, default=CONNECTIONS, help="to the database")
+    for parsing in (refreshing, querying, streaming):
+        parsing.add_argument("--multiline", action="store_true", help="values may hold line breaks")
+        parsing.add_argument("--time-format", help="also accept times like 'dd/MM/yyyy HH:mm'")
+        parsing.add_argument(
+            "--file", action="append", default=[], metavar="SOURCE=NAME", help="a source's CSV file"
+        )
     return parser
 
 
+@contextmanager
+def _reading_exports(options: argparse.Namespace) -> Iterator[SparkSession]:
+    """The session, with the options laid over the format in which it expects the exports."""
+    file_sources = {}
+    for source, _, name in (setting.partition("=") for setting in options.file):
+        if not name or source not in (each.name for each in SOURCES):
+            raise UsageError(f"--file needs one of {[each.name for each in SOURCES]} and a name")
+        file_sources[name] = source
+    given = vars(ExportFormat(options.multiline, options.time_format, file_sources))
+    spark = build_session()
+    stated = replace(ExportFormat.of(spark), **{key: given[key] for key in given if given[key]})
+    with stated.in_force(spark):
+        yield spark
+
+
+def _one_of(options: argparse.Namespace, first: str, second: str) -> str:
+    if bool(getattr(options, first)) == bool(getattr(options, second)):
+        raise UsageError(f"give either --{first} or --{second}")
+    return getattr(options, first) or getattr(options, second)
+
+
+def _store(options: argparse.Namespace) -> Warehouse | Database:
+    location = _one_of(options, "output", "database")
+    if options.database:
+        return Database(build_session(), location, connections=options.connections)
+    return Warehouse(build_session(), location)
+
+
 def _required(options: argparse.Namespace, name: str) -> str:
     if not getattr(options, name):
         raise UsageError(f"--{name.replace('_', '-')} is missing")
@@ -123,21 +161,9 @@ def _required(options: argparse.Namespace, name: str) -> str:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the three tables from the exports, into a folder or a JDBC database."""
-    folder = _required(options, "input")
-    if bool(options.output) == bool(options.database):
-        raise UsageError("give either --output or --database")
-    spark = build_session()
-    destination = (
-        Database(spark, options.database) if options.database else Warehouse(spark, options.output)
-    )
-    refresh(
-        spark,
-        folder,
-        destination,
-        changes_folder=options.changes,
-        multiline=options.multiline,
-        time_format=options.time_format,
-    )
+    folder, destination = _required(options, "input"), _store(options)
+    with _reading_exports(options) as spark:
+        refresh(spark, folder, destination, changes_folder=options.changes)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -153,23 +179,26 @@ def _defaults(query: str) -> dict[str, Any]:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a query on a folder of exports or of stored tables."""
+    """Run a query on a folder of exports, or on the stored tables in a folder or database."""
     defaults, parameters = _defaults(options.name), {}
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in defaults:
             raise UsageError(f"{options.name} has no parameter {name}")
         kind = str if defaults[name] is None else type(defaults[name])
         parameters[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
-    folder = _required(options, "input")
-    _deliver(QUERIES[options.name](build_session(), folder, **parameters), options)
+    if "url" in defaults:
+        parameters["url"] = parameters.get("url") or _required(options, "database")
+    location = options.input or options.database or _required(options, "input")
+    with _reading_exports(options) as spark:
+        _deliver(QUERIES[options.name](spark, location, **parameters), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run SQL on the three stored tables."""
-    root = _required(options, "output")
-    spark = build_session()
-    Warehouse(spark, root).register_views(TABLES)
-    _deliver(spark.sql(options.statement), options)
+    """Run SQL on the three stored tables, in a folder or a JDBC database."""
+    store = _store(options)
+    for name in TABLES:
+        store.read(name).createOrReplaceTempView(name)
+    _deliver(store.spark.sql(options.statement), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -188,15 +217,16 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Keep a stored table current from the files that land in its feeds."""
     root = _required(options, "output")
-    spark = build_session()
-    await_all(_start_streams(spark, Warehouse(spark, root), options))
+    with _reading_exports(options) as spark:
+        await_all(_start_streams(spark, Warehouse(spark, root), options))
 
 
 def _start_streams(
     spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace
 ) -> list[StreamingQuery]:
     def feed(name: str) -> DataFrame:
-        return read_feed(spark, _required(options, name), _FEEDS[name])
+        source, schema = _FEEDS[name]
+        return with_iso_times(read_feed(spark, _required(options, name), schema), source)
 
     table, every = options.table, options.every
     if table == "csv_ingest":

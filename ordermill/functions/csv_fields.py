@@ -27,6 +27,17 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line holds an odd number of quotes."""
+    unquoted = F.replace(line, F.lit('"'))
+    return line.contains('"') & ((F.octet_length(line) - F.octet_length(unquoted)) % 2 == 1)
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line reads as the end of a quoted value that began on an earlier line."""
+    return has_odd_quotes(line) & line.rlike(r'^(?:[^"]++|"")*+"(?:,|\z)')
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -2,94 +2,83 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
-from ordermill.functions.times import date_literal, month_start
-from ordermill.jobs.incremental import key_set, rebuilt_orders
-from ordermill.operators.keys import with_keys, without_keys
+from ordermill.functions.times import month_start
+from ordermill.jobs.incremental import WideTable
+from ordermill.jobs.kept_table import Edit
 from ordermill.operators.shapes import stack
-from ordermill.plans.tables import raw_orders
 from ordermill.scratch import materialize
-from ordermill.session import side_by_side
 from ordermill.sources.exports import Exports
+from ordermill.sources.partitioned import PartitionedTable
 from ordermill.sources.warehouse import Warehouse
 
 MONTH = "sales_month"
 
 
-class MonthlyRawOrders:
+class _ByMonth(PartitionedTable):
+    """An edit's keys name each order with its purchase time before and after the change."""
+
+    column = MONTH
+
+    def partition(self) -> Column:
+        return month_start(F.col("order_purchase_timestamp"))
+
+    def _identifying(self, keys: DataFrame) -> DataFrame:
+        return keys.select("order_id")
+
+
+class MonthlyRawOrders(WideTable):
     """`raw_orders_by_month`: plain Parquet, partitioned by the first day of the purchase month.
 
-    Several partitions cannot be replaced at once. So the new content of the months is staged, and
-    the months are noted, before any is touched; a run that finds a note first finishes that work.
+    The job knows each order's month, rows and payments, and each month's totals. So neither a
+    backfill nor its report reads a month that is not touched.
     """
 
     def __init__(self, warehouse: Warehouse, exports: Exports):
-        self.spark = warehouse.spark
-        self.exports = exports
-        self.table = warehouse.table("raw_orders_by_month")
-        self._staged = self.table.helper("staged_rows")
-        self._noted = self.table.helper("staged_months")
-        self._starting_rows = _by_month(raw_orders(exports))
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.spark.read.schema(self._starting_rows.schema).parquet(self.table.folder)
+        super().__init__(warehouse, "raw_orders_by_month", (), exports)
+        self.table = _ByMonth(self.spark, self.stored.folder)
+        self._orders = self.helper("orders", ["order_id"], lambda: _per_order(self.table.read()))
+        self._months = self.helper("months", (), self._starting_report)
 
     def backfill(self, order_versions: DataFrame, payment_versions: DataFrame) -> DataFrame:
-        """Apply all versions since the exports were taken, and report on each month."""
-        if not self.table.exists():
-            self.table.replace(self._starting_rows, MONTH)
-        if self._noted.exists():
-            self._publish()
-
-        order_ids = key_set("order_id", order_versions, payment_versions)
-        stored = self.read()
-        wide = rebuilt_orders(self.exports, order_ids, order_versions, payment_versions)
-        rebuilt, before = side_by_side(
-            self.spark,
-            lambda: materialize(_by_month(wide)),
-            lambda: materialize(stored.groupBy(MONTH).agg(F.count("*").alias("rows_before"))),
-        )
-        old_and_new = stack([with_keys(stored, order_ids), rebuilt])
-        months = materialize(old_and_new.select(MONTH).distinct())
-        touched = _is_among([row[MONTH] for row in months.collect()])
-
-        # The rows that stay are already together by month, so they are copied without a shuffle.
-        self._staged.replace(without_keys(stored.where(touched), order_ids).unionByName(rebuilt))
-        self._noted.replace(months)
-        self._publish()
-
-        after = self.read().select(MONTH, F.lit(1).alias("rows_after"), "payment_value")
-        return (
-            stack([before, after])
+        """Apply the versions, and report on each month that had or has rows."""
+        self.apply(order_versions, payment_versions)
+        return self._months.read()
+
+    def revise(self, order_versions: DataFrame, payment_versions: DataFrame) -> list[Edit]:
+        batch = self.merge_both(order_versions, payment_versions)
+        order_ids, rows = batch.orders.keys, materialize(self.rebuilt(batch))
+        old, new = materialize(self._orders.lookup(order_ids)), _per_order(rows)
+        taken_out = old.withColumns({name: -F.col(name) for name in ("rows_after", "payment_total")})
+        moves = stack([taken_out, new]).withColumn(MONTH, self.table.partition())
+        standing = self._months.read().where(F.col("rows_after") > 0)
+        report = (
+            stack([standing.withColumn("rows_before", F.col("rows_after")), moves])
             .groupBy(MONTH)
             .agg(
-                total("rows_before").alias("rows_before"),
-                total("rows_after").alias("rows_after"),
-                total("payment_value").alias("payment_total"),
-                touched.alias("touched"),
+                *[total(name).alias(name) for name in ("rows_before", "rows_after", "payment_total")],
+                (F.count("order_id") > 0).alias("touched"),
             )
         )
+        return [
+            *batch,
+            Edit(self._orders, order_ids, new),
+            Edit(self._months, None, report),
+            Edit(self.table, moves, rows),
+        ]
 
-    def _publish(self) -> None:
-        months = {row[MONTH] for row in self._noted.read().collect()}
-        if months:
-            self.table.replace_partitions(self._staged.read(), MONTH, months)
-            self._noted.clear()
-            self._staged.clear()
+    def _starting_report(self) -> DataFrame:
+        by_month = self.table.read().groupBy(self.table.partition().alias(MONTH))
+        untouched = F.lit(False).alias("touched")
+        return materialize(by_month.agg(F.count("*").alias("rows_before"), *_totals(), untouched))
 
 
-def _by_month(wide: DataFrame) -> DataFrame:
-    """The rows with their month, gathered by it. Rebalancing splits a large month over tasks."""
-    month = month_start(F.col("order_purchase_timestamp"))
-    return wide.withColumn(MONTH, month).hint("rebalance", MONTH)
+def _totals() -> list[Column]:
+    return [F.count("*").alias("rows_after"), total("payment_value").alias("payment_total")]
 
 
-def _is_among(months: list[date | None]) -> Column:
-    dated = [date_literal(month) for month in months if month is not None]
-    return F.when(F.col(MONTH).isNull(), None in months).otherwise(F.col(MONTH).isin(dated))
+def _per_order(wide: DataFrame) -> DataFrame:
+    return materialize(wide.groupBy("order_id", "order_purchase_timestamp").agg(*_totals()))

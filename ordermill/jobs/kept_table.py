@@ -2,84 +2,130 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ordermill import scratch
-from ordermill.sources.warehouse import BatchLog, StoredTable, Warehouse
+from ordermill.session import side_by_side
+from ordermill.sources import files
+from ordermill.sources.partitioned import KeyedTable, Layout, PartitionedTable
+from ordermill.sources.warehouse import Warehouse
 
-# Readers join in the revisions since the last snapshot. With hourly batches this is a week of them.
-COMPACT_EVERY = 168
 
+class Edit(NamedTuple):
+    """Let `rows` take the place of a table's rows of `keys`, or without keys of all its rows."""
 
-class Logged(NamedTuple):
-    """The rows that the current batch added to a log, and those that were there before."""
-
-    new: DataFrame
-    earlier: DataFrame
-
-    @property
-    def all(self) -> DataFrame:
-        """The whole log."""
-        return self.earlier.unionByName(self.new)
+    table: PartitionedTable
+    keys: DataFrame | None
+    rows: DataFrame
 
 
 class KeptTable(ABC):
-    """A stored table that takes batches of changes, one writer at a time.
+    """A stored table and its helper tables, which take batches of changes from a single writer.
+
+    Two rules make every such job safe to stop at any point. A batch stages the edits of all tables
+    and notes them in a journal before it publishes any, so the next start either finishes it or
+    finds no trace of it. And a change that arrives again has no further effect.
 
-    Two rules make every such job safe to stop at any point. A batch writes its working data under
-    the next revision number and the table itself last, so until then none of it counts and the
-    next attempt overwrites it. And a change that arrives again has no further effect.
+    `marks` holds any plain values that the job wants saved with each batch.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str] = ()):
         self.spark = warehouse.spark
-        self.table = warehouse.table(name)
-        self._helpers: dict[str, StoredTable] = {}
+        self.stored = warehouse.table(name)
+        self.table: PartitionedTable = KeyedTable(self.spark, self.stored.folder, key)
+        self.marks: dict[str, Any] = {}
+        self._helpers: dict[str, tuple[KeyedTable, Callable[[], DataFrame]]] = {}
+        self._entry_no = 0
 
     @abstractmethod
-    def create(self) -> None:
-        """Store the table as it is before any change."""
+    def starting_rows(self) -> DataFrame:
+        """The table as it is before any batch."""
 
     @abstractmethod
-    def revise(self, revision: int, *changes: DataFrame) -> None:
-        """Write the working data for a batch, then the table's revision."""
+    def revise(self, *changes: Any) -> list[Edit]:
+        """The edits that a batch calls for, at most one per table."""
+
+    def helper(self, name: str, key: Sequence[str], rows: Callable[[], DataFrame]) -> KeyedTable:
+        """Declare a table in the job's working data. It starts as `rows`, which must be stored."""
+        table = KeyedTable(self.spark, self.stored.state_folder(name), key)
+        self._helpers[name] = table, rows
+        return table
 
     def start(self) -> None:
-        """Create the table, unless a refresh or an earlier run has stored it."""
-        if not self.table.exists():
+        """Finish a stopped batch, or build all tables if the job has not kept them so far.
+
+        A table without a journal, such as one that a refresh has just replaced, is built anew
+        rather than trusted to be what the job would have started from.
+        """
+        if not self._load():
             with scratch.scope(self.spark):
-                self.create()
+                self._create()
+        elif any(each.layout.staged or each.layout.emptied for each in self._tables().values()):
+            self._publish()
 
-    def apply(self, *changes: DataFrame) -> None:
+    def apply(self, *changes: Any) -> None:
         """Bring the table up to date with one batch."""
         self.start()
-        revision = self.table.revision() + 1
         with scratch.scope(self.spark):
-            self.revise(revision, *changes)
-        if revision % COMPACT_EVERY == 0:
-            for table in (self.table, *self._helpers.values()):
-                table.compact()
+            self._commit(self.revise(*changes))
+        outgrown = [table for table in self._tables().values() if table.grow()]
+        self._commit([Edit(table, None, table.read()) for table in outgrown])
 
     def current(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self.table.read()
-
-    def log(self, name: str) -> BatchLog:
-        """An append-only log in the job's working data."""
-        return BatchLog(self.spark, self.table.state_folder(name))
-
-    def remember(self, name: str, rows: DataFrame, revision: int) -> Logged:
-        """Add this batch's rows to a log."""
-        log = self.log(name)
-        return Logged(log.write(rows, revision), log.before(revision, like=rows))
-
-    def helper(self, name: str, starting_rows: Callable[[], DataFrame]) -> StoredTable:
-        """A table in the job's working data, stored when it is first needed."""
-        helper = self._helpers.setdefault(name, self.table.helper(name))
-        if not helper.exists():
-            helper.replace(starting_rows())
-        return helper
+        """The table as any reader sees it."""
+        return self.stored.read()
+
+    def _tables(self) -> dict[str, PartitionedTable]:
+        return {"table": self.table} | {name: each for name, (each, _) in self._helpers.items()}
+
+    def _create(self) -> None:
+        def create(table: KeyedTable, rows: Callable[[], DataFrame]) -> None:
+            table.create(rows())
+
+        # The helpers lie inside the table's folder, so they come second.
+        self.table.create(scratch.materialize(self.starting_rows()))
+        side_by_side(self.spark, *[partial(create, *each) for each in self._helpers.values()])
+        self.marks = {}
+        self._save()
+
+    def _commit(self, edits: list[Edit]) -> None:
+        if edits:
+            side_by_side(self.spark, *[partial(table.stage, *edit) for table, *edit in edits])
+            self._save()
+            self._publish()
+
+    def _publish(self) -> None:
+        side_by_side(self.spark, *[table.publish for table in self._tables().values()])
+        self._save()
+
+    def _save(self) -> None:
+        """Write the journal's next entry. Two files take turns, so one of them is always whole."""
+        self._entry_no += 1
+        entry = {
+            "entry_no": self._entry_no,
+            "marks": self.marks,
+            "layouts": {name: asdict(table.layout) for name, table in self._tables().items()},
+        }
+        location = self.stored.state_folder(f"journal-{self._entry_no % 2}.json")
+        files.write_text(self.spark, location, json.dumps(entry))
+
+    def _load(self) -> bool:
+        """Take up the journal's newest entry, and say whether there is one."""
+        locations = files.matching(self.spark, self.stored.state_folder("journal-?.json"))
+        if not locations:
+            return False
+        entries = [json.loads(files.read_text(self.spark, location)) for location in locations]
+        entry = max(entries, key=lambda each: each["entry_no"])
+        if entry["layouts"].keys() != self._tables().keys():
+            raise ValueError(f"another job keeps {self.stored.folder}; refresh it to hand it over")
+        self._entry_no, self.marks = entry["entry_no"], entry["marks"]
+        for name, table in self._tables().items():
+            table.layout = Layout(**entry["layouts"][name])
+        return True

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.jobs.refresh import QUARANTINE
 from ordermill.plans.audits import csv_file_audit, with_broken_rules
 from ordermill.schemas import LINE_NO
+from ordermill.scratch import materialize
 from ordermill.session import side_by_side
 from ordermill.sources.csv_files import CsvFiles
 from ordermill.sources.exports import Exports
@@ -18,7 +20,7 @@ def quarantine_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
 
     Returns one row for each row set aside and rule that it breaks.
     """
-    checked = with_broken_rules(exports)
+    checked = materialize(with_broken_rules(exports))
     passes = F.size("rules") == 0
     quarantined, _ = side_by_side(
         warehouse.spark,
@@ -30,5 +32,5 @@ def quarantine_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
 
 def quarantine_lines(csv_files: CsvFiles, warehouse: Warehouse) -> DataFrame:
     """Replace `quarantined_lines` with the files' malformed lines, and return the files' audit."""
-    warehouse.replace("quarantined_lines", csv_files.malformed_lines())
+    warehouse.replace(QUARANTINE, csv_files.malformed_lines())
     return csv_file_audit(csv_files)

@@ -7,43 +7,48 @@ scheduler can simply start it again after a failure.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack, closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import scratch
 from ordermill.functions.aggregates import total
-from ordermill.operators.shapes import stack
-from ordermill.plans.tables import delivery_performance, raw_orders, sales_summary
+from ordermill.operators.shapes import no_rows, stack
+from ordermill.operators.versions import latest_versions
+from ordermill.plans.tables import TABLES
+from ordermill.schemas import ORDERS, PAYMENTS, Source
 from ordermill.session import side_by_side
 from ordermill.sources.database import Database
-from ordermill.sources.exports import Exports, read_changes, read_exports
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.exports import FEED_TABLES, read_changes, read_exports
+from ordermill.sources.warehouse import StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
+QUARANTINE = "quarantined_lines"
 
-def replace_tables(exports: Exports, destination: Warehouse | Database) -> dict[str, int]:
-    """Replace the three tables, one after the other. Returns the rows written to each.
+Plans = Mapping[str, Callable[[], DataFrame]]
 
-    The summaries are computed while the wide table is written, so they follow it closely and
-    readers see old and new tables mixed only briefly.
+
+def replace_tables(tables: Plans, destination: Warehouse | Database) -> dict[str, int]:
+    """Replace the tables in their order. Returns the rows written to each.
+
+    All are first written side by side as drafts. So a failure in any leaves every old table
+    standing, and readers see old and new tables mixed only while the drafts are put in place.
     """
-    written = {}
+    with ExitStack() as cleanup:
+        drafts = {name: cleanup.enter_context(closing(destination.draft(name))) for name in tables}
 
-    def replace(name: str, rows: DataFrame) -> None:
-        written[name] = destination.replace(name, rows)
-        logger.info("%s: %d rows written", name, written[name])
+        def write(name: str) -> int:
+            return drafts[name].write(tables[name]())
 
-    _, sales, delivery = side_by_side(
-        destination.spark,
-        lambda: replace("raw_orders", raw_orders(exports)),
-        lambda: scratch.materialize(sales_summary(exports)),
-        lambda: scratch.materialize(delivery_performance(exports)),
-    )
-    replace("sales_summary", sales)
-    replace("delivery_performance", delivery)
-    return written
+        counts = side_by_side(destination.spark, *[partial(write, name) for name in tables])
+        for name, count in zip(tables, counts):
+            drafts[name].publish()
+            logger.info("%s: %d rows written", name, count)
+    return dict(zip(tables, counts))
 
 
 def refresh(
@@ -52,23 +57,45 @@ def refresh(
     destination: Warehouse | Database,
     *,
     changes_folder: str | None = None,
-    multiline: bool = False,
-    time_format: str | None = None,
 ) -> dict[str, int]:
     """Run the job on the exports in `input_folder`; a missing one aborts it before any write.
 
-    The change feeds in `changes_folder`, if given, are applied to the exports first.
-    `time_format` is a Spark datetime pattern for times that are not written as ISO text.
+    The change feeds in `changes_folder`, if given, are applied to the exports first. Malformed
+    lines of CSV exports replace the table `QUARANTINE`, and are counted with the other tables' rows.
     """
     if not input_folder:
         raise ValueError("the input folder is missing")
     with scratch.scope(spark):
-        exports = read_exports(spark, input_folder, extra_columns=True, multiline=multiline)
-        if changes_folder:
-            exports = exports.updated(*read_changes(spark, changes_folder))
-        if time_format:
-            exports = exports.with_time_format(time_format)
-        return replace_tables(exports, destination)
+        exports = read_exports(spark, input_folder, extra_columns=True)
+        changes = read_changes(spark, changes_folder) if changes_folder else None
+        if changes:
+            exports = exports.updated(*changes)
+        tables = {name: partial(plan, exports) for name, plan in TABLES.items()}
+        if exports.malformed_lines is not None:
+            tables[QUARANTINE] = lambda: exports.malformed_lines
+        notes = _applied(destination, changes) if isinstance(destination, Warehouse) else {}
+        written = replace_tables({**notes, **tables}, destination)
+    return {name: written[name] for name in tables}
+
+
+def applied_versions(warehouse: Warehouse, source: Source) -> StoredTable:
+    """The latest versions that the last refresh applied, from which later jobs can go on."""
+    return warehouse.table(_applied_name(source))
+
+
+def _applied_name(source: Source) -> str:
+    return f"applied_{FEED_TABLES.get(source.name, source.name)}"
+
+
+def _applied(warehouse: Warehouse, changes: tuple[DataFrame, DataFrame] | None) -> Plans:
+    """The `applied_versions` of this run. Without changes, those of an earlier run are emptied."""
+    sources = (ORDERS, PAYMENTS)
+    versions = changes or [no_rows(warehouse.spark, source.feed_schema) for source in sources]
+    return {
+        _applied_name(source): partial(latest_versions, own, source)
+        for source, own in zip(sources, versions)
+        if changes or applied_versions(warehouse, source).exists()
+    }
 
 
 def describe_tables(store: Warehouse | Database) -> DataFrame:

@@ -6,58 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import parsed_times
-from ordermill.jobs.kept_table import KeptTable
-from ordermill.operators.versions import is_deletion, latest_versions
+from ordermill.jobs.incremental import merged
+from ordermill.jobs.kept_table import Edit, KeptTable
+from ordermill.operators.keys import key_set
+from ordermill.operators.shapes import no_rows
+from ordermill.operators.versions import is_deletion
 from ordermill.plans.tables import unique_rows
-from ordermill.schemas import COUNT, TIME, Source
-from ordermill.scratch import materialize
+from ordermill.schemas import TIME, Source
 from ordermill.sources.exports import Exports
-from ordermill.sources.warehouse import StoredTable, Warehouse
+from ordermill.sources.warehouse import Warehouse
 
 
-def unversioned(rows: DataFrame) -> DataFrame:
-    """Exported rows with the version columns of a row that no change has touched."""
-    return rows.withColumns(
-        {
-            "changed_at": F.lit(None).cast(TIME),
-            "change_no": F.lit(None).cast(COUNT),
-            "is_deleted": F.lit(False),
-        }
-    )
-
-
-def merge_versions(
-    table: StoredTable, versions: DataFrame, source: Source, revision: int
-) -> DataFrame:
-    """Revise a table of one row per key with the versions that are newer. Returns their keys.
+class MergedExport(KeptTable):
+    """The current orders or payments: one row per key, with parsed times and `changed_at`.
 
-    A deletion stays in the table as a marked row, so that an older version cannot undo it. Any
-    version beats an exported row, so Parquet's statistics skip the files that hold only those.
+    That is null for a row as exported. Deletions are remembered apart from the table, so that an
+    older version cannot undo them.
     """
-    incoming = materialize(latest_versions(versions, source))
-    keys = incoming.select(*source.key)
-    merged_before = table.read(keys, through=revision - 1).where(F.col("change_no").isNotNull())
-    contenders = merged_before.unionByName(incoming.select(*merged_before.columns))
-    table.revise(keys, latest_versions(contenders, source), revision)
-    return keys
-
-
-class MergedExport(KeptTable):
-    """The current orders or payments, one row per key, with parsed times."""
 
     def __init__(self, warehouse: Warehouse, exports: Exports, source: Source):
-        super().__init__(warehouse, f"current_{source.name}")
+        super().__init__(warehouse, f"current_{source.name}", ["order_id"])
         self.exports = exports
         self.source = source
-
-    def create(self) -> None:
-        rows = unique_rows(self.exports, self.source).select(*self.source.columns)
-        self.table.replace(unversioned(rows))
-
-    def revise(self, revision: int, versions: DataFrame) -> None:
-        typed = versions.withColumns(parsed_times(self.source.times))
-        merge_versions(self.table, typed, self.source, revision)
-
-    def current(self) -> DataFrame:
-        """The rows that are not deleted; `changed_at` is null for those as exported."""
-        return self.table.read().where(~is_deletion()).select(*self.source.columns, "changed_at")
+        self._versions = self.helper(
+            "versions", ["order_id"], lambda: no_rows(self.spark, source.feed_schema)
+        )
+
+    def starting_rows(self) -> DataFrame:
+        rows = unique_rows(self.exports, self.source)
+        return rows.select(*self.source.columns, F.lit(None).cast(TIME).alias("changed_at"))
+
+    def revise(self, versions: DataFrame) -> list[Edit]:
+        latest = merged(self._versions, versions, key_set("order_id", versions), self.source)
+        rows = latest.rows.where(~is_deletion()).withColumns(parsed_times(self.source.times))
+        return [latest, Edit(self.table, latest.rows.select(*self.source.key), rows)]

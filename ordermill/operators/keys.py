@@ -1,23 +1,22 @@
-"""Picking the rows of a set of keys out of a much larger table, without shuffling that table.
-
-Spark broadcasts a small set of keys by itself. A larger one is first boiled down to a Bloom filter
-of bounded size, so that only the rows which may match go on to the exact join.
-"""
+"""Keeping or leaving out the rows of a set of keys."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.shapes import named
-from ordermill.operators.skew import Spread, estimated_bytes, fits_broadcast, salted_join
+from ordermill.operators.shapes import named, stack
+from ordermill.operators.skew import Spread, salted_join
+from ordermill.scratch import materialize
 
-# The filter has a 64-bit word for about every four ids. Its size limit bounds the broadcast; with
-# more ids it lets more rows through, some 8 percent at 50 million.
-KEY_BYTES_PER_WORD = 128
-MAX_FILTER_WORDS = 2**22
+
+def key_set(column: str, *frames: DataFrame) -> DataFrame:
+    """The stored distinct non-null values of a column.
+
+    Stored, a set has a known size: a small one is broadcast, and in a join with a large one
+    adaptive execution can split a hot key.
+    """
+    return materialize(stack(frame.select(column) for frame in frames).dropna().distinct())
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
@@ -25,43 +24,12 @@ def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) ->
 
     The first column is an id, and a null id matches nothing. In the others null equals null.
     """
-    return _join(screened(rows, keys), keys, "left_semi", spread)
+    return _join(rows, keys, "left_semi", spread)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
-    """The rows that `with_keys` leaves out. It may scan `rows` twice to avoid shuffling them."""
-    if not _is_worth_screening(rows, keys):
-        return _join(rows, keys, "left_anti", spread)
-    possible, ruled_out = _screen(rows, keys)
-    return ruled_out.union(_join(possible, keys, "left_anti", spread))
-
-
-def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows whose id is in the first column of `keys`, for an inner join with it."""
-    return _screen(rows, keys)[0] if _is_worth_screening(rows, keys) else rows
-
-
-def _is_worth_screening(rows: DataFrame, keys: DataFrame) -> bool:
-    return not fits_broadcast(keys) and estimated_bytes(rows) > 4 * estimated_bytes(keys)
-
-
-def _screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be among the keys, and those whose id certainly is not."""
-    identifier = keys.columns[0]
-    words = min(estimated_bytes(keys) // KEY_BYTES_PER_WORD + 1, MAX_FILTER_WORDS)
-    hashed = F.xxhash64(F.col(identifier).cast("string"))
-    word = F.pmod(hashed, F.lit(words)).alias("_word")
-
-    def bit(offset: int) -> Column:
-        place = F.shiftright(hashed, offset).bitwiseAND(63)
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    bits = reduce(lambda left, right: left.bitwiseOR(right), map(bit, (40, 48, 56)))
-    bloom = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
-    possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    columns = list(map(named, rows.columns))
-    return probed.where(possible).select(columns), probed.where(~possible).select(columns)
+    """The rows that `with_keys` leaves out."""
+    return _join(rows, keys, "left_anti", spread)
 
 
 def _join(rows: DataFrame, keys: DataFrame, how: str, spread: Spread | None) -> DataFrame:

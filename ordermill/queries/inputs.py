@@ -12,6 +12,7 @@ from ordermill import scratch
 from ordermill.operators.shapes import money_as_double
 from ordermill.plans.ledger import order_ledger
 from ordermill.plans.tables import TABLES
+from ordermill.sources.database import Database, is_address
 from ordermill.sources.exports import read_exports
 from ordermill.sources.warehouse import Warehouse
 
@@ -35,16 +36,20 @@ def output_warehouse(spark: SparkSession, output: str | None = None) -> Warehous
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A refreshed table: as stored in `folder`, or else computed from the exports there."""
+    """A refreshed table: as stored in `folder`, or else computed from the exports there.
+
+    In place of a folder, a JDBC address gives the table of that database.
+    """
+    if is_address(folder):
+        return Database(spark, folder).read(name)
     stored = Warehouse(spark, folder).table(name)
     return stored.read() if stored.exists() else TABLES[name](read_exports(spark, folder))
 
 
 def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like `table`, but a table that has to be computed is stored first and read back."""
-    stored = Warehouse(spark, folder).table(name)
-    if stored.exists():
-        return stored.read()
+    if is_address(folder) or Warehouse(spark, folder).table(name).exists():
+        return table(spark, folder, name)
     return output_warehouse(spark).table(name).store(TABLES[name](read_exports(spark, folder)))
 
 

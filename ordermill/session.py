@@ -56,7 +56,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -6,29 +6,38 @@ which also lets a large one be split across tasks, and each line is joined with
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote as unquote_url
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
-from ordermill.functions.csv_fields import header_names, split_fields, typed_value, unquote
-from ordermill.operators.ranks import MAX_ROWS_IN_TASK, row_in_task
-from ordermill.operators.shapes import computed_once, named, stack
+from ordermill.functions.csv_fields import (
+    closes_quote,
+    has_odd_quotes,
+    header_names,
+    split_fields,
+    typed_value,
+    unquote,
+)
+from ordermill.operators.ordered import OrderedRows, min_before, previous, sum_before
+from ordermill.operators.ranks import row_in_task
+from ordermill.operators.shapes import computed_once, named, no_rows, stack
 from ordermill.operators.skew import HotKeys, salted_join
-from ordermill.schemas import CSV_LINES, LINE_NO, SOURCES, TEXT, Source
-from ordermill.scratch import materialize_measured
+from ordermill.schemas import CSV_LINES, LINE_NO, TEXT, Source
+from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources import files
+from ordermill.sources.export_format import ExportFormat
+
+logger = logging.getLogger(__name__)
 
 FILE = ["source_name", "file_name"]
 LINES_TABLE = "csv_lines.parquet"
 
-# More unknown header names than this means that files lack their header.
-MAX_EXTRA_COLUMNS = 1000
+# In `CsvFiles.records`, the text of a malformed line with the reason. No header name can take it.
+MALFORMED = "_malformed"
 
 
 @dataclass(frozen=True)
@@ -37,13 +46,13 @@ class CsvFiles:
 
     `headers` has a row per file: source_name, file_name and header, its column names. `lines` has
     those columns for every later line, with line_text and line_no, which orders a source's lines.
-    `file_count` and `line_count` are their numbers of rows.
+    `odd_lines` counts the lines with an odd number of quotes.
     """
 
     headers: DataFrame
     lines: DataFrame
     file_count: int
-    line_count: int
+    odd_lines: int
 
     @classmethod
     def from_text(cls, text: DataFrame) -> CsvFiles:
@@ -62,6 +71,7 @@ class CsvFiles:
             .agg(
                 F.min("place").alias("first_place"),
                 F.count("*").alias("lines"),
+                F.count_if(has_odd_quotes(F.col("line_text"))).alias("odd_lines"),
                 F.min_by(F.when(opens_file, F.col("line_text")), "place").alias("header"),
             )
             .withColumn("lines_before", F.sum("lines").over(in_source) - F.col("lines"))
@@ -86,7 +96,7 @@ class CsvFiles:
         index, counts = _stored_index(
             table.groupBy(*FILE).agg(
                 F.min(LINE_NO).alias("header_no"),
-                F.count("*").alias("lines"),
+                F.count_if(has_odd_quotes(F.col("line_text"))).alias("odd_lines"),
                 F.min_by("line_text", LINE_NO).alias("header"),
             ),
             opens_file=F.lit(True),
@@ -98,15 +108,34 @@ class CsvFiles:
         )
         return cls(index.select(*FILE, "header"), lines, **counts)
 
+    def with_whole_records(self) -> CsvFiles:
+        """Join the lines of each record whose quoted values hold line breaks, as line feeds.
+
+        Such a record runs from a line with an odd number of quotes to the next one, so only those
+        lines are ordered and only the records' own lines are regrouped. The files stay split. A
+        quote that no later line closes properly leaves its line malformed, and harms no other.
+        """
+        if self.odd_lines == 0:
+            return self
+        spans = materialize(_record_spans(self.lines))
+        lines = self.lines.join(spans, [*FILE, LINE_NO], "left")
+        in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "line_text")))
+        joined = (
+            lines.where(F.col("record_no").isNotNull())
+            .groupBy(*FILE, "header", F.col("record_no").alias(LINE_NO))
+            .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        )
+        single = lines.where(F.col("record_no").isNull()).drop("record_no")
+        return replace(self, lines=single.unionByName(joined))
+
     def checked_lines(self) -> DataFrame:
         """The lines with their `fields`, and with the `defect` of those that are malformed."""
-        fields = computed_once(split_fields(F.col("line_text")))
-        defect = F.when(F.col("fields").isNull(), "unclosed_quote").when(
+        text = F.col("line_text")
+        defect = F.when(F.col("fields").isNull() | closes_quote(text), "unclosed_quote").when(
             F.size("fields") > F.size("header"), "too_many_fields"
         )
-        return self.lines.withColumn("fields", fields).withColumn(
-            "defect", F.when(F.col("line_text") != "", defect)
-        )
+        split = self.lines.withColumn("fields", computed_once(split_fields(text)))
+        return split.withColumn("defect", F.when(text != "", defect))
 
     def malformed_lines(self) -> DataFrame:
         """The lines that cannot be loaded, unchanged and with the reason."""
@@ -114,47 +143,54 @@ class CsvFiles:
         return broken.select(*FILE, LINE_NO, "line_text", F.col("defect").alias("reason"))
 
     def extra_names(self, source: Source) -> list[str]:
-        """The header names that `source` does not declare, sorted."""
-        names = (
+        """The header names that `source` does not declare, sorted.
+
+        A first line without any declared name is no header, and adds no columns.
+        """
+        is_header = F.arrays_overlap("header", F.lit(list(source.columns)))
+        names, headless = (
             self.headers.where(F.col("source_name") == source.name)
-            .select(F.explode("header").alias("name"))
-            .where(~F.col("name").isin(*source.columns))
-            .distinct()
-            .take(MAX_EXTRA_COLUMNS + 1)
+            .select(F.explode_outer(F.when(is_header, F.col("header"))).alias("name"))
+            .agg(F.collect_set("name"), F.count_if(F.col("name").isNull()))
+            .first()
         )
-        if len(names) > MAX_EXTRA_COLUMNS:
-            raise ValueError(f"{source.name} has over {MAX_EXTRA_COLUMNS} unknown header names")
-        return sorted(row.name for row in names)
-
-    def rows(self, source: Source, extra_names: Sequence[str] = ()) -> DataFrame:
-        """The typed rows of `source`, with file_name and line_no.
+        if headless:
+            logger.warning("%s: %d files have no header", source.name, headless)
+        return sorted(set(names).difference(source.columns))
 
-        Columns that a file or a short line lacks are null. Empty and malformed lines are left out.
-        """
+    def records(self, source: Source, extra_names: Sequence[str] = ()) -> DataFrame:
+        """Like `rows`, but with a row for each malformed line too, in which `MALFORMED` is set."""
 
         def field(name: str) -> Column:
             position = F.array_position("header", name).cast("int") - 1
             return unquote(F.get("fields", position))
 
-        loadable = self.checked_lines().where(
-            (F.col("source_name") == source.name)
-            & (F.col("line_text") != "")
-            & F.col("defect").isNull()
+        filled = self.checked_lines().where(
+            (F.col("source_name") == source.name) & (F.col("line_text") != "")
         )
+        reason = F.col("defect").alias("reason")
+        malformed = F.when(reason.isNotNull(), F.struct("line_text", reason)).alias(MALFORMED)
         columns = column_names(source, extra_names)
         text = [field(name).alias(column) for name, column in columns.items()]
-        return _typed(loadable.select("file_name", LINE_NO, *text), source)
+        return filled.select("file_name", LINE_NO, *text, malformed).withColumns(
+            {
+                column: typed_value(named(column), source.columns.get(column, TEXT))
+                for column in columns.values()
+            }
+        )
 
+    def rows(self, source: Source, extra_names: Sequence[str] = ()) -> DataFrame:
+        """The typed rows of `source`, with file_name and line_no.
 
-def file_pattern(folder: str, source: Source) -> str:
-    """Where a source's files lie: in a subfolder of its name, or named like `*orders*.csv`."""
-    return files.join(folder, f"{{{source.name},*{source.name}*.csv,*{source.name}*.csv.gz}}")
+        Columns that a file or a short line lacks are null. Empty and malformed lines are left out.
+        """
+        return self.records(source, extra_names).where(F.isnull(MALFORMED)).drop(MALFORMED)
 
 
-def text_lines(scan: DataFrame, source: Source) -> DataFrame:
+def text_lines(scan: DataFrame, source_name: str) -> DataFrame:
     """Label the lines of a batch or streaming text scan with their source, file and split."""
     return scan.select(
-        F.lit(source.name).alias("source_name"),
+        F.lit(source_name).alias("source_name"),
         _file_name().alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -163,54 +199,29 @@ def text_lines(scan: DataFrame, source: Source) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, folder: str, source: Source | None = None) -> CsvFiles:
-    """The files of one source, or of all, that lie in `folder` as files or as a table of lines.
+    """The files of one source that lie in `folder` as files or as a table of lines; none is an error.
 
-    A source without any file is an error.
+    Without a source, whatever CSV files there are, even those of no known source.
     """
-    table = files.join(folder, LINES_TABLE)
+    stated, table = ExportFormat.of(spark), files.join(folder, LINES_TABLE)
     if files.exists(spark, table):
         lines = spark.read.schema(CSV_LINES).parquet(table)
         if source is not None:
             lines = lines.where(F.col("source_name") == source.name)
         found = CsvFiles.from_table(lines)
     else:
-        wanted = SOURCES if source is None else [source]
-        scans = [text_lines(spark.read.text(_located(spark, folder, s)), s) for s in wanted]
-        found = CsvFiles.from_text(stack(scans))
+        if source is None:
+            patterns = stated.files_by_source(spark, folder)
+        else:
+            patterns = {source.name: stated.files_of(spark, folder, source)}
+        scans = [text_lines(spark.read.text(own), name) for name, own in patterns.items() if own]
+        if scans:
+            found = CsvFiles.from_text(stack(scans))
+        else:
+            found = CsvFiles.from_table(no_rows(spark, CSV_LINES))
     if source is not None and found.file_count == 0:
         raise FileNotFoundError(f"no {source.name} export in {folder}")
-    return found
-
-
-def read_multiline_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """The typed rows of files whose quoted values may hold line breaks, extra columns included.
-
-    Such files cannot be split, so a large export should come as many. They must all have the same
-    header; a different one, or a malformed record, fails the read.
-    """
-    scan = spark.read.csv(
-        _located(spark, folder, source),
-        header=True,
-        multiLine=True,
-        escape='"',
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    columns = column_names(source, [name for name in scan.columns if name not in source.columns])
-    text = [
-        (named(name) if name in scan.columns else F.lit(None).cast(TEXT)).alias(column)
-        for name, column in columns.items()
-    ]
-    names = sorted({unquote_url(path.rpartition("/")[2]) for path in scan.inputFiles()})
-    ranks = spark.createDataFrame(
-        pa.table({"file_name": pa.array(names, pa.string()), "_rank": np.arange(len(names))})
-    )
-    rows = (
-        scan.select(_file_name().alias("file_name"), row_in_task().alias(LINE_NO), *text)
-        .join(ranks, "file_name")
-        .withColumn(LINE_NO, F.col("_rank") * MAX_ROWS_IN_TASK + F.col(LINE_NO))
-    )
-    return _typed(rows.drop("_rank"), source)
+    return found.with_whole_records() if stated.multiline else found
 
 
 def column_names(source: Source, extra_names: Sequence[str]) -> dict[str, str]:
@@ -227,18 +238,34 @@ def column_names(source: Source, extra_names: Sequence[str]) -> dict[str, str]:
 
 
 def _stored_index(parts: DataFrame, opens_file: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Store the `header` line and number of `lines` of each part of a file, and count them all."""
+    """Store the `header` line and the counts of each part of a file, and total them."""
     return materialize_measured(
         parts.withColumn("header", header_names(F.col("header"))),
         file_count=F.count_if(opens_file),
-        line_count=total("lines") - F.count_if(opens_file),
+        odd_lines=total("odd_lines"),
     )
 
 
-def _typed(text: DataFrame, source: Source) -> DataFrame:
-    fields = [name for name in text.columns if name not in ("file_name", LINE_NO)]
-    return text.withColumns(
-        {name: typed_value(named(name), source.columns.get(name, TEXT)) for name in fields}
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """For each line of a record of several lines, its first as `record_no`.
+
+    Most odd lines can only open a quote or only close one, which settles whether a value is open
+    after them. Those that can do either take turns from the last settled one on.
+    """
+    text = F.col("line_text")
+    opens, closes = split_fields(text).isNull().alias("opens"), closes_quote(text).alias("closes")
+    odd = materialize(lines.where(has_odd_quotes(text)).select(*FILE, LINE_NO, opens, closes))
+    place = F.col("place")
+    next_outside = place + 1 + F.col("opens").cast("int")
+    settled = F.when(~(F.col("opens") & F.col("closes")), F.struct(-place, next_outside.alias("at")))
+    walked = (
+        OrderedRows.of(odd, FILE, [LINE_NO])
+        .with_running(place=sum_before(F.lit(1)), record_no=previous(F.col(LINE_NO)))
+        .with_running(outside=min_before(settled))
+    )
+    is_inside = (place - F.coalesce("outside.at", F.lit(0))) % 2 != 0
+    return walked.rows.where(is_inside & F.col("closes")).select(
+        *FILE, "record_no", F.explode(F.sequence("record_no", LINE_NO)).alias(LINE_NO)
     )
 
 
@@ -247,13 +274,6 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def _located(spark: SparkSession, folder: str, source: Source) -> str:
-    pattern = file_pattern(folder, source)
-    if not files.exists(spark, pattern):
-        raise FileNotFoundError(f"no {source.name} export in {folder}")
-    return pattern
-
-
 def _pin_file_splits(spark: SparkSession) -> None:
     """Make both passes split the files alike. By default that follows the live executor count."""
     setting = "spark.sql.files.minPartitionNum"

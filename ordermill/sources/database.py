@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from urllib.parse import urlparse
+from contextlib import closing
+from threading import Lock
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import TIME
-from ordermill.scratch import materialize_measured, new_folder
+from ordermill.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
 ROWS_PER_BATCH = 1000
 LOAD_ATTEMPTS = 3
+CONNECTIONS = 8
 
-# This address gives a temporary Derby database inside the session's JVM, for rehearsing a load
-# without a server. Executors in other processes cannot reach it.
-EMBEDDED = "embedded"
+_SAYS_RENAME_TABLE = ("jdbc:derby:", "jdbc:db2:")
+
+
+def is_address(location: str) -> bool:
+    """Whether a location is that of a database rather than of a folder."""
+    return location.startswith("jdbc:")
 
 
 class Database:
@@ -33,44 +40,66 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
         if not url:
             raise ValueError("the database address is missing")
+        if connections < 1:
+            raise ValueError(f"connections must be at least 1, not {connections}")
         self.spark = spark
-        self.url = _new_embedded_database(spark) if url == EMBEDDED else url
+        self.url = url
         self.connections = connections
+        self.loading = Lock()
+        self._login = dict(properties or {})
         self.properties = {
             "batchsize": str(ROWS_PER_BATCH),
             "numPartitions": str(connections),
             "preferTimestampNTZ": "true",
-            **(properties or {}),
+            **self._login,
         }
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's schema and rows. Returns the number of rows written.
+    def draft(self, name: str) -> TableDraft:
+        """A staging table for the next content of a table."""
+        return TableDraft(self, name)
 
-        The rows are computed first, at full parallelism and while the old table still stands. A
-        task that is lost just after its commit inserts its rows twice, so the load is counted, and
-        repeated if the count is off.
-        """
-        ready, measured = materialize_measured(rows, rows=F.count("*"))
-        for _ in range(LOAD_ATTEMPTS):
-            ready.write.jdbc(self.url, name, mode="overwrite", properties=self.properties)
-            (loaded,) = self._scan(f"(SELECT COUNT(*) AS loaded FROM {name}) counted").first()
-            if loaded == measured["rows"]:
-                return measured["rows"]
-            logger.warning("%s holds %d rows instead of %d", name, loaded, measured["rows"])
-        raise RuntimeError(f"{name} could not be loaded with each row exactly once")
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Replace schema and rows once the new ones are complete. Returns the rows written."""
+        with closing(self.draft(name)) as draft:
+            count = draft.write(rows)
+            draft.publish()
+        return count
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._login)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def has(self, name: str) -> bool:
+        """Whether a table can be read."""
+        try:
+            self.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. One with a time column is read in parallel ranges of it."""
-        table = self._scan(name)
+        table = self.scan(name)
         time = next((field.name for field in table.schema if field.dataType == TIME), None)
         if time is None:
             return table
         span = f'(SELECT MIN("{time}") AS earliest, MAX("{time}") AS latest FROM {name}) spanned'
-        earliest, latest = self._scan(span).first()
+        earliest, latest = self.scan(span).first()
         if earliest == latest or self.connections == 1:
             return table
         step = (latest - earliest) / self.connections
@@ -80,17 +109,47 @@ class Database:
             *[f'"{time}" >= {low} AND "{time}" < {high}' for low, high in zip(cuts, cuts[1:])],
             f'"{time}" >= {cuts[-1]}',
         ]
-        return self._scan(name, ranges)
+        return self.scan(name, ranges)
 
-    def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+    def scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        """A table or subquery, read over one connection for each of the conditions in `ranges`."""
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
 
 
-def _new_embedded_database(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError("only a local session can use the embedded database; give a JDBC address")
-    folder = urlparse(new_folder(spark)).path
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    system.setProperty("derby.system.durability", "test")
-    return f"jdbc:derby:{folder}/database;create=true"
+class TableDraft:
+    """A staging table that is loaded while the old table still stands, and then takes its name."""
+
+    def __init__(self, database: Database, name: str):
+        self.database = database
+        self.target = name
+        self.name = f"{name}_{uuid4().hex[:8]}"
+
+    def write(self, rows: DataFrame) -> int:
+        """Load the rows and return their number.
+
+        They are computed first, at full parallelism, and loaded one table at a time. A task that is
+        lost just after its commit inserts its rows twice, so a load whose count is off is repeated.
+        """
+        database = self.database
+        ready, measured = materialize_measured(rows, rows=F.count("*"))
+        for _ in range(LOAD_ATTEMPTS):
+            with database.loading:
+                ready.write.jdbc(database.url, self.name, "overwrite", database.properties)
+                (loaded,) = database.scan(f"(SELECT COUNT(*) AS n FROM {self.name}) counted").first()
+            if loaded == measured["rows"]:
+                return measured["rows"]
+            logger.warning("%s got %d rows instead of %d", self.target, loaded, measured["rows"])
+        raise RuntimeError(f"{self.target} could not be loaded with each row exactly once")
+
+    def publish(self) -> None:
+        """Put the staging table in the old one's place."""
+        database = self.database
+        is_odd_one = database.url.startswith(_SAYS_RENAME_TABLE)
+        rename = f"RENAME TABLE {self.name}" if is_odd_one else f"ALTER TABLE {self.name} RENAME"
+        drop_old = [f"DROP TABLE {self.target}"] if database.has(self.target) else []
+        database.execute(*drop_old, f"{rename} TO {self.target}")
+
+    def close(self) -> None:
+        """Drop the staging table if it was not published."""
+        if self.database.has(self.name):
+            self.database.execute(f"DROP TABLE {self.name}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -10,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import as_iso_text
-from ordermill.operators.keys import with_keys
+from ordermill.operators.shapes import stack
 from ordermill.operators.skew import HotKeys
 from ordermill.operators.versions import apply_latest, keyed, latest_versions
 from ordermill.schemas import LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
 from ordermill.scratch import materialize, materialize_measured
 from ordermill.session import side_by_side
 from ordermill.sources import files
-from ordermill.sources.csv_files import read_csv_files, read_multiline_csv
-
-logger = logging.getLogger(__name__)
+from ordermill.sources.csv_files import MALFORMED, read_csv_files
+from ordermill.sources.export_format import ExportFormat
 
 # The table that holds each source's change feed.
 FEED_TABLES = {ORDERS.name: "order_updates", PAYMENTS.name: "payment_updates"}
@@ -27,12 +25,16 @@ FEED_TABLES = {ORDERS.name: "order_updates", PAYMENTS.name: "payment_updates"}
 
 @dataclass(frozen=True)
 class Exports:
-    """The four exports as delivered: any column but `line_no` may be null, any key may repeat."""
+    """The four exports as delivered: any column but `line_no` may be null, any key may repeat.
+
+    If they came as CSV text, `malformed_lines` holds the lines that could not be read.
+    """
 
     orders: DataFrame
     customers: DataFrame
     order_items: DataFrame
     order_payments: DataFrame
+    malformed_lines: DataFrame | None = None
     _hot: dict[tuple[str, ...], HotKeys] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, source: Source) -> DataFrame:
@@ -47,20 +49,6 @@ class Exports:
         hot = HotKeys(keyed(self[source], source), source.key[0])
         return self._hot.setdefault((source.name,), hot)
 
-    def matching(self, source: Source, keys: DataFrame) -> DataFrame:
-        """The rows of an export that have one of the `keys`."""
-        return with_keys(self[source], keys, self.hot(source, keys.columns[0]).by(LINE_NO))
-
-    def with_time_format(self, pattern: str) -> Exports:
-        """The exports with times like `dd/MM/yyyy HH:mm`, a Spark pattern, made valid too."""
-        rewritten = {
-            source.name: self[source].withColumns(
-                {name: as_iso_text(F.col(name), pattern) for name in source.times}
-            )
-            for source in SOURCES
-        }
-        return Exports(**rewritten)
-
     def updated(self, order_versions: DataFrame, payment_versions: DataFrame) -> Exports:
         """The exports as they would be if they were taken after these changes."""
 
@@ -76,29 +64,37 @@ class Exports:
         return replace(self, orders=orders, order_payments=payments)
 
 
-def read_exports(
-    spark: SparkSession, folder: str, *, extra_columns: bool = False, multiline: bool = False
-) -> Exports:
+def read_exports(spark: SparkSession, folder: str, *, extra_columns: bool = False) -> Exports:
     """Read the exports in `folder`: Parquet tables like `src_orders.parquet`, or else CSV files.
 
-    A missing export is an error. `extra_columns` also keeps the columns that are not declared, and
-    `multiline` is for CSV files with line breaks inside values. CSV text is parsed once, here.
+    A missing export is an error. `extra_columns` also keeps the columns that are not declared. CSV
+    text is parsed once, here, as the session's `ExportFormat` says.
     """
     tables = [files.join(folder, f"{source.table}.parquet") for source in SOURCES]
     missing = [table for table in tables if not files.exists(spark, table)]
     if missing == tables:
-        parse = partial(_parse_csv, spark, folder, extra_columns=extra_columns, multiline=multiline)
-        return Exports(*side_by_side(spark, *[partial(parse, source) for source in SOURCES]))
+        parses = [partial(_parse_csv, spark, folder, source, extra_columns) for source in SOURCES]
+        rows, malformed = zip(*side_by_side(spark, *parses))
+        return Exports(*map(with_iso_times, rows, SOURCES), stack(malformed))
     if missing:
         raise FileNotFoundError(f"no export at {', '.join(missing)}")
     readers = [spark.read if extra_columns else spark.read.schema(s.schema) for s in SOURCES]
-    return Exports(*[reader.parquet(table) for reader, table in zip(readers, tables)])
+    rows = [reader.parquet(table) for reader, table in zip(readers, tables)]
+    return Exports(*map(with_iso_times, rows, SOURCES))
+
+
+def with_iso_times(rows: DataFrame, source: Source) -> DataFrame:
+    """Rewrite as ISO text the times that fit the `time_format` of the session's `ExportFormat`."""
+    pattern = ExportFormat.of(rows.sparkSession).time_format
+    if pattern is None:
+        return rows
+    return rows.withColumns({name: as_iso_text(F.col(name), pattern) for name in source.times})
 
 
 def read_versions(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """All versions in the change feed of orders or of payments."""
     table = files.join(folder, f"{FEED_TABLES[source.name]}.parquet")
-    return spark.read.schema(source.feed_schema).parquet(table)
+    return with_iso_times(spark.read.schema(source.feed_schema).parquet(table), source)
 
 
 def read_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -107,14 +103,16 @@ def read_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def _parse_csv(
-    spark: SparkSession, folder: str, source: Source, extra_columns: bool, multiline: bool
-) -> DataFrame:
-    if multiline:
-        rows = materialize(read_multiline_csv(spark, folder, source))
-    else:
-        found = read_csv_files(spark, folder, source)
-        extra_names = found.extra_names(source) if extra_columns else ()
-        rows, loaded = materialize_measured(found.rows(source, extra_names), rows=F.count("*"))
-        if left_out := found.line_count - loaded["rows"]:
-            logger.warning("%s: %d empty or malformed lines left out", source.name, left_out)
-    return rows.drop("file_name") if extra_columns else rows.select(*source.schema.names)
+    spark: SparkSession, folder: str, source: Source, extra_columns: bool
+) -> tuple[DataFrame, DataFrame]:
+    """A source's rows and its malformed lines."""
+    found = read_csv_files(spark, folder, source)
+    extra_names = found.extra_names(source) if extra_columns else ()
+    records, counted = materialize_measured(
+        found.records(source, extra_names), malformed=F.count(MALFORMED)
+    )
+    is_malformed = F.isnotnull(MALFORMED) if counted["malformed"] else F.lit(False)
+    malformed = records.where(is_malformed).select(
+        F.lit(source.name).alias("source_name"), "file_name", LINE_NO, f"{MALFORMED}.*"
+    )
+    return records.where(~is_malformed).drop("file_name", MALFORMED), malformed

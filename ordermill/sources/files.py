@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(name: str) -> str:
+    """A glob pattern that matches just this name."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", name)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -27,3 +35,42 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The names in a folder, sorted, each with whether it is a folder itself."""
+    file_system, path = resolve(spark, folder)
+    statuses = file_system.listStatus(path) if file_system.exists(path) else []
+    return dict(sorted((each.getPath().getName(), each.isDirectory()) for each in statuses))
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name that is not taken."""
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write or rewrite a small file in such a way that nobody can see half of it."""
+    file_system, unfinished = resolve(spark, f"{location}.unfinished")
+    with closing(file_system.create(unfinished, True)) as stream:
+        stream.write(text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(unfinished, resolve(spark, location)[1], options)

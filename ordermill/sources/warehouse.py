@@ -1,32 +1,33 @@
-"""Stored tables: folders of Parquet files under one root."""
+"""Stored tables: folders of plain Parquet files under one root."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from datetime import date
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.keys import with_keys, without_keys
-from ordermill.operators.shapes import no_rows, stack
+from ordermill.operators.shapes import no_rows
 from ordermill.sources import files
 
+# The partition column of tables that are kept current by key. It is no part of their content.
+KEY_BUCKET = "key_bucket"
+
 _FINISHED = "_SUCCESS"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_REVISION_FOLDER = re.compile(rf"/(snapshot|changes)-(\d+)/{_FINISHED}$")
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def overwrite(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
+    """Let Spark replace all that a folder holds with `rows`."""
+    options = {"partitionOverwriteMode": "static", _MARK_FINISHED: "true", **options}
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(folder)
 
 
-def _overwrite(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(folder)
-    )
+def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    """Replace a table or partition with no rows. A partitioned write of none leaves no file."""
+    overwrite(no_rows(spark, "value int, part int"), folder, "part", **{_MARK_FINISHED: "false"})
 
 
 class _TableFolder:
@@ -34,111 +35,66 @@ class _TableFolder:
         self.spark = spark
         self.folder = folder
 
-    def state_folder(self, name: str) -> str:
+    def state_folder(self, *names: str) -> str:
         """A place for the working data of the job that keeps the table. It goes with the table."""
-        return files.join(self.folder, "_state", name)
+        return files.join(self.folder, "_state", *names)
 
 
 class StoredTable(_TableFolder):
-    """A Parquet folder that is replaced as a whole or revised by key.
-
-    A revision goes into a numbered folder of its own under `_revisions` and counts once its write
-    has finished. So it costs only the changed rows, and a stopped write harms nothing. `read` lays
-    the revisions over the table; a plain Parquet reader sees the table as last replaced.
-    """
+    """A Parquet folder whose current rows any reader can see."""
 
     def exists(self) -> bool:
         """Whether the table has been written completely."""
         return files.exists(self.spark, files.join(self.folder, _FINISHED))
 
-    def helper(self, name: str) -> StoredTable:
-        """A table in `state_folder`."""
-        return StoredTable(self.spark, self.state_folder(name))
-
-    def replace(self, rows: DataFrame, *partition_by: str) -> int:
-        """Replace the schema, the rows and all revisions. Returns the number of rows written."""
-        written = Observation()
-        _overwrite(rows.observe(written, F.count("*").alias("rows")), self.folder, *partition_by)
-        return written.get["rows"]
+    def replace(self, rows: DataFrame) -> int:
+        """Replace schema and rows once the new ones are complete. Returns the rows written."""
+        with closing(Draft(self)) as draft:
+            count = draft.write(rows)
+            draft.publish()
+        return count
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return its stored rows."""
-        _overwrite(rows, self.folder)
+        self.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(self.folder)
 
-    def clear(self) -> None:
-        """Replace the table with an empty one of the same columns."""
-        _overwrite(no_rows(self.spark, self.read().schema), self.folder)
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: set[date | None]) -> None:
-        """Replace the partitions of these dates with `rows`, leaving the files of the others."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.folder)
-        )
-        # A dynamic overwrite passes over the partitions that get no rows.
-        filled = {row[column] for row in rows.select(column).distinct().collect()}
-        for value in values - filled:
-            partition = files.join(self.folder, f"{column}={value or _NULL_PARTITION}")
-            _overwrite(no_rows(self.spark, rows.drop(column).schema), partition)
-
-    def revision(self) -> int:
-        """The number of the newest finished revision; 0 if there is none."""
-        return max((number for number, _ in self._revisions()), default=0)
-
-    def revise(self, keys: DataFrame, rows: DataFrame, revision: int) -> None:
-        """Let `rows` take the place of all stored rows of `keys`. Keys without rows are deleted."""
-        markers = keys.select(F.struct(*keys.columns).alias("_replaces"))
-        changes = stack([rows, markers]).withColumn("_revision", F.lit(revision).cast("long"))
-        _overwrite(changes, self._revision_folder("changes", revision))
-
-    def rewrite(self, rows: DataFrame, revision: int) -> None:
-        """Store all rows anew as a revision. Readers see the old ones until it has finished."""
-        _overwrite(rows, self._revision_folder("snapshot", revision))
-
-    def compact(self) -> None:
-        """Fold the revisions into one snapshot, so that reading needs no join again."""
-        revision = self.revision()
-        if revision and (revision, "snapshot") not in self._revisions():
-            self.rewrite(self.read(), revision)
-
-    def read(self, keys: DataFrame | None = None, through: int | None = None) -> DataFrame:
-        """The rows, optionally only those of `keys`, or as they were after revision `through`."""
+    def read(self) -> DataFrame:
+        """The rows."""
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.folder}")
-        revisions = [each for each in self._revisions() if through is None or each[0] <= through]
-        since = max((number for number, kind in revisions if kind == "snapshot"), default=0)
-        base = self.spark.read.parquet(
-            self._revision_folder("snapshot", since) if since else self.folder
-        )
-        folders = [self._revision_folder(kind, n) for n, kind in revisions if n > since]
-        rows = base if keys is None else with_keys(base, keys)
-        if not folders:
-            return rows
-
-        changes = self.spark.read.parquet(*folders)
-        markers = changes.where(F.isnotnull("_replaces")).select("_replaces", "_revision")
-        revised_keys = markers.select("_replaces.*")
-        replaced_again = (F.struct(*revised_keys.columns) == F.col("_key")) & (
-            F.col("_revision") < F.col("_later")
-        )
-        revised = (
-            changes.where(F.isnull("_replaces"))
-            .join(markers.toDF("_key", "_later"), replaced_again, "left_anti")
-            .drop("_replaces", "_revision")
-        )
-        revised = revised if keys is None else with_keys(revised, keys)
-        return stack([without_keys(rows, revised_keys), revised])
-
-    def _revision_folder(self, kind: str, revision: int) -> str:
-        return files.join(self.folder, "_revisions", f"{kind}-{revision:08d}")
-
-    def _revisions(self) -> list[tuple[int, str]]:
-        finished = files.matching(self.spark, files.join(self.folder, "_revisions/*", _FINISHED))
-        found = filter(None, map(_REVISION_FOLDER.search, finished))
-        return [(int(match[2]), match[1]) for match in found]
+        rows = self.spark.read.parquet(self.folder)
+        is_bucketed = files.exists(self.spark, files.join(self.folder, f"{KEY_BUCKET}=*"))
+        return rows.drop(KEY_BUCKET) if is_bucketed else rows
+
+
+class Draft:
+    """The next content of a table, written beside it so that a failed write leaves it standing."""
+
+    def __init__(self, table: StoredTable):
+        self.spark = table.spark
+        self.target = table.folder
+        self.folder = files.join(table.folder.rpartition("/")[0], f"_draft-{uuid4().hex}")
+
+    def write(self, rows: DataFrame) -> int:
+        """Write the rows and return their number."""
+        written = Observation()
+        overwrite(rows.observe(written, F.count("*").alias("rows")), self.folder)
+        return written.get["rows"]
+
+    def publish(self) -> None:
+        """Put the files in the table's place, the one that marks it as complete last."""
+        if not files.exists(self.spark, self.target):
+            files.move(self.spark, self.folder, self.target)
+            return
+        overwrite_with_nothing(self.spark, self.target)
+        for name in sorted(files.entries(self.spark, self.folder), key=_FINISHED.__eq__):
+            files.move(self.spark, files.join(self.folder, name), files.join(self.target, name))
+
+    def close(self) -> None:
+        """Remove what is left of the draft's own folder."""
+        file_system, path = files.resolve(self.spark, self.folder)
+        file_system.delete(path, True)
 
 
 class BatchLog(_TableFolder):
@@ -156,7 +112,7 @@ class BatchLog(_TableFolder):
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch, in place of an earlier attempt at it, and return its stored rows."""
         folder = files.join(self.folder, f"batch={batch}")
-        _overwrite(rows, folder)
+        overwrite(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
@@ -192,11 +148,10 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def draft(self, name: str) -> Draft:
+        """A place for the next content of a table."""
+        return Draft(self.table(name))
+
     def replace(self, name: str, rows: DataFrame) -> int:
         """Replace a table's schema and rows. Returns the number of rows written."""
         return self.table(name).replace(rows)
-
-    def register_views(self, names: Iterable[str]) -> None:
-        """Make tables queryable by name in SQL. Call it again after they have changed."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)

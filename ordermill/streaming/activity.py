@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import hour_start
+from ordermill.jobs.kept_table import Edit, KeptTable
 from ordermill.operators.shapes import no_rows
 from ordermill.operators.versions import is_deletion, keyed
 from ordermill.schemas import ORDERS
+from ordermill.scratch import materialize
 from ordermill.session import unless_set
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.feeds import for_each_batch
@@ -21,19 +23,29 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first appears.
+class _HourlyCounts(KeptTable):
+    """Adds each numbered batch of uncounted versions and orders to their hours, once."""
 
-    Streaming `dropDuplicates` sends every copy of a row to one task. An aggregation combines them
-    before the shuffle, and `current_timestamp` is fixed per batch, also when the batch is repeated.
-    """
-    return (
-        stream.withColumn("_batch", F.unix_millis(F.current_timestamp()))
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_first"))
-        .where("_is_first")
-        .drop("_is_first")
-    )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, TABLE, ["hour_start"])
+
+    def starting_rows(self) -> DataFrame:
+        return no_rows(self.spark, _COLUMNS)
+
+    def revise(self, uncounted: DataFrame, batch: int) -> list[Edit]:
+        # A repeated batch is read too, since the state store takes it in only as it is read.
+        gains = materialize(
+            uncounted.groupBy("hour_start", "activity").agg(
+                F.count("change_no").alias("change_count"), F.count("order_id").alias("order_count")
+            )
+        )
+        if batch <= self.marks.get("batch", -1):
+            return []
+        self.marks["batch"] = batch
+        hours = gains.select("hour_start")
+        totals = [F.sum(name).alias(name) for name in ("change_count", "order_count")]
+        counts = self.table.lookup(hours).union(gains).groupBy("hour_start", "activity").agg(*totals)
+        return [Edit(self.table, hours, counts)]
 
 
 def count_order_activity(
@@ -42,14 +54,10 @@ def count_order_activity(
     """Start keeping `order_activity`: distinct versions and orders per clock hour and status.
 
     Spark's state store remembers what has been counted, in RocksDB unless the session names another
-    store, so a batch costs only its own rows. A late version corrects the hour it belongs to.
+    store, so a batch costs only its own rows and hours. A late version corrects its own hour.
     """
-    spark, table = warehouse.spark, warehouse.table(TABLE)
-    if not table.exists():
-        table.replace(no_rows(spark, _COLUMNS))
-
     counts_change = F.col("counts_change")
-    countable = (
+    uncounted = (
         keyed(order_versions, ORDERS)
         .withColumn("counts_change", F.explode(F.lit([True, False])))
         .select(
@@ -58,23 +66,9 @@ def count_order_activity(
             F.when(counts_change, F.col("change_no")).alias("change_no"),
             F.when(~counts_change, F.col("order_id")).alias("order_id"),
         )
+        .dropDuplicates()
     )
-
-    def add(uncounted: DataFrame, batch: int) -> None:
-        if table.revision() > batch:
-            # The counts are stored, but the state store takes the batch only as it is read.
-            uncounted.write.format("noop").mode("overwrite").save()
-            return
-        gains = uncounted.select(
-            "hour_start",
-            "activity",
-            F.col("change_no").isNotNull().cast("long").alias("change_count"),
-            F.col("order_id").isNotNull().cast("long").alias("order_count"),
-        )
-        totals = [F.sum(name).alias(name) for name in ("change_count", "order_count")]
-        hours = table.read().unionByName(gains).groupBy("hour_start", "activity").agg(*totals)
-        table.rewrite(hours, batch + 1)
-
-    uncounted = first_sightings(countable)
-    with unless_set(spark, _STATE_STORE, _ROCKSDB):
-        return for_each_batch(uncounted, add, table.state_folder("progress"), every)
+    job = _HourlyCounts(warehouse)
+    job.start()
+    with unless_set(warehouse.spark, _STATE_STORE, _ROCKSDB):
+        return for_each_batch(uncounted, job.apply, job.stored.state_folder("progress"), every)

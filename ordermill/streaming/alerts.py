@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.delivery import is_pending
 from ordermill.functions.times import HOUR, elapsed_whole, parse_time, time_literal
-from ordermill.jobs.kept_table import KeptTable
-from ordermill.jobs.upsert import merge_versions, unversioned
+from ordermill.jobs.incremental import merged
+from ordermill.jobs.kept_table import Edit, KeptTable
 from ordermill.operators.dedup import first_rows
+from ordermill.operators.keys import key_set, without_keys
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.versions import is_deletion, keyed
 from ordermill.schemas import LINE_NO, ORDERS
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources.exports import Exports
 from ordermill.sources.warehouse import Warehouse
 
 _COLUMNS = "order_id string, order_status string, estimated_at timestamp_ntz"
+_VERSION = "changed_at timestamp_ntz, change_no bigint, is_deleted boolean"
 
 
 def _watched() -> list[Column]:
@@ -37,45 +39,44 @@ class OverdueAlerts(KeptTable):
     """
 
     def __init__(self, warehouse: Warehouse, exports: Exports):
-        super().__init__(warehouse, "overdue_alerts")
+        super().__init__(warehouse, "overdue_alerts", ["order_id"])
         self.exports = exports
+        self._orders = self.helper("orders", ["order_id"], self._pending_orders)
 
-    def create(self) -> None:
-        self.table.replace(no_rows(self.spark, _COLUMNS))
+    def starting_rows(self) -> DataFrame:
+        return no_rows(self.spark, _COLUMNS)
 
-    def revise(self, revision: int, order_versions: DataFrame) -> None:
-        orders = self.helper("orders", self._pending_orders)
-        versions = order_versions.select(*_watched(), "changed_at", "change_no", "is_deleted")
-        touched = merge_versions(orders, versions, ORDERS, revision)
-        self.log("clock").write(versions.agg(F.max("changed_at").alias("clock")), revision)
-        last_time, now = map(time_literal, self._clocks(revision))
+    def revise(self, order_versions: DataFrame) -> list[Edit]:
+        versions, seen = materialize_measured(
+            order_versions.select(*_watched(), "changed_at", "change_no", "is_deleted"),
+            latest=F.max("changed_at"),
+        )
+        last_time = self._clock()
+        self.marks["clock"] = max(last_time, seen["latest"] or last_time).isoformat()
+        touched = key_set("order_id", versions)
+        latest = merged(self._orders, versions, touched, ORDERS)
 
         estimate = F.col("estimated_at")
-        changed = orders.read(touched, through=revision).where(estimate < last_time)
-        just_due = orders.read(through=revision).where((estimate >= last_time) & (estimate < now))
+        not_yet_due = self._orders.read().where(estimate >= time_literal(last_time))
         alerts = materialize(
-            stack([changed, just_due])
-            .where(~is_deletion())
-            .select("order_id", "order_status", "estimated_at")
+            stack([latest.rows, without_keys(not_yet_due, touched)]).where(
+                ~is_deletion() & (estimate < time_literal(self._clock()))
+            )
         )
-        self.table.revise(touched.union(alerts.select("order_id")), alerts, revision)
+        return [latest, Edit(self.table, touched.union(alerts.select("order_id")), alerts)]
 
     def current(self) -> DataFrame:
         """The open alerts, with the whole hours by which each is overdue at the current clock."""
-        revision = self.table.revision()
-        _, now = self._clocks(revision)
-        hours = elapsed_whole(F.col("estimated_at"), time_literal(now), HOUR)
-        return self.table.read(through=revision).withColumn("hours_overdue", hours)
-
-    def _clocks(self, revision: int) -> tuple[datetime, datetime]:
-        """The clock before and after a revision. Until it first moves, no order is overdue."""
-        if revision == 0:
-            return datetime.min, datetime.min
-        ticks = self.log("clock").read().where(F.col("batch") <= revision)
-        earlier = F.when(F.col("batch") < revision, F.col("clock"))
-        before, after = ticks.agg(F.max(earlier), F.max("clock")).first()
-        return before or datetime.min, after or datetime.min
+        self._load()
+        hours = elapsed_whole(F.col("estimated_at"), time_literal(self._clock()), HOUR)
+        return self.stored.read().withColumn("hours_overdue", hours)
+
+    def _clock(self) -> datetime:
+        """Until the clock first moves, no order is overdue."""
+        return datetime.fromisoformat(self.marks.get("clock", datetime.min.isoformat()))
 
     def _pending_orders(self) -> DataFrame:
+        """The exported orders that may fall due. Their version is null, so any other beats it."""
         rows = keyed(self.exports.orders, ORDERS).select(*_watched(), LINE_NO)
-        return unversioned(first_rows(rows, ORDERS.key).drop(LINE_NO).dropna(subset="estimated_at"))
+        pending = first_rows(rows, ORDERS.key).drop(LINE_NO).dropna(subset="estimated_at")
+        return materialize(stack([pending, no_rows(self.spark, _VERSION)]))

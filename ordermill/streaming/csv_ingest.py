@@ -12,7 +12,9 @@ from ordermill.functions.times import parsed_times
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.schemas import ITEMS, LINE_NO, PAYMENTS, SOURCES, Source
 from ordermill.session import side_by_side
-from ordermill.sources.csv_files import CsvFiles, file_pattern, text_lines
+from ordermill.sources.csv_files import CsvFiles, text_lines
+from ordermill.sources.export_format import ExportFormat
+from ordermill.sources.exports import with_iso_times
 from ordermill.sources.warehouse import BatchLog, Warehouse
 from ordermill.streaming.feeds import BATCH_BYTES, for_each_batch
 
@@ -35,23 +37,28 @@ def ingest_source(
 
     Rows go to the table of the source's name and malformed lines to `rejected_<name>`.
     """
-    spark = warehouse.spark
+    spark, stated = warehouse.spark, ExportFormat.of(warehouse.spark)
     loaded, rejected = _tables(warehouse, source)
     scan = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(
-        file_pattern(folder, source)
+        stated.watched_pattern(folder, source)
     )
 
     def load(text: DataFrame, batch: int) -> None:
+        # This fails if a file has landed whose name fits another source as well.
+        stated.files_of(spark, folder, source)
         with scratch.scope(spark):
             arrived = CsvFiles.from_text(text)
-            rows = arrived.rows(source).withColumns(parsed_times(source.times)).drop(LINE_NO)
+            arrived = arrived.with_whole_records() if stated.multiline else arrived
+            rows = with_iso_times(arrived.rows(source), source)
+            rows = rows.withColumns(parsed_times(source.times)).drop(LINE_NO)
             side_by_side(
                 spark,
                 lambda: loaded.write(rows, batch),
                 lambda: rejected.write(arrived.malformed_lines().drop(LINE_NO), batch),
             )
 
-    return for_each_batch(text_lines(scan, source), load, loaded.state_folder("progress"), every)
+    lines = text_lines(scan, source.name)
+    return for_each_batch(lines, load, loaded.state_folder("progress"), every)
 
 
 def ingest_csv(folder: str, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:

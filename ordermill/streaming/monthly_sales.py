@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import or_zero
+from ordermill.functions.aggregates import total
 from ordermill.functions.times import month_start
-from ordermill.jobs.kept_table import KeptTable
+from ordermill.jobs.kept_table import Edit, KeptTable
 from ordermill.operators.dedup import first_rows
-from ordermill.operators.keys import screened, with_keys
+from ordermill.operators.keys import key_set
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.versions import keyed
 from ordermill.plans.ledger import unique_orders
@@ -30,37 +30,34 @@ class LiveMonthlySales(KeptTable):
 
     def __init__(self, warehouse: Warehouse, exports: Exports):
         super().__init__(warehouse, "monthly_sales")
-        self.exports = exports
-
-    def create(self) -> None:
-        self.table.replace(no_rows(self.spark, _COLUMNS))
-
-    def revise(self, revision: int, payments: DataFrame) -> None:
-        rows = keyed(payments, PAYMENTS).select(*PAYMENTS.key, LINE_NO, "payment_value")
-        seen = self.remember("payments", first_rows(rows, PAYMENTS.key), revision)
-        rivals = with_keys(seen.earlier, seen.new.select(*PAYMENTS.key))
-
-        def value_of_first(order: str) -> Column:
-            return or_zero(F.min_by("payment_value", order))
-
-        gains = materialize(
-            stack([seen.new, rivals.withColumn("earlier_no", F.col(LINE_NO))])
-            .groupBy(*PAYMENTS.key)
+        month = month_start(F.col("purchased_at")).alias("time")
+        months = unique_orders(exports).select("order_id", month).dropna()
+        none = _counted(no_rows(self.spark, PAYMENTS.schema))
+        self._months = self.helper("order_months", ["order_id"], lambda: materialize(months))
+        self._payments = self.helper("payments", ["order_id"], lambda: none)
+
+    def starting_rows(self) -> DataFrame:
+        return no_rows(self.spark, _COLUMNS)
+
+    def revise(self, payments: DataFrame) -> list[Edit]:
+        order_ids = key_set("order_id", payments)
+        before = materialize(self._payments.lookup(order_ids))
+        after = materialize(first_rows(stack([before, _counted(payments)]), PAYMENTS.key))
+        gains = (
+            stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+            .groupBy("order_id")
             .agg(
-                (F.count("earlier_no") == 0).alias("is_new"),
-                (value_of_first(LINE_NO) - value_of_first("earlier_no")).alias("gain"),
+                F.sum("sign").alias("payment_count"),
+                total(F.col("payment_value") * F.col("sign")).alias("total_sales"),
             )
-            .groupBy("order_id")
-            .agg(F.count_if("is_new").alias("payment_count"), F.sum("gain").alias("total_sales"))
         )
-        months = screened(self.helper("order_months", self._order_months).read(), gains)
-        self.table.rewrite(
-            stack([self.table.read(), months.join(gains, "order_id")])
+        months = (
+            stack([self.table.read(), self._months.lookup(order_ids).join(gains, "order_id")])
             .groupBy("time")
-            .agg(*[F.sum(name).alias(name) for name in ("payment_count", "total_sales")]),
-            revision,
+            .agg(*[F.sum(name).alias(name) for name in ("payment_count", "total_sales")])
         )
+        return [Edit(self._payments, order_ids, after), Edit(self.table, None, months)]
 
-    def _order_months(self) -> DataFrame:
-        month = month_start(F.col("purchased_at")).alias("time")
-        return unique_orders(self.exports).select("order_id", month).dropna()
+
+def _counted(payments: DataFrame) -> DataFrame:
+    return keyed(payments, PAYMENTS).select(*PAYMENTS.key, LINE_NO, "payment_value")

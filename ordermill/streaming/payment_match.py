@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import MICROSECOND, countdown, interval, time_slot
-from ordermill.jobs.kept_table import KeptTable
-from ordermill.operators.keys import with_keys
+from ordermill.jobs.kept_table import Edit, KeptTable
+from ordermill.operators.keys import key_set
 from ordermill.operators.ordered import OrderedRows, min_before, sum_before
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.skew import HotKeys
@@ -23,6 +23,10 @@ _COLUMNS = (
     "change_no bigint, order_id string, created_at timestamp_ntz, payment_count bigint, "
     "first_payment_at timestamp_ntz"
 )
+_EVENTS = (
+    "order_id string, changed_at timestamp_ntz, change_no bigint, payment_sequential int, "
+    "is_order boolean"
+)
 
 
 class OrderPaymentMatch(KeptTable):
@@ -33,31 +37,23 @@ class OrderPaymentMatch(KeptTable):
     """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, "order_payment_match")
+        super().__init__(warehouse, "order_payment_match", ["order_id"])
+        self._events = self.helper("events", ["order_id"], lambda: no_rows(self.spark, _EVENTS))
 
-    def create(self) -> None:
-        self.table.replace(no_rows(self.spark, _COLUMNS))
+    def starting_rows(self) -> DataFrame:
+        return no_rows(self.spark, _COLUMNS)
 
-    def revise(self, revision: int, order_versions: DataFrame, payment_versions: DataFrame) -> None:
+    def revise(self, order_versions: DataFrame, payment_versions: DataFrame) -> list[Edit]:
         created = order_versions.where(F.col("order_status") == "created")
-        events = self.remember(
-            "events",
+        arrived = (
             stack([created, payment_versions])
             .where(~is_deletion() & F.col("order_id").isNotNull())
-            .select(
-                "order_id",
-                "changed_at",
-                "change_no",
-                "payment_sequential",
-                F.col("order_status").isNotNull().alias("is_order"),
-            )
-            .distinct(),
-            revision,
+            .withColumn("is_order", F.col("order_status").isNotNull())
+            .select(*self._events.schema.names)
         )
-        touched = events.new.select("order_id").distinct()
-        spread = HotKeys(events.all, "order_id").by("change_no")
-        theirs = materialize(with_keys(events.all, touched, spread).distinct())
-        self.table.revise(theirs.where("is_order").select("change_no"), _match(theirs), revision)
+        touched = key_set("order_id", arrived)
+        events = materialize(self._events.lookup(touched).union(arrived).distinct())
+        return [Edit(self._events, touched, events), Edit(self.table, touched, _match(events))]
 
 
 def _match(events: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import interval, parse_time, time_slot
-from ordermill.jobs.kept_table import KeptTable
-from ordermill.operators.keys import screened, with_keys
+from ordermill.jobs.kept_table import Edit, KeptTable
+from ordermill.operators.keys import key_set
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.ledger import unique_customers
@@ -21,8 +21,11 @@ from ordermill.sources.warehouse import Warehouse
 PERSON = "customer_unique_id"
 SESSION_GAP = timedelta(minutes=30)
 
-_COLUMNS = (
-    f"{PERSON} string, session_start timestamp_ntz, session_end timestamp_ntz, order_count bigint"
+_SESSION = f"{PERSON} string, session_start timestamp_ntz, session_end timestamp_ntz"
+_VISITS = f"{PERSON} string, order_id string, slot bigint"
+_PIECES = (
+    f"{_SESSION}, slot bigint, repeated_id string, first_at timestamp_ntz, last_at timestamp_ntz, "
+    "orders bigint"
 )
 
 
@@ -30,83 +33,96 @@ class PurchaseSessions(KeptTable):
     """`purchase_sessions`: each person's runs of purchases at most `SESSION_GAP` apart.
 
     Time is cut into slots as long as the gap, so all of a person's purchases in one slot are in the
-    same session. Sessions are found among slots, of which even the busiest buyer has only 48 a day.
+    same session, and a session leaves no slot out. A batch reworks only the sessions that reach into
+    its own slots or those beside them, and reads them as slots, of which a day has only 48.
 
-    The job logs visits: an order seen in a slot. A session's orders are its visits, less the
-    surplus of the rare orders that were seen in several of its slots.
+    The job remembers visits: an order seen in a slot. A session's orders are its visits, less the
+    surplus of the rare orders that were seen in several of its slots. So a slot is kept as one piece
+    for each such order, and one for all the others.
     """
 
     def __init__(self, warehouse: Warehouse, exports: Exports):
-        super().__init__(warehouse, "purchase_sessions")
-        self.exports = exports
+        super().__init__(warehouse, "purchase_sessions", [PERSON, "session_start"])
+        people = unique_customers(exports).select("customer_id", PERSON)
+        self._people = self.helper("people", ["customer_id"], lambda: materialize(people))
+        self._visits = self.helper("visits", ["order_id", PERSON], lambda: self._none(_VISITS))
+        self._pieces = self.helper("pieces", [PERSON, "slot"], lambda: self._none(_PIECES))
 
-    def create(self) -> None:
-        self.table.replace(no_rows(self.spark, _COLUMNS))
+    def starting_rows(self) -> DataFrame:
+        return self._none(f"{_SESSION}, order_count bigint")
 
-    def revise(self, revision: int, orders: DataFrame) -> None:
+    def revise(self, orders: DataFrame) -> list[Edit]:
         purchases = materialize(self._purchases(orders))
-        earlier = self.log("visits").before(revision, like=purchases)
-        known = with_keys(earlier, purchases.select("order_id", PERSON).distinct())
-        slots_of_order = F.count("*").over(Window.partitionBy(PERSON, "order_id"))
-        visits = self.remember(
-            "visits",
-            stack([purchases, known.withColumn("known", F.lit(True))])
+        visited = purchases.select("order_id", PERSON)
+        known = self._visits.lookup(visited).withColumn("known", F.lit(True))
+        is_repeated = F.count("*").over(Window.partitionBy(PERSON, "order_id")) > 1
+        visits = materialize(
+            stack([purchases, known])
             .groupBy(PERSON, "order_id", "slot")
-            .agg(*_span(), (F.count("known") == 0).alias("is_new"))
-            .withColumn("is_repeated", slots_of_order > 1),
-            revision,
+            .agg(*_span(), (1 - F.count("known")).alias("orders"))
+            .withColumn("repeated_id", F.when(is_repeated, F.col("order_id")))
         )
-        people = visits.new.select(PERSON).distinct()
-        theirs = with_keys(visits.all, people, HotKeys(visits.all, PERSON).by("order_id"))
-        self.table.revise(people, _sessions(theirs), revision)
+        beside = _slots(visits, F.col("slot") - 1, F.col("slot") + 1)
+        reached = self._pieces.lookup(beside).select(PERSON, "session_start", "session_end")
+        ends = [time_slot(F.col(end), SESSION_GAP) for end in ("session_start", "session_end")]
+        pieces = materialize(
+            stack([self._pieces.lookup(_slots(reached.distinct(), *ends)), visits])
+            .groupBy(PERSON, "slot", "repeated_id")
+            .agg(*_span(), F.sum("orders").alias("orders"), F.max("session_start").alias("was"))
+        )
+        placed = materialize(pieces.join(_sessions_of_slots(pieces), [PERSON, "slot"]))
+        order_count = F.sum("orders") - F.count("repeated_id") + F.count_distinct("repeated_id")
+        sessions = placed.groupBy(PERSON, "session_start", "session_end").agg(
+            order_count.alias("order_count")
+        )
+        starts = F.explode(F.array_compact(F.array("was", "session_start"))).alias("session_start")
+        return [
+            Edit(self._visits, visited, visits),
+            Edit(self._pieces, placed.select(PERSON, "slot"), placed),
+            Edit(self.table, placed.select(PERSON, starts), sessions),
+        ]
 
     def _purchases(self, orders: DataFrame) -> DataFrame:
-        everybody = self.helper("people", lambda: unique_customers(self.exports)).read()
+        """The batch's visits, each with the time of its first and last row."""
         time = parse_time("order_purchase_timestamp")
         rows = materialize(orders.select(LINE_NO, "order_id", "customer_id", time.alias("at")))
-        people = screened(everybody, rows.select("customer_id"))
+        people = self._people.lookup(key_set("customer_id", rows))
         spread = HotKeys(rows, "customer_id").by(LINE_NO)
         return (
             salted_join(rows, people, "customer_id", "inner", spread)
-            .select(
-                PERSON,
-                "order_id",
-                time_slot(F.col("at"), SESSION_GAP).alias("slot"),
-                F.col("at").alias("first_at"),
-                F.col("at").alias("last_at"),
-            )
-            .dropna()
+            .dropna(subset=[PERSON, "order_id", "at"])
+            .groupBy(PERSON, "order_id", time_slot(F.col("at"), SESSION_GAP).alias("slot"))
+            .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         )
 
+    def _none(self, columns: str) -> DataFrame:
+        return no_rows(self.spark, columns)
+
 
 def _span() -> list[Column]:
     return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
-def _sessions(visits: DataFrame) -> DataFrame:
-    """The sessions in the whole visit log of some people."""
-    repeated_id = F.when(F.col("is_repeated"), F.col("order_id")).alias("repeated_id")
-    pieces = materialize(
-        visits.groupBy(PERSON, "slot", repeated_id).agg(
-            *_span(), F.count_if("is_new").alias("orders")
-        )
-    )
+def _slots(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The stored distinct slots of each person from `first` through `last`."""
+    each = F.explode(F.sequence(first, last)).alias("slot")
+    return materialize(rows.select(PERSON, each).distinct())
+
+
+def _sessions_of_slots(pieces: DataFrame) -> DataFrame:
+    """For each person and slot, the start and end of its session."""
     in_time = Window.partitionBy(PERSON).orderBy("slot")
     pause = F.col("first_at") - F.lag("last_at").over(in_time)
-    slots = (
+    session = Window.partitionBy(PERSON, "session")
+    return (
         pieces.groupBy(PERSON, "slot")
-        .agg(*_span(), (F.sum("orders") - F.count("repeated_id")).alias("orders"))
+        .agg(*_span())
         .withColumn("breaks", pause > interval(SESSION_GAP))
         .withColumn("session", F.count_if("breaks").over(in_time))
-    )
-    repeats = pieces.select(PERSON, "slot", "repeated_id").dropna()
-    return (
-        stack([slots, repeats.join(slots.select(PERSON, "slot", "session"), [PERSON, "slot"])])
-        .groupBy(PERSON, "session")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            (F.sum("orders") + F.count_distinct("repeated_id")).alias("order_count"),
+        .select(
+            PERSON,
+            "slot",
+            F.min("first_at").over(session).alias("session_start"),
+            F.max("last_at").over(session).alias("session_end"),
         )
-        .drop("session")
     )

@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after its working data, before its table."""
+"""Stopping a job at the worst moments: after its working data, before its table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from ordermill.sources.warehouse import StoredTable
+from ordermill.sources.partitioned import PartitionedTable
 
 
 class Stopped(Exception):
@@ -15,18 +15,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(table: StoredTable, *writes: str) -> Iterator[None]:
-    """Within the block, fail these kinds of write to the table; by default all."""
+def stopping(table: PartitionedTable, step: str) -> Iterator[None]:
+    """Within the block, fail the table's `stage` or `publish` step, while its helpers go on."""
 
-    def guarded(write):
-        def run(target, *arguments):
-            if target.folder == table.folder:
-                raise Stopped("stopped on purpose")
-            return write(target, *arguments)
-
-        return run
+    def stop(*_):
+        raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in writes or ("replace", "revise", "rewrite"):
-            patch.setattr(StoredTable, name, guarded(getattr(StoredTable, name)))
+        patch.setattr(table, step, stop)
         yield

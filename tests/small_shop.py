@@ -58,7 +58,12 @@ o99,1,500.00
 """,
 }
 
-ROW_COUNTS = {"raw_orders": 13, "sales_summary": 7, "delivery_performance": 3}
+ROW_COUNTS = {
+    "raw_orders": 13,
+    "sales_summary": 7,
+    "delivery_performance": 3,
+    "quarantined_lines": 0,
+}
 
 
 def write_files(folder: Path, contents: dict[str, str]) -> str:

@@ -11,6 +11,7 @@ import pytest
 import ordermill
 from ordermill.cli import main
 from tests.compare import rows_of
+from tests.databases import embedded_database
 from tests.shops import write_table
 from tests.small_shop import FILES, write_files
 
@@ -37,6 +38,34 @@ def test_refresh_then_query_and_sql(spark, tmp_path, capsys, caplog, monkeypatch
     assert main(["query", "sales_for_region", "--input", stored, "--set", "region=XX"]) == 1
 
 
+def test_panels_and_sql_read_the_database_that_a_refresh_loaded(spark, tmp_path, capsys):
+    database = ["--database", embedded_database(spark, tmp_path)]
+    folder = write_files(tmp_path / "in", FILES)
+    assert main(["refresh", "--input", folder, *database, "--connections", "2"]) == 0
+    assert main(["query", "top_customers", *database, "--set", "count=1"]) == 0
+    assert printed(capsys) == [{"customer_unique_id": "u1", "total_sales": 250}]
+    assert main(["sql", *database, "SELECT count(*) AS n FROM raw_orders"]) == 0
+    assert printed(capsys) == [{"n": 13}]
+
+
+def test_queries_and_streams_take_the_format_of_the_exports(warehouse, tmp_path, capsys):
+    sales = 'order_id,order_status,order_purchase_timestamp\no1,"on\nhold",05/01/2018 10:00\n'
+    options = ["--input", write_files(tmp_path / "in", FILES | {"sales.txt": sales})]
+    options += ["--file", "orders=sales.txt", "--multiline", "--time-format", "dd/MM/yyyy HH:mm"]
+    assert main(["query", "scan_orders", *options]) == 0
+    (record,) = printed(capsys)
+    assert record["order_status"] == "on\nhold"
+    assert record["order_purchase_timestamp"].startswith("2018-01-05T10:00")
+
+    change = {"change_no": 1, "order_id": "o2", "order_purchase_timestamp": "06/01/2018 11:00"}
+    write_table(tmp_path / "orders" / "1.parquet", "order_updates", [change])
+    write_table(tmp_path / "payments" / "1.parquet", "payment_updates", [])
+    options += [f"--{kind}-changes={tmp_path / kind}s" for kind in ("order", "payment")]
+    assert main(["stream", "raw_orders", "--output", warehouse.root, *options]) == 0
+    bought = warehouse.read("raw_orders").select("order_purchase_timestamp")
+    assert rows_of(bought) == [(datetime(2018, 1, 5, 10),), (datetime(2018, 1, 6, 11),)]
+
+
 def test_a_stream_catches_up_and_ends(warehouse, tmp_path):
     change = {"change_no": 1, "changed_at": datetime(2025, 1, 1)}
     write_table(tmp_path / "feed" / "1.parquet", "payment_updates", [change, change])
@@ -51,6 +80,9 @@ def test_a_stream_catches_up_and_ends(warehouse, tmp_path):
         [],
         ["refresh", "--output", "somewhere"],
         ["refresh", "--input", "somewhere"],
+        ["query", "database_load", "--input", "somewhere"],
+        ["refresh", "--input", "somewhere", "--database", "jdbc:any", "--connections", "0"],
+        ["query", "scan_orders", "--input", "somewhere", "--file", "reviews=r.csv"],
         ["query", "no_such_query", "--input", "somewhere"],
         ["query", "top_customers", "--input", "somewhere", "--set", "colour=red"],
     ],

@@ -7,17 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.jobs import kept_table
 from ordermill.jobs.backfill import MonthlyRawOrders
 from ordermill.jobs.incremental import IncrementalSalesSummary
 from ordermill.jobs.quarantine import quarantine_orders
-from ordermill.jobs.refresh import refresh
+from ordermill.jobs.refresh import QUARANTINE, refresh
 from ordermill.jobs.upsert import MergedExport
-from ordermill.operators.shapes import money_as_double
+from ordermill.operators.shapes import money_as_double, stack
 from ordermill.queries import sql
 from ordermill.schemas import PAYMENTS
+from ordermill.sources import partitioned
+from ordermill.sources.export_format import ExportFormat
 from ordermill.sources.exports import read_changes, read_exports, read_versions
-from ordermill.sources.warehouse import StoredTable
+from ordermill.sources.warehouse import Draft, overwrite_with_nothing
 from tests.compare import assert_same, collected, rows_of, stated
 from tests.failures import Stopped, stopping
 from tests.shops import write_shop
@@ -34,7 +35,15 @@ def test_a_missing_export_aborts_the_refresh_before_any_write(spark, warehouse,
 def test_the_run_after_a_stopped_refresh_replaces_rows_and_columns(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "in", FILES)
     warehouse.replace("delivery_performance", spark.range(9))
-    with stopping(warehouse.table("sales_summary")), pytest.raises(Stopped):
+    publish = Draft.publish
+
+    def stop_at_the_second_table(draft):
+        if draft.target.endswith("sales_summary"):
+            raise Stopped
+        publish(draft)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Draft, "publish", stop_at_the_second_table)
         refresh(spark, folder, warehouse)
     assert warehouse.read("raw_orders").count() == 13
     assert warehouse.read("delivery_performance").count() == 9
@@ -49,16 +58,20 @@ def test_the_run_after_a_stopped_refresh_replaces_rows_and_columns(spark, wareho
     row = warehouse.read("raw_orders").where("order_id = 'o10'").first()
     assert (row.orders_note, row.customers_Note, row["sales.channel"]) == ("gift", "vip", "app")
     assert rows_of(warehouse.read("sales_summary"))[0][:5] == ("u1", "c10", "SP", 4, 320)
+    assert {path.name for path in Path(warehouse.root).iterdir()} == set(ROW_COUNTS)
 
 
-def test_a_refresh_reads_other_time_formats_and_reports_lost_lines(warehouse, tmp_path, caplog):
+def test_a_refresh_reads_other_time_formats_and_quarantines_broken_lines(warehouse, tmp_path):
     # The last line is corrupted on purpose.
     orders = 'order_id,order_purchase_timestamp\no03,05/01/2018 10:00\n"o04\n'
     folder = write_files(tmp_path / "in", FILES | {"shop_orders_export.csv": orders})
-    refresh(warehouse.spark, folder, warehouse, time_format="dd/MM/yyyy HH:mm")
+    with ExportFormat(time_format="dd/MM/yyyy HH:mm").in_force(warehouse.spark):
+        assert refresh(warehouse.spark, folder, warehouse)[QUARANTINE] == 1
     bought = warehouse.read("raw_orders").select("order_purchase_timestamp")
     assert rows_of(bought) == [(datetime(2018, 1, 5, 10),)]
-    assert "orders: 1 empty or malformed lines left out" in caplog.text
+    assert rows_of(warehouse.read(QUARANTINE)) == [
+        ("orders", "shop_orders_export.csv", 3, '"o04', "unclosed_quote")
+    ]
 
 
 def test_every_order_row_is_either_accepted_or_quarantined(spark, warehouse, odd_shop):
@@ -72,12 +85,13 @@ def test_every_order_row_is_either_accepted_or_quarantined(spark, warehouse, odd
 
 
 def test_merges_may_be_reordered_repeated_and_stopped(spark, warehouse, odd_shop, monkeypatch):
-    monkeypatch.setattr(kept_table, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(partitioned, "SMALL_BUCKET_BYTES", 1000)
+    monkeypatch.setattr(partitioned, "SMALL_BUCKETS", 4)
     merged = MergedExport(warehouse, read_exports(spark, odd_shop), PAYMENTS)
     versions = read_versions(spark, odd_shop, PAYMENTS)
     is_newer = F.dayofmonth("changed_at") >= 11
     merged.apply(versions.where(is_newer))
-    with stopping(merged.table), pytest.raises(Stopped):
+    with stopping(merged.table, "publish"), pytest.raises(Stopped):
         merged.apply(versions.where(~is_newer))
     merged.apply(versions.where(~is_newer))
     merged.apply(versions.where(~is_newer))
@@ -102,41 +116,40 @@ def moving_order(tmp_path):
     )
 
 
-def test_only_touched_people_are_written_and_a_stop_leaves_no_trace(spark, warehouse, moving_order):
+def test_a_moved_order_changes_both_people_and_a_stop_leaves_no_trace(spark, warehouse, moving_order):
     summary = IncrementalSalesSummary(warehouse, read_exports(spark, moving_order))
     changes = read_changes(spark, moving_order)
-    with stopping(summary.table, "revise"), pytest.raises(Stopped):
+    with stopping(summary.table, "stage"), pytest.raises(Stopped):
         summary.apply(*changes)
     assert summary.current().count() == 3
     summary.apply(*changes)
     sales = summary.current().select("customer_unique_id", "total_orders", "total_sales")
     assert rows_of(sales) == [("u2", 2, 3), ("u3", 1, 3)]
-    written = spark.read.parquet(f"{summary.table.folder}/_revisions/*")
-    assert rows_of(written.select("_replaces.*").dropna()) == [("u1",), ("u2",)]
+
+    # The export knows nothing of the move, yet a later batch must count o1 for its new owner.
+    restated = spark.sql("SELECT 'o2' AS order_id, 5L AS change_no, 9.00 AS payment_value")
+    summary.apply(changes[0].limit(0), stack([changes[1], restated]))
+    stored = spark.read.parquet(summary.table.folder)
+    assert rows_of(stored.select(*sales.columns)) == [("u2", 2, 10), ("u3", 1, 3)]
 
 
-def test_backfill_spares_other_months_and_finishes_a_stopped_run(
-    spark, warehouse, moving_order, monkeypatch
-):
+def test_backfill_spares_other_months_and_finishes_a_stopped_run(spark, warehouse, moving_order):
     by_month = MonthlyRawOrders(warehouse, read_exports(spark, moving_order))
     changes = read_changes(spark, moving_order)
-    replace_partitions = StoredTable.replace_partitions
-
-    def lose_the_months(table, rows, column, values):
-        replace_partitions(table, rows.limit(0), column, values)
-        raise Stopped
-
-    monkeypatch.setattr(StoredTable, "replace_partitions", lose_the_months)
-    with pytest.raises(Stopped):
+    january, february, march = (
+        Path(by_month.table.folder, f"sales_month=2024-0{month}-01") for month in (1, 2, 3)
+    )
+    with stopping(by_month.table, "publish"), pytest.raises(Stopped):
         by_month.backfill(*changes)
-    monkeypatch.undo()
-    march = Path(by_month.table.folder, "sales_month=2024-03-01")
+    # The stop came just when a month had lost its old files and not yet got the new ones.
+    overwrite_with_nothing(spark, str(february))
     files_before = sorted(march.iterdir())
 
     by_month.backfill(*changes)
-    assert rows_of(by_month.read().select("order_id", "sales_month")) == [
+    assert rows_of(spark.read.parquet(by_month.table.folder).select("order_id", "sales_month")) == [
         ("o1", date(2024, 2, 1)),
         ("o2", date(2024, 2, 1)),
         ("o3", date(2024, 3, 1)),
     ]
     assert sorted(march.iterdir()) == files_before
+    assert list(january.glob("*")) == []

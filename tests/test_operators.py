@@ -64,20 +64,15 @@ def test_salting_evens_out_the_tasks(at_scale):
     assert largest_task_share(salted) < 0.1
 
 
-@pytest.mark.parametrize("filter_words", [2, keys.MAX_FILTER_WORDS])
-def test_key_filters_are_exact_however_full_the_screen_is(at_scale, monkeypatch, filter_words):
-    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", filter_words)
+def test_key_filters_match_null_numbers_but_no_null_id(at_scale):
     identifier = F.when(F.col("id") != 400, F.md5(F.col("id").cast("string"))).alias("key")
     number = F.nullif(F.col("id") % 3, F.lit(0)).alias("number")
     rows = materialize(at_scale.range(20_000).select("id", identifier, number))
     wanted = materialize(rows.where("id % 100 = 0").select("key", "number"))
     matching = set(range(0, 20_000, 100)) - {400}
-    assert keys.screened(rows, wanted) is not rows
     assert [row[0] for row in rows_of(keys.with_keys(rows, wanted))] == sorted(matching)
     others = sorted(set(range(20_000)) - matching)
     assert [row[0] for row in rows_of(keys.without_keys(rows, wanted))] == others
-    if filter_words > 2:
-        assert keys.screened(rows, wanted).count() < 1500
 
 
 def test_repeats_are_dropped_before_the_shuffle_too(spark, capsys):

@@ -1,6 +1,9 @@
 """Reading and writing CSV files, stored tables, databases and JSON. All contents are made up."""
 
+import csv
 import gzip
+import io
+import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,11 +16,13 @@ from pyspark.sql.readwriter import DataFrameWriter
 from ordermill import scratch
 from ordermill.queries import audits, scans, sql
 from ordermill.schemas import CUSTOMERS, SALES_RECORD
-from ordermill.sources import files
-from ordermill.sources.csv_files import read_csv_files, read_multiline_csv
-from ordermill.sources.database import EMBEDDED, Database
+from ordermill.sources import files, partitioned
+from ordermill.sources.csv_files import read_csv_files
+from ordermill.sources.database import Database
+from ordermill.sources.export_format import ExportFormat
 from ordermill.sources.json_records import read_records, write_records
 from tests.compare import assert_same, collected, rows_of, stated
+from tests.databases import embedded_database
 from tests.small_shop import write_files
 
 FILE_CONTENTS = """
@@ -66,17 +71,67 @@ def test_awkward_header_names_become_distinct_columns(spark, tmp_path):
     }
 
 
-def test_values_may_span_lines_on_request(spark, tmp_path):
-    header = "customer_city,customer_id\n"
-    contents = {
-        "customers 2.csv": header + "NA,c3\n",
-        "customers 1.csv": header + '"a\nb",c2\n x,c1',
-    }
-    rows = read_multiline_csv(spark, write_files(tmp_path, contents), CUSTOMERS).orderBy("line_no")
-    assert collected(rows.select("customer_id", "customer_city", "customer_state")).rows == [
-        ("c2", "a\nb", None),
-        ("c1", " x", None),
-        ("c3", None, None),
+def test_a_file_with_line_breaks_in_its_values_is_split_and_loses_nothing(tiny_splits, tmp_path):
+    pick, text = random.Random(0), io.StringIO()
+    records = [
+        [f"c{number}", *["".join(pick.choices('a,"\n', k=4)) for _ in range(2)]]
+        for number in range(600)
+    ]
+    header = ["customer_id", "customer_city", "customer_state"]
+    csv.writer(text, lineterminator="\n").writerows([header, *records])
+    # The first record of the second file is corrupted on purpose.
+    broken = 'customer_id,customer_city\nx1,"never closed\nx2,5" nail\nx3,"b\nc"\n'
+    folder = write_files(tmp_path, {"customers 1.csv": text.getvalue(), "customers 2.csv": broken})
+    with ExportFormat(multiline=True).in_force(tiny_splits):
+        found = read_csv_files(tiny_splits, folder, CUSTOMERS)
+    assert read_csv_files(tiny_splits, folder).lines.rdd.getNumPartitions() > 5
+    assert collected(found.rows(CUSTOMERS).orderBy("line_no").select(*header)).rows == [
+        *map(tuple, records),
+        ("x2", '5" nail', None),
+        ("x3", "b\nc", None),
+    ]
+    assert rows_of(found.malformed_lines().select("line_text")) == [('x1,"never closed',)]
+
+
+def test_read_line_by_line_both_halves_of_a_broken_record_are_set_aside(spark, tmp_path):
+    text = 'customer_id,customer_city,customer_state\nc1,"a\nb",SP\nc2,x,RJ\n'
+    found = read_csv_files(spark, write_files(tmp_path, {"customers.csv": text}), CUSTOMERS)
+    assert rows_of(found.rows(CUSTOMERS).select("customer_id")) == [("c2",)]
+    assert rows_of(found.malformed_lines().select("line_text")) == [('b",SP',), ('c1,"a',)]
+
+
+def test_any_number_of_extra_columns_is_kept_but_a_headless_file_adds_none(spark, tmp_path):
+    extra = [f"x{number:04d}" for number in range(1200)]
+    contents = {"customers/a.csv": ",".join(["customer_id", *extra]), "customers/b.csv": "c1,u1"}
+    found = read_csv_files(spark, write_files(tmp_path, contents), CUSTOMERS)
+    assert found.extra_names(CUSTOMERS) == extra
+
+
+# The last line is corrupted on purpose.
+MIXED_FOLDER = {
+    "orders [1].csv": "order_id\no1\n",
+    "customers_with_orders.csv": "customer_id\nc1\n",
+    "notes.csv": "note\n",
+    "reviews/r.csv": 'stars\n5\n"4\n',
+}
+
+
+def test_a_file_belongs_to_one_source_only(spark, tmp_path):
+    folder = write_files(tmp_path, MIXED_FOLDER)
+    with pytest.raises(ValueError, match="customers_with_orders.csv may be any of"):
+        scans.scan_orders(spark, folder)
+    with ExportFormat(file_sources={"customers_with_orders.csv": "customers"}).in_force(spark):
+        assert rows_of(scans.scan_orders(spark, folder).select("order_id")) == [("o1",)]
+        assert rows_of(scans.scan_customers(spark, folder).select("customer_id")) == [("c1",)]
+
+
+def test_the_audit_covers_every_file_whatever_sources_are_unknown_or_absent(spark, tmp_path):
+    audit = audits.csv_file_audit(spark, write_files(tmp_path, MIXED_FOLDER))
+    assert rows_of(audit.drop("missing_columns", "short_lines", "empty_lines")) == [
+        ("customers|orders", "customers_with_orders.csv", 1, 0, "customer_id"),
+        ("orders", "orders [1].csv", 1, 0, ""),
+        ("reviews", "r.csv", 1, 1, "stars"),
+        ("unknown", "notes.csv", 0, 0, "note"),
     ]
 
 
@@ -89,38 +144,49 @@ def keyed_rows(spark, values):
     return spark.sql(f"VALUES {values}").toDF("id", "number", "note")
 
 
-def test_revisions_replace_delete_and_add_by_key(spark, warehouse):
-    table = warehouse.table("notes")
-    assert table.replace(keyed_rows(spark, "('a', 1, 'x'), ('a', null, 'x'), ('b', 1, 'x')")) == 3
+def edit(table, keys, rows):
+    table.stage(keys.drop("note"), rows)
+    table.publish()
+    return rows_of(table.spark.read.parquet(table.folder).drop("key_bucket"))
+
+
+def test_edits_replace_delete_and_add_by_key_for_any_reader(spark, tmp_path):
+    table = partitioned.KeyedTable(spark, str(tmp_path / "notes"), ["id"])
+    table.create(keyed_rows(spark, "('a', 1, 'x'), ('a', null, 'x'), ('b', 1, 'x')"))
     first = keyed_rows(spark, "('a', null, 'y'), ('a', null, 'z'), ('c', 1, 'y')")
-    table.revise(first.drop("note"), first, 1)
-    table.revise(keyed_rows(spark, "('b', 1, ''), ('c', 1, '')").drop("note"), first.limit(0), 2)
+    kept = [("a", 1, "x"), ("a", None, "y"), ("a", None, "z")]
+    assert edit(table, first, first) == [*kept, ("b", 1, "x"), ("c", 1, "y")]
+    assert edit(table, keyed_rows(spark, "('b', 1, ''), ('c', 1, '')"), first.limit(0)) == kept
+    assert edit(table, keyed_rows(spark, "('a', 1, ''), ('a', null, '')"), first.limit(0)) == []
 
-    current = [("a", 1, "x"), ("a", None, "y"), ("a", None, "z")]
-    assert rows_of(table.read()) == current
-    assert rows_of(table.read(through=1)) == [*current, ("b", 1, "x"), ("c", 1, "y")]
-    table.compact()
-    assert (table.revision(), rows_of(table.read())) == (2, current)
-    table.replace(spark.range(1))
-    assert (table.revision(), rows_of(table.read())) == (0, [(0,)])
 
+def test_a_lookup_and_an_edit_touch_only_the_bucket_of_their_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_BUCKET_BYTES", 1)
+    monkeypatch.setattr(partitioned, "SMALL_BUCKETS", 8)
+    table = partitioned.KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(200).selectExpr("string(id) AS id", "1 AS number", "'x' AS note"))
+    before, changed = set(tmp_path.glob("key_bucket=*/part-*")), keyed_rows(spark, "('7', 1, 'y')")
+    found = table.lookup(changed.select("id"))
+    assert (len(before), len(found.inputFiles()), rows_of(found)) == (8, 1, [("7", 1, "x")])
+    assert ("7", 1, "y") in edit(table, changed, changed)
+    assert len(before ^ set(tmp_path.glob("key_bucket=*/part-*"))) == 2
 
-def test_an_unfinished_write_is_never_read(spark, warehouse):
+
+def test_a_failed_write_leaves_the_old_table_and_no_draft(spark, warehouse):
     table = warehouse.table("numbers")
     failing = spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stopped")))
+    with pytest.raises(FileNotFoundError):
+        table.read()
     table.replace(spark.range(2))
-    with pytest.raises(Exception, match="stopped"):
-        table.rewrite(failing.toDF("id"), 1)
-    assert rows_of(table.read()) == [(0,), (1,)]
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing.toDF("id"))
-    with pytest.raises(FileNotFoundError):
-        table.read()
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert not list(Path(warehouse.root).glob("_draft-*/part-*"))
 
 
 @pytest.fixture
-def database(spark):
-    return Database(spark, EMBEDDED, connections=3)
+def database(spark, tmp_path):
+    return Database(spark, embedded_database(spark, tmp_path), connections=3)
 
 
 def test_rows_come_back_from_the_database_unchanged(spark, database):

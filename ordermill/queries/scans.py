@@ -8,10 +8,11 @@ from ordermill.functions.times import parsed_times
 from ordermill.queries.inputs import query
 from ordermill.schemas import CUSTOMERS, ITEMS, LINE_NO, ORDERS, PAYMENTS, Source
 from ordermill.sources.csv_files import read_csv_files
+from ordermill.sources.exports import with_iso_times
 
 
 def _scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    rows = read_csv_files(spark, folder, source).rows(source)
+    rows = with_iso_times(read_csv_files(spark, folder, source).rows(source), source)
     return rows.withColumns(parsed_times(source.times)).drop(LINE_NO)
 
 

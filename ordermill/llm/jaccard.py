@@ -1,9 +1,9 @@
 """An exact Jaccard self-join on word shingles: the grouped prefix join (Bouros et al., 2012).
 
 Two sets can only be similar if their prefixes, their rarest shingles, meet. Documents with the same
-prefix and size are collapsed into a group, pairs of groups are filtered by size and position, and
-only then expanded into pairs of members, whose whole sets are compared. Documents with the same
-set count as one member.
+prefix and size are collapsed into a group. Pairs of groups are filtered by size, position and bit
+signature, and only then expanded into pairs of members, whose whole sets are compared. No filter
+can lose a link. Documents with the same set count as one member.
 
 Letters A to Z are lower-cased and words end at ASCII white space. A text with fewer words than a
 shingle is one shingle. A text without words has an empty set and is similar to nothing. Rows that
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import document_key, keeps_only_result, with_totals
-from ordermill.llm.shingle_sets import ordered_shingle_sets
+from ordermill.llm.shingle_sets import SIGNATURE_WORDS, ordered_shingle_sets
 from ordermill.operators.components import connected_components
 from ordermill.operators.dedup import first_rows
 from ordermill.scratch import materialize
@@ -103,9 +103,9 @@ def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
         links.select("one", "other").union(placed.select("member", "component"))
     )
     return materialize(
-        placed.join(roots, F.col("member") == F.col("node"), "left").select(
-            "set_key", "group", "member", F.coalesce("root", "member").alias("component")
-        )
+        placed.join(roots, F.col("member") == F.col("node"), "left")
+        .withColumn("component", F.coalesce("root", "member"))
+        .select(placed.columns)
     )
 
 
@@ -132,14 +132,14 @@ class _GroupedJoin:
         prefixed = sets.where(F.col("set_key").isNotNull()).withColumn(
             "prefix", F.slice("shared", 1, F.size("shared") - needed + 1)
         )
+        alike = ["size", "shared", "prefix"]
         distinct = materialize(
-            prefixed.groupBy("size", F.size("shared").alias("shared"), "prefix", "set_key").agg(
-                F.min("row").alias("member")
-            )
+            prefixed.withColumn("shared", F.size("shared"))
+            .groupBy(*alike, "set_key", "signature")
+            .agg(F.min("row").alias("member"))
         )
-        alike = ["size", "shared", "prefix"]
         groups = materialize(distinct.groupBy(alike).agg(F.min("member").alias("group")))
-        members = materialize(distinct.join(groups, alike).select("set_key", "group", "member"))
+        members = materialize(distinct.join(groups, alike).drop(*alike))
         return cls(sets, groups, members, exact)
 
     def pairs_with_hubs(self) -> DataFrame:
@@ -165,33 +165,33 @@ class _GroupedJoin:
     def pairs_across(self, placed: DataFrame) -> DataFrame:
         """All pairs of members in different components that pass the filters.
 
-        Under each shingle, the groups of its main component meet only those outside it.
+        A posting is not tried against all others of its shingle. It asks only for the sizes that
+        can reach the threshold with it, and from the main component only for those outside it.
         """
-        parts = placed.select("group", "component").distinct()
-        postings = self._postings(materialize(self.groups.join(parts, "group")))
-        contested = materialize(
-            postings.groupBy("shingle", "component")
-            .agg(F.count("*").alias("groups"), F.max(self._may_be_smaller()).alias("is_open"))
-            .groupBy("shingle")
-            .agg(
-                F.max_by("component", "groups").alias("main"),
-                (F.max("is_open") & (F.count("*") > 1)).alias("is_open"),
-            )
-            .where("is_open")
+        postings = self._contested_postings(placed)
+        part = F.struct("size", "group", "component", "rest", "shared", "signature")
+        smaller = postings.where(self._may_be_smaller()).select(
+            "shingle", F.struct("size", "in_main").alias("kind"), part.alias("a")
+        )
+        kinds = materialize(smaller.groupBy("shingle").agg(F.collect_set("kind").alias("kinds")))
+
+        def is_wanted(kind: Column) -> Column:
+            size, is_inside = kind["size"], kind["in_main"] & F.col("in_main")
+            in_reach = self._suffices(F.col("rest"), F.col("size") + size)
+            return (size <= F.col("size")) & in_reach & ~is_inside
+
+        larger = postings.join(kinds, "shingle").select(
+            "shingle", F.explode(F.filter("kinds", is_wanted)).alias("kind"), part.alias("b")
         )
-        postings = materialize(
-            postings.join(contested, "shingle").select(
-                *postings.columns, (F.col("component") == F.col("main")).alias("in_main")
-            )
+        differing = sum(
+            F.bit_count(F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]))
+            for word in range(SIGNATURE_WORDS)
         )
-        meets = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_main"))))
-        part = F.struct("size", "group", "component", "rest")
-        smaller = postings.where(self._may_be_smaller()).withColumn("in_main", meets)
+        at_most = F.least("a.rest", F.floor((F.col("a.shared") + F.col("b.shared") - differing) / 2))
         part_pairs = (
-            smaller.select("shingle", "in_main", part.alias("a"))
-            .join(postings.select("shingle", "in_main", part.alias("b")), ["shingle", "in_main"])
+            smaller.join(larger, ["shingle", "kind"])
             .where((F.col("a") < F.col("b")) & (F.col("a.component") != F.col("b.component")))
-            .where(self._suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size")))
+            .where(self._suffices(at_most, F.col("a.size") + F.col("b.size")))
             .select(*[F.struct(f"{side}.group", f"{side}.component").alias(side) for side in "ab"])
             .distinct()
         )
@@ -220,12 +220,31 @@ class _GroupedJoin:
             .select("one", "other", (overlap / (sizes - overlap)).alias("similarity"))
         )
 
+    def _contested_postings(self, placed: DataFrame) -> DataFrame:
+        """The postings of each group and `component`, under the shingles where components meet.
+
+        `in_main` marks those of the component that has most groups under the shingle. Postings that
+        stand for several members have no `signature`.
+        """
+        signature = F.when(F.count("*") == 1, F.first("signature")).alias("signature")
+        parts = placed.groupBy("group", "component").agg(signature)
+        postings = self._postings(materialize(self.groups.join(parts, "group")))
+        contested = materialize(
+            postings.groupBy("shingle", "component")
+            .agg(F.count("*").alias("groups"))
+            .groupBy("shingle")
+            .agg(F.max_by("component", "groups").alias("main"), F.count("*").alias("components"))
+            .where(F.col("components") > 1)
+        )
+        in_main = (F.col("component") == F.col("main")).alias("in_main")
+        return materialize(postings.join(contested, "shingle").select(*postings.columns, in_main))
+
     @staticmethod
     def _postings(groups: DataFrame) -> DataFrame:
         """A row per prefix `shingle`, with the `rest` of the set: that shingle and all later."""
         exploded = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         rest = (F.col("shared") - F.col("place")).cast("long")
-        return exploded.withColumn("rest", rest).drop("prefix", "place", "shared")
+        return exploded.withColumn("rest", rest).drop("prefix", "place")
 
     def _may_be_smaller(self) -> Column:
         """Whether a posting is early enough to be where a set first meets one at least as large."""

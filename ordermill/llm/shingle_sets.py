@@ -27,6 +27,8 @@ from ordermill.llm.arrays import (
     bounds_of,
     find,
     from_binary,
+    from_matrix,
+    owners_of,
     slices,
     tally,
     to_binary,
@@ -41,8 +43,14 @@ BLOCK_BYTES = 4 * 2**20
 # What a row weighs in a block besides its text.
 ROW_BYTES = 32
 
+# A signature has this many 64-bit words. Each shingle flips one of its bits.
+SIGNATURE_WORDS = 8
+
 _COUNTS = "block long, bucket long, names binary, counts binary"
-_SETS = f"key {KEY_TYPE}, repeats long, size long, set_key binary, shared array<long>"
+_SETS = (
+    f"key {KEY_TYPE}, repeats long, size long, set_key binary, shared array<long>, "
+    "signature array<long>"
+)
 
 
 def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -50,7 +58,8 @@ def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fractio
 
     If enough of its shingles occur elsewhere for it to reach `threshold` with any other document,
     `shared` lists those, rarest first, and `set_key` is a 128-bit digest of the whole set.
-    Otherwise `shared` is empty and `set_key` is null.
+    Otherwise `shared` is empty and `set_key` is null. Two lists of shared shingles differ in at
+    least as many shingles as their `signature` does in bits.
     """
     weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -135,6 +144,9 @@ class _Counter:
             ordered = shingles[own][np.argsort(counts[own], kind="stable")]
             shared[shared_bounds[row] : shared_bounds[row + 1]] = ordered[-shared_counts[row] :]
             set_keys[row] = xxhash.xxh3_128_digest(shingles[own])
+        signatures = np.zeros((len(sizes), SIGNATURE_WORDS), np.int64)
+        word = (shared >> 6) % SIGNATURE_WORDS
+        np.bitwise_xor.at(signatures, (owners_of(shared_bounds), word), 1 << (shared & 63))
         return pa.table(
             {
                 "key": docs["key"],
@@ -142,6 +154,7 @@ class _Counter:
                 "size": sizes,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "shared": to_lists(shared, shared_bounds),
+                "signature": from_matrix(signatures),
             }
         )
 

@@ -24,7 +24,7 @@ from ordermill.sources.warehouse import KEY_BUCKET, overwrite, overwrite_with_no
 
 # A large table has buckets of this size. A smaller one has up to `SMALL_BUCKETS` smaller ones.
 BUCKET_BYTES = 128 * 2**20
-SMALL_BUCKET_BYTES = 96 * 2**10
+SMALL_BUCKET_BYTES = 16 * 2**10
 SMALL_BUCKETS = 64
 
 # Up to this many ids are also handed to the scan, which then skips the pages that lack them.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,13 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = end
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into `slices` of their `text`."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            yield batch[part]
+
+
 def in_slices(measure: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
     """Apply a function with one result per text to a slice of the texts at a time."""
     return np.concatenate([measure(texts[part]) for part in slices(texts)] or [measure(texts)])

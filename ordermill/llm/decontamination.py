@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
 Seeds are the rare word trigrams of the items. The passages around them in the documents are joined
-to the items that have the same seed, and each such pair is scored by Smith-Waterman alignment. Words
-are compared without case and punctuation.
+to the items that have the same seed, and each such pair is scored by Smith-Waterman alignment.
+Words are compared without case and punctuation.
 
 A trigram is rare if its words, counted over the whole corpus, would seldom meet by chance. Its own
 count is not used, because an item that was copied a million times must still be found. Every item
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.alignment import MATCH, smith_waterman
-from ordermill.llm.arrays import bounds_of, find, ranges, slices, to_lists
+from ordermill.llm.arrays import bounds_of, find, ranges, sliced, to_lists
 from ordermill.llm.frames import KEY_TYPE, document_key, keeps_only_result, with_totals
 from ordermill.llm.words import folded_words, word_grams
 from ordermill.scratch import materialize, materialize_measured
@@ -129,7 +129,7 @@ def _distinct_items(items: DataFrame) -> DataFrame:
     """Each distinct sequence of `item_words`, with its `grams`, `length` and an `item` number."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in sliced(batches):
             words = folded_words(rows["text"])
             hashes = words.hashes()
             grams = to_lists(*word_grams(hashes, words.bounds, SEED_WORDS))
@@ -158,8 +158,8 @@ def _word_bits(docs: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
     def counted(vocabulary: np.ndarray) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(len(vocabulary) + 1, np.int64)
-            for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-                words = folded_words(texts)
+            for rows in sliced(batches):
+                words = folded_words(rows["text"])
                 places = find(words.spelling_hashes(), vocabulary)
                 np.add.at(counts, places, np.bincount(words.indices))
             # All other words are counted under null.
@@ -210,7 +210,7 @@ def _passages(docs: DataFrame, block: pa.Table) -> DataFrame:
     seeds, reaches = block["seed"].to_numpy(), block["reach"].to_numpy()
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in sliced(batches):
             words = folded_words(rows["text"])
             hashes = words.hashes()
             grams, gram_bounds = word_grams(hashes, words.bounds, SEED_WORDS)

@@ -38,7 +38,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """Each row's `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of equal texts, the one with the most characters as written is kept, then the lowest id. The
-    digest, of the text without white space, is for comparing with other corpora and decides nothing.
+    digest of the text without white space is for comparing corpora, and decides nothing here.
     """
     bare = reduce(F.replace, map(F.lit, WHITE_SPACE), F.coalesce("text", F.lit("")))
     texts = docs.select(
@@ -103,8 +103,8 @@ def _paired(named: DataFrame) -> DataFrame:
 def _named(pieces: DataFrame) -> tuple[DataFrame, int]:
     """Replace each `content` by its `name`. Also returns the most pieces that any text has.
 
-    The sort runs over the hash first, which keeps the sampled range bounds small. A frequent content
-    is cut over several ranges; each names it, and the lowest of those names then holds for all.
+    Sorting by the hash first keeps the sampled range bounds small. A frequent content is cut over
+    several ranges; each names it, and the lowest of those names then holds for all.
     """
     anywhere = F.xxhash64("key", "place", F.spark_partition_id())
     ranked, measured = materialize_measured(

@@ -187,11 +187,11 @@ class _GroupedJoin:
             F.bit_count(F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]))
             for word in range(SIGNATURE_WORDS)
         )
-        at_most = F.least("a.rest", F.floor((F.col("a.shared") + F.col("b.shared") - differing) / 2))
+        in_common = F.floor((F.col("a.shared") + F.col("b.shared") - differing) / 2)
         part_pairs = (
             smaller.join(larger, ["shingle", "kind"])
             .where((F.col("a") < F.col("b")) & (F.col("a.component") != F.col("b.component")))
-            .where(self._suffices(at_most, F.col("a.size") + F.col("b.size")))
+            .where(self._suffices(F.least("a.rest", in_common), F.col("a.size") + F.col("b.size")))
             .select(*[F.struct(f"{side}.group", f"{side}.component").alias(side) for side in "ab"])
             .distinct()
         )

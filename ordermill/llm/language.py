@@ -119,7 +119,8 @@ def _declaration_likelihoods(evidence: DataFrame, languages: Sequence[str]) -> D
     likelihoods = []
     for index, language in enumerate(languages):
         expected = F.when(F.col("declared") == language, DECLARATION_TRUST).otherwise(mistaken)
-        likely = (F.col("own")[index] + PRIOR_PAGES * expected) / (all_declaring[index] + PRIOR_PAGES)
+        pages = F.col("own")[index] + PRIOR_PAGES * expected
+        likely = pages / (all_declaring[index] + PRIOR_PAGES)
         likelihoods.append(F.when(declares, likely).otherwise(1.0))
     return counts.select("declared", F.array(*likelihoods).alias("by_declaration"))
 
@@ -135,7 +136,8 @@ def _host_priors(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
         .withColumn("suffix", F.substring_index("host", ".", -1)),
         pages=pages,
     )
-    hosts = with_totals(materialize(with_totals(hosts, "domain", in_domain=pages)), "suffix", in_suffix=pages)
+    hosts = materialize(with_totals(hosts, "domain", in_domain=pages))
+    hosts = with_totals(hosts, "suffix", in_suffix=pages)
     overall = [(count + 1) / (sum(crawl["pages"]) + len(languages)) for count in crawl["pages"]]
     is_home = [F.col("suffix").isin(*COUNTRY_SUFFIXES.get(each, ())) for each in languages]
     prior = _scaled(

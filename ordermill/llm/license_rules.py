@@ -46,7 +46,8 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_VERSION = r"(?: licenses?)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?"
+_PUBLISHER = r" as published by the free software foundation(?: either)?"
+_VERSION = rf"(?: licenses?)?(?:{_PUBLISHER})?(?: version| v)? ?"
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
 _GPL = r"(?:gnu )?(?:general public license(?: gpl)?|gpl)v?"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)v?"
@@ -130,15 +131,14 @@ SENTENCES = {
     "copyright": r"\bcopyright (?:c )?\d{4}",
 }
 
+_BSD = "bsd-permission bsd-source? bsd-binary"
+_ANY_GRANT = "other-grant|mit-permission|isc-permission|bsd-permission"
+
 # Tried in this order. The sentences that a rule matches are used up.
 RULES = (
-    Rule(
-        "BSD-4-Clause",
-        "permissive",
-        "bsd-permission bsd-source? bsd-binary bsd-advertising bsd-endorsement as-is?",
-    ),
-    Rule("BSD-3-Clause", "permissive", "bsd-permission bsd-source? bsd-binary bsd-endorsement as-is?"),
-    Rule("BSD-2-Clause", "permissive", "bsd-permission bsd-source? bsd-binary as-is?"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement as-is?"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement as-is?"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD} as-is?"),
     Rule("MIT", "permissive", "mit-permission mit-condition as-is?"),
     Rule("MIT-0", "permissive", "mit-permission as-is"),
     Rule("ISC", "permissive", "isc-permission as-is"),
@@ -146,7 +146,7 @@ RULES = (
     Rule("Apache-2.0", "permissive", "Apache-2.0? apache-compliance apache-copy? apache-as-is"),
     *[Rule(name, category, f"{name} no-warranty|as-is?") for name, category, _ in NAMES],
     Rule("LicenseRef-Public-Domain", "public_domain", "public-domain"),
-    Rule("LicenseRef-Unknown", "unknown", "other-grant|mit-permission|isc-permission|bsd-permission"),
+    Rule("LicenseRef-Unknown", "unknown", _ANY_GRANT),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "all-rights|no-copying"),
 )
 

@@ -27,7 +27,7 @@ _ANY_NAME = "(?:" + "|".join(spelling for _, _, spelling in known.NAMES) + r")\b
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, its sorted `licenses`, their strictest `category`, and `sentence_ids`."""
+    """Each row's `doc_id`, sorted `licenses`, their strictest `category`, and `sentence_ids`."""
     sentences = F.when(_has_cue(F.col("lowered")), F.split("lowered", _SENTENCE_END))
     telling = F.transform(F.filter(F.coalesce(sentences, F.array()), _has_cue), _normalised)
     strictest = F.coalesce(F.array_max("matched.strictness"), F.lit(0))

@@ -1,8 +1,8 @@
 """The main text of web pages, by the distribution of text over line blocks (Chen, 2010).
 
 A page is stripped to lines, and the borders between its layout elements become blank lines, so that
-minified and indented markup look alike. Text lengths are summed over a sliding window of lines. Main
-text starts where the sums surge and ends where they dive back to nothing.
+minified and indented markup look alike. Text lengths are summed over a sliding window of lines.
+Main text starts where the sums surge and ends where they dive back to nothing.
 
 A null or empty page, or one with nothing but menus and the like, gives an empty text. Of stretches
 that weigh the same, the first is the article.

@@ -110,7 +110,7 @@ class _Reader:
     def read(self, source: str) -> None:
         place = self.stack[-1][1]
         if source and place.is_shown:
-            self.pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("�", source)), place))
+            self.pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)), place))
             self.after_break &= source.isspace()
 
     def open(self, tag: str, attributes: str, number: int) -> None:

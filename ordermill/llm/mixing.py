@@ -145,8 +145,8 @@ def _routes(
 
 def _ranges(measured: DataFrame, routes: DataFrame) -> DataFrame:
     """Per pattern, the `ranges` of draws that are taken: one for each source in each pass."""
-    units = measured.where(F.col("size") > 0).groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    ordered = OrderedRows.of(units, ["pattern"], ["draw"])
+    units = measured.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
+    ordered = OrderedRows.of(units.where(F.col("size") > 0), ["pattern"], ["draw"])
     lined_up = materialize(ordered.with_running(before=sum_before(F.col("size"))).rows).join(
         F.broadcast(routes), "pattern"
     )

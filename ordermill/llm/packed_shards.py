@@ -106,8 +106,9 @@ class Shard:
             count = min(stop, self.block_starts[block + 1]) - start
             rows_before, skipped = divmod(start - self.block_starts[block], LANES)
             rows, row_bytes = -(-(skipped + count) // LANES), 8 * self.bits
-            packed = self._read(self.block_offsets[block] + rows_before * row_bytes, rows * row_bytes)
-            found.append(unpack(packed, self.bits)[skipped : skipped + count])
+            offset = self.block_offsets[block] + rows_before * row_bytes
+            ids = unpack(self._read(offset, rows * row_bytes), self.bits)
+            found.append(ids[skipped : skipped + count])
             start += count
         return np.concatenate(found)
 
@@ -116,7 +117,7 @@ class Shard:
         return self.tokens(self.starts[place], self.starts[place + 1])
 
     def blocks(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Block by block: the document ids, the token ids, and the documents' bounds in the shard."""
+        """Each block's document ids, token ids, and the documents' bounds in the shard."""
         firsts = np.searchsorted(self.starts, self.block_starts)
         for first, end in zip(firsts, firsts[1:]):
             bounds = self.starts[first : end + 1]

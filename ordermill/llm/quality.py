@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to probabilities.
+"""A quality classifier: calibrated kernel ridge regression on document statistics.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit needs
 only the normal equations, which every partition sums over its own labelled rows. No row is sampled.

@@ -5,8 +5,8 @@ Instead, documents are dealt into blocks of bounded size, and shingles into as m
 block sends each bucket its own counts, four bytes naming a shingle, and hears back only about those
 that occur more than once. A shingle in a third of all documents thus costs one entry per block.
 
-Shingles are 64-bit hashes. Two that share their short name in a bucket share a count, which can only
-make them look commoner, and any order that all documents agree on keeps a prefix filter exact.
+Shingles are 64-bit hashes. Two that share their short name in a bucket share a count, which can
+only make them look commoner, and any order that all documents agree on keeps a prefix filter exact.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fractio
 def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that repeat both id and text share a block, so each batch sends only one of them."""
     for batch in batches:
-        keys = pa.Table.from_struct_array(batch["key"]).append_column("row", [np.arange(len(batch))])
+        keys = pa.Table.from_struct_array(batch["key"]).append_column("row", [range(len(batch))])
         merged = keys.group_by(["doc_id", "variant"], use_threads=False).aggregate(
             [("row", "min"), ("row", "count")]
         )
@@ -168,5 +168,5 @@ class _Counter:
         return np.concatenate(sets), bounds_of([len(each) for each in sets])
 
     def _names(self, shingles: np.ndarray) -> np.ndarray:
-        """Each shingle's bucket in the upper half of an integer, and its name there in the lower."""
+        """Each shingle's bucket in the upper half of an integer, and its name in the lower."""
         return (shingles >> 32) % self.buckets << 32 | shingles & 0xFFFFFFFF

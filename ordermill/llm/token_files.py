@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermill.llm.arrays import slices, to_binary
+from ordermill.llm.arrays import sliced, to_binary
 from ordermill.llm.encoding import Encoder
 from ordermill.llm.packed_shards import Shard, bits_for, write_shard
 from ordermill.sources import files
@@ -51,9 +51,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
             kept["encoder"] = Encoder(kept["definition"])
         encoder, number = kept["encoder"], TaskContext.get().partitionId()
         blocks = (
-            (batch["doc_id"][part], *encoder.encode(batch["text"][part], end_id))
-            for batch in chain([first], batches)
-            for part in slices(batch["text"])
+            (rows["doc_id"], *encoder.encode(rows["text"], end_id))
+            for rows in sliced(chain([first], batches))
         )
         name = f"{number:06d}-{uuid4().hex[:12]}.bin"
         store, path = FileSystem.from_uri(shards)
@@ -81,11 +80,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each `shard` with its `file`, `documents`, `tokens` and `start`, the tokens before it."""
     shards = spark.read.schema(_MANIFEST).parquet(files.join(folder, "manifest"))
-    return shards.withColumn("start", F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens"))
+    end = F.sum("tokens").over(Window.orderBy("shard"))
+    return shards.withColumn("start", end - F.col("tokens"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, `start` in the corpus, and `ids` as little-endian 32-bit integers."""
+    """Each document's `doc_id`, `start` in the corpus, and `ids` as little-endian uint32."""
     shards = _shard_folder(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

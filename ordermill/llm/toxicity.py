@@ -9,7 +9,6 @@ text gets that class as its score; without labels, 0.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -19,7 +19,7 @@ BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _NOT_OF_A_WORD = regex.compile(r"[^\p{L}\p{M}\p{N}\n]+")
-_WRITTEN_WITHOUT_BLANKS = regex.compile(r"[぀-ヿ㐀-鿿]")
+_WRITTEN_WITHOUT_BLANKS = regex.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 
 # 2^64 divided by the golden ratio, the usual multiplier for spreading bits.
 SPREADER = np.uint64(0x9E3779B97F4A7C15)

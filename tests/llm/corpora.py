@@ -51,7 +51,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, and null, repeated and conflicting ids."""
     prose = Prose(99)
     twice, nameless = prose.text(40), prose.text(40)
-    texts = [None, None, "", " \t\r\n\x0b\x0c", " ", "…", "東京 😀 Ünï\x00code", "x" * 50_000]
+    texts = [None, None, "", " \t\r\n\x0b\x0c", "\u00a0", "…", "東京 😀 Ünï\x00code", "x" * 50_000]
     return [
         *enumerate([*texts, prose.text(400_000)], first_id),
         (first_id + 20, twice),

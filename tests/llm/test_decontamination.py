@@ -1,4 +1,4 @@
-"""Planted, edited and partial copies of benchmark items, and alignment against its textbook form."""
+"""Whole, edited and partial copies of benchmark items, and alignment against its textbook form."""
 
 import numpy as np
 import pytest

@@ -16,7 +16,7 @@ permitted provided that the following conditions are met:
 ADVERTISING = "3. All advertising materials mentioning features of it must name us.\n"
 ENDORSEMENT = "4. Neither name may be used to endorse or promote products derived from it.\n"
 PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy of it.\n"
-CONDITION = "The above copyright notice and this permission notice shall be included in all copies.\n"
+CONDITION = "The above copyright notice and this permission notice shall be included in copies.\n"
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GPL_HEADER = """/* This program is free software; you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
@@ -29,7 +29,7 @@ CASES = [
     (NOTICE + "Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "noncommercial"),
     ("Available under a Creative Commons Attribution-ShareAlike licence", ["CC-BY-SA"], "copyleft"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     (GPL_HEADER, ["GPL-2.0-or-later"], "copyleft"),
     ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1-only OR MIT", ["LGPL-2.1-only", "MIT"], "weak_copyleft"),

@@ -44,15 +44,16 @@ def test_only_the_article_is_kept(layout):
 
 def test_blocks_are_decoded_and_their_white_space_is_folded():
     page = """<article><header><h1><a href="/">A &amp; B</a></h1><p>By someone</p></header>
-        <p> x&lt;p&gt;&#233;&#x1F600;&nbsp; un<b>bro</b>ken\n\t1 < 2 &amp;lt; <br><p><b>No</article>"""
+        <p> x&lt;p&gt;&#233;&#x1F600;&nbsp; un<b>bro</b>ken\n\t1 < 2 &amp;lt; <br>
+        <p><b>No</article>"""
     assert article_of(page) == "A & B\n\nx<p>é😀 unbroken 1 < 2 &lt;\n\nNo"
 
 
-PIECES = "<div> </div> <p> </p> <nav> <article> </article> <br> <!-- --> < > = \" ' </b> text &#".split()
+PIECES = "<div> </div> <p> </p> <nav> <article> </article> <br> <!-- --> < > = \" ' </b> text &#"
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*PIECES, "<a href=x>", " ", "9" * 5000])).map("".join))
+@given(st.lists(st.sampled_from([*PIECES.split(), "<a href=x>", " ", "9" * 5000])).map("".join))
 def test_any_markup_gives_trimmed_blocks(page):
     text = article_of(page)
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
@@ -112,7 +113,8 @@ def test_text_decides_when_it_can_and_the_other_evidence_when_it_cannot(at_scale
         (None, None, "en"),
     ]
     rows = [(n, *case[:2]) for n, case in enumerate(crawl + cases)]
-    found = identify_languages(pages(at_scale, [*rows, rows[-1]]), model).orderBy("page_id").collect()
+    found = identify_languages(pages(at_scale, [*rows, rows[-1]]), model)
+    found = found.orderBy("page_id").collect()
     assert [row.lang for row in found] == [case[2] for case in crawl + cases] + ["en"]
     assert all(1 / 3 <= row.confidence <= 1 for row in found)
     assert [tuple(row[4:]) for row in found[100:102]] == [
@@ -127,11 +129,13 @@ def test_a_declaration_that_every_page_makes_counts_for_little(spark, model):
         for code, prose in TONGUES.items()
         for n in range(1, 30)
     ]
-    found = identify_languages(pages(spark, [*rows, (0, "http://de.example/", page("", "en"))]), model)
+    rows.append((0, "http://de.example/", page("", "en")))
+    found = identify_languages(pages(spark, rows), model)
     assert found.where("page_id = 0").first().lang == "de"
 
 
 def test_no_pages_or_no_known_language(spark, model):
     assert rows_of(identify_languages(pages(spark, []), model)) == []
     ignorant = fit_language_model(documents(spark, [], ", lang string"))
-    assert identify_languages(pages(spark, [(1, "u", page("a", "en"))]), ignorant).first().lang == "und"
+    found = identify_languages(pages(spark, [(1, "u", page("a", "en"))]), ignorant)
+    assert found.first().lang == "und"

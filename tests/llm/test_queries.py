@@ -70,7 +70,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         kept.append(Counter(row.doc_id for row in docs.collect()))
-    assert kept[:3] == [Counter([*clean, 5, *copies, *leaks]), Counter([*clean, *leaks]), Counter([*clean])]
+    assert kept[0] == Counter([*clean, 5, *copies, *leaks])
+    assert kept[1:3] == [Counter([*clean, *leaks]), Counter([*clean])]
     words = {n: len(text.split()) for n, text in clean.items()}
     assert set(kept[3].values()) == {1, 2} and kept[4] == kept[3]
     mixed = sum(words[n] for n in kept[3].elements())

@@ -17,7 +17,7 @@ from ordermill.llm.packed_shards import Shard, bits_for, pack, unpack, write_sha
 from ordermill.llm.token_files import read_manifest, read_tokens, write_tokens
 from tests.llm.corpora import Prose, documents, odd_rows
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,!a1é東😀\x00", "  ", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!a1é東😀\x00", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet for the next to read.
 
-    The token files go to `output`, or else to a shared folder that lasts as long as the application.
+    The token files go to `output`, or to a shared folder that lasts as long as the application.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     *selections, (_, last) = STAGES

@@ -17,6 +17,8 @@ from ordermill.sources.warehouse import Warehouse
 
 MONTH = "sales_month"
 
+_TOTALS = ("rows_after", "payment_total")
+
 
 class _ByMonth(PartitionedTable):
     """An edit's keys name each order with its purchase time before and after the change."""
@@ -52,14 +54,14 @@ class MonthlyRawOrders(WideTable):
         batch = self.merge_both(order_versions, payment_versions)
         order_ids, rows = batch.orders.keys, materialize(self.rebuilt(batch))
         old, new = materialize(self._orders.lookup(order_ids)), _per_order(rows)
-        taken_out = old.withColumns({name: -F.col(name) for name in ("rows_after", "payment_total")})
+        taken_out = old.withColumns({name: -F.col(name) for name in _TOTALS})
         moves = stack([taken_out, new]).withColumn(MONTH, self.table.partition())
         standing = self._months.read().where(F.col("rows_after") > 0)
         report = (
             stack([standing.withColumn("rows_before", F.col("rows_after")), moves])
             .groupBy(MONTH)
             .agg(
-                *[total(name).alias(name) for name in ("rows_before", "rows_after", "payment_total")],
+                *[total(name).alias(name) for name in ("rows_before", *_TOTALS)],
                 (F.count("order_id") > 0).alias("touched"),
             )
         )

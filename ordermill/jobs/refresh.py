@@ -61,7 +61,7 @@ def refresh(
     """Run the job on the exports in `input_folder`; a missing one aborts it before any write.
 
     The change feeds in `changes_folder`, if given, are applied to the exports first. Malformed
-    lines of CSV exports replace the table `QUARANTINE`, and are counted with the other tables' rows.
+    lines of CSV exports replace the table `QUARANTINE`, whose rows are counted like the others'.
     """
     if not input_folder:
         raise ValueError("the input folder is missing")

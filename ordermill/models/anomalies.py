@@ -63,7 +63,8 @@ def _price_deviations(exports: Exports) -> DataFrame:
     items, shop = materialize_measured(
         unique_rows(exports, ITEMS)
         .dropna(subset="price")
-        .select(LINE_NO, "order_id", "product_id", "seller_id", _log(F.col("price")).alias("price")),
+        .withColumn("price", _log(F.col("price")))
+        .select(LINE_NO, "order_id", "product_id", "seller_id", "price"),
         price=F.avg("price"),
     )
     judged = items.withColumn("usual", F.lit(shop["price"]).cast("double"))

@@ -59,7 +59,9 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS, sweeps: int = SWEEPS
         ["taste", F.desc("fans"), "popularity"],
         "place",
     )
-    ends = rankings.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ends = rankings.groupBy("taste").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
     last_needed = F.least(F.col("first") + F.col("owned") + count - 1, "last")
     wanted = materialize(
         people.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYBODY))))

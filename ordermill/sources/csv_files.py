@@ -199,7 +199,7 @@ def text_lines(scan: DataFrame, source_name: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, folder: str, source: Source | None = None) -> CsvFiles:
-    """The files of one source that lie in `folder` as files or as a table of lines; none is an error.
+    """A source's files in `folder`, as files or as a table of lines. Finding none is an error.
 
     Without a source, whatever CSV files there are, even those of no known source.
     """
@@ -256,8 +256,8 @@ def _record_spans(lines: DataFrame) -> DataFrame:
     opens, closes = split_fields(text).isNull().alias("opens"), closes_quote(text).alias("closes")
     odd = materialize(lines.where(has_odd_quotes(text)).select(*FILE, LINE_NO, opens, closes))
     place = F.col("place")
-    next_outside = place + 1 + F.col("opens").cast("int")
-    settled = F.when(~(F.col("opens") & F.col("closes")), F.struct(-place, next_outside.alias("at")))
+    next_outside = (place + 1 + F.col("opens").cast("int")).alias("at")
+    settled = F.when(~(F.col("opens") & F.col("closes")), F.struct(-place, next_outside))
     walked = (
         OrderedRows.of(odd, FILE, [LINE_NO])
         .with_running(place=sum_before(F.lit(1)), record_no=previous(F.col(LINE_NO)))

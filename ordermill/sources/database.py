@@ -132,10 +132,11 @@ class TableDraft:
         """
         database = self.database
         ready, measured = materialize_measured(rows, rows=F.count("*"))
+        row_count = f"(SELECT COUNT(*) AS loaded FROM {self.name}) counted"
         for _ in range(LOAD_ATTEMPTS):
             with database.loading:
                 ready.write.jdbc(database.url, self.name, "overwrite", database.properties)
-                (loaded,) = database.scan(f"(SELECT COUNT(*) AS n FROM {self.name}) counted").first()
+                (loaded,) = database.scan(row_count).first()
             if loaded == measured["rows"]:
                 return measured["rows"]
             logger.warning("%s got %d rows instead of %d", self.target, loaded, measured["rows"])

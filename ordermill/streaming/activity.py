@@ -44,8 +44,8 @@ class _HourlyCounts(KeptTable):
         self.marks["batch"] = batch
         hours = gains.select("hour_start")
         totals = [F.sum(name).alias(name) for name in ("change_count", "order_count")]
-        counts = self.table.lookup(hours).union(gains).groupBy("hour_start", "activity").agg(*totals)
-        return [Edit(self.table, hours, counts)]
+        counts = self.table.lookup(hours).union(gains).groupBy("hour_start", "activity")
+        return [Edit(self.table, hours, counts.agg(*totals))]
 
 
 def count_order_activity(

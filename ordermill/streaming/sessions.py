@@ -33,12 +33,12 @@ class PurchaseSessions(KeptTable):
     """`purchase_sessions`: each person's runs of purchases at most `SESSION_GAP` apart.
 
     Time is cut into slots as long as the gap, so all of a person's purchases in one slot are in the
-    same session, and a session leaves no slot out. A batch reworks only the sessions that reach into
-    its own slots or those beside them, and reads them as slots, of which a day has only 48.
+    same session, and a session leaves no slot out. A batch reworks only the sessions that reach
+    into its own slots or those beside them, and reads them as slots, of which a day has only 48.
 
     The job remembers visits: an order seen in a slot. A session's orders are its visits, less the
-    surplus of the rare orders that were seen in several of its slots. So a slot is kept as one piece
-    for each such order, and one for all the others.
+    surplus of the rare orders that were seen in several of its slots. So a slot is kept as one
+    piece for each such order, and one for all the others.
     """
 
     def __init__(self, warehouse: Warehouse, exports: Exports):

@@ -116,7 +116,7 @@ def moving_order(tmp_path):
     )
 
 
-def test_a_moved_order_changes_both_people_and_a_stop_leaves_no_trace(spark, warehouse, moving_order):
+def test_a_move_changes_both_people_and_a_stop_leaves_no_trace(spark, warehouse, moving_order):
     summary = IncrementalSalesSummary(warehouse, read_exports(spark, moving_order))
     changes = read_changes(spark, moving_order)
     with stopping(summary.table, "stage"), pytest.raises(Stopped):

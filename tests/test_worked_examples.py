@@ -12,7 +12,8 @@ from tests.shops import write_shop
 
 
 def order(bought="2024-01-01", paid=0, person="a", region="SP", status=None, items=(), **times):
-    return {**locals(), **times}
+    owner = {"person": person, "region": region}
+    return {"bought": bought, "paid": paid, "status": status, "items": items, **owner, **times}
 
 
 def shop(*orders, **feeds):
@@ -27,8 +28,8 @@ def shop(*orders, **feeds):
         tables["src_customers"].append(ids | owner)
         tables["src_payments"].append(ids | {"payment_value": Decimal(given["paid"])})
         tables["src_order_items"] += [
-            ids | {"order_item_id": n, "product_id": what, "seller_id": who, "price": Decimal(price)}
-            for n, (what, who, price) in enumerate(given["items"], 1)
+            ids | {"order_item_id": n, "product_id": what, "seller_id": who, "price": Decimal(cost)}
+            for n, (what, who, cost) in enumerate(given["items"], 1)
         ]
     return tables | feeds
 
@@ -140,7 +141,8 @@ EXAMPLES = {
             order(region="RJ", delivered=after(8), items=[("p", "s2", 1)]),
             order(items=[("p", "s3", 1)]),
         ),
-        [("region", "RJ", 2, 7), ("region", "SP", 2, 3), ("seller", "s1", 2, 4), ("seller", "s2", 2, 6)],
+        [("region", "RJ", 2, 7), ("region", "SP", 2, 3)]
+        + [("seller", "s1", 2, 4), ("seller", "s2", 2, 6)],
     ),
     "delivery_percentiles": (
         shop(order(delivered=after(0, -1)), *[order(delivered=after(n)) for n in range(1, 10)]),
@@ -184,7 +186,11 @@ EXAMPLES = {
                 version(3, 5, deleted=True),
             ],
         ),
-        [("created", "shipped", 1, None), ("delivered", "deleted", 1, 0), ("shipped", "delivered", 1, 5)],
+        [
+            ("created", "shipped", 1, None),
+            ("delivered", "deleted", 1, 0),
+            ("shipped", "delivered", 1, 5),
+        ],
     ),
     "seller_receipts": (
         shop(order(paid=1, items=[("p", "s1", 7), ("p", "s2", 7), ("p", "s2", 7)])),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero
 from ordermill.functions.times import HOUR, MICROSECOND, countdown, parse_time
+from ordermill.operators.keys import with_keys
 from ordermill.operators.ordered import OrderedRows, min_before
 from ordermill.operators.shapes import computed_once, stack
 from ordermill.operators.skew import clustered, salted_join
@@ -206,7 +207,8 @@ def orphan_rows(exports: Exports) -> DataFrame:
 
     def orphans(problem: str, source: Source, key: str, partner: Source) -> DataFrame:
         absent = incomplete[key].where(F.col(source.name) & ~F.col(partner.name)).select(key)
-        rows = stack([exports.matching(source, absent), exports[source].where(F.isnull(key))])
+        unmatched = with_keys(exports[source], absent, exports.hot(source, key).by(LINE_NO))
+        rows = stack([unmatched, exports[source].where(F.isnull(key))])
         return rows.select(F.lit(problem), LINE_NO, key).toDF("problem", LINE_NO, "unmatched_id")
 
     return stack(orphans(problem, *lookup) for problem, lookup in _LOOKUPS.items())

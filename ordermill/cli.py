@@ -24,7 +24,7 @@ from ordermill.sources.database import CONNECTIONS, Database
 from ordermill.sources.export_format import ExportFormat
 from ordermill.sources.exports import read_exports, with_iso_times
 from ordermill.sources.json_records import as_json
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import TableStore, Warehouse
 from ordermill.streaming.activity import count_order_activity
 from ordermill.streaming.alerts import OverdueAlerts
 from ordermill.streaming.change_log import log_changes
@@ -146,7 +146,7 @@ def _one_of(options: argparse.Namespace, first: str, second: str) -> str:
     return getattr(options, first) or getattr(options, second)
 
 
-def _store(options: argparse.Namespace) -> Warehouse | Database:
+def _store(options: argparse.Namespace) -> TableStore:
     location = _one_of(options, "output", "database")
     if options.database:
         return Database(build_session(), location, connections=options.connections)
@@ -196,8 +196,7 @@ def _query(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run SQL on the three stored tables, in a folder or a JDBC database."""
     store = _store(options)
-    for name in TABLES:
-        store.read(name).createOrReplaceTempView(name)
+    store.register_views(TABLES)
     _deliver(store.spark.sql(options.statement), options)
 
 

@@ -21,9 +21,8 @@ from ordermill.operators.versions import latest_versions
 from ordermill.plans.tables import TABLES
 from ordermill.schemas import ORDERS, PAYMENTS, Source
 from ordermill.session import side_by_side
-from ordermill.sources.database import Database
 from ordermill.sources.exports import FEED_TABLES, read_changes, read_exports
-from ordermill.sources.warehouse import StoredTable, Warehouse
+from ordermill.sources.warehouse import StoredTable, TableStore, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ QUARANTINE = "quarantined_lines"
 Plans = Mapping[str, Callable[[], DataFrame]]
 
 
-def replace_tables(tables: Plans, destination: Warehouse | Database) -> dict[str, int]:
+def replace_tables(tables: Plans, destination: TableStore) -> dict[str, int]:
     """Replace the tables in their order. Returns the rows written to each.
 
     All are first written side by side as drafts. So a failure in any leaves every old table
@@ -54,7 +53,7 @@ def replace_tables(tables: Plans, destination: Warehouse | Database) -> dict[str
 def refresh(
     spark: SparkSession,
     input_folder: str,
-    destination: Warehouse | Database,
+    destination: TableStore,
     *,
     changes_folder: str | None = None,
 ) -> dict[str, int]:
@@ -98,7 +97,7 @@ def _applied(warehouse: Warehouse, changes: tuple[DataFrame, DataFrame] | None)
     }
 
 
-def describe_tables(store: Warehouse | Database) -> DataFrame:
+def describe_tables(store: TableStore) -> DataFrame:
     """Control totals of the three tables as they are stored: their rows, orders and sales."""
     measures = {
         "raw_orders": (F.count_distinct("order_id"), total("payment_value")),

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,38 +45,66 @@ def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     return times * estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-class HotKeys:
-    """The values of a table's column that are too frequent for one task, found on first use.
+class KeySample:
+    """One sample of some key columns of a table, which have the same type, taken on first use.
 
-    Give it a stored table rather than a long plan, since finding them reads the column once more.
+    Give it a stored table rather than a long plan, since sampling reads the columns once more.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
-        self.key = key
+        self.keys = keys
+        self._sampling = Lock()
+
+    def parts(self, key: str) -> dict[Any, int]:
+        """Per hot value of a column, null included, the number of parts to cut its rows into."""
+        with self._sampling:
+            return self._parts[key]
 
     @cached_property
-    def parts(self) -> dict[Any, int]:
-        """Per hot value, null included, the number of parts to cut its rows into."""
+    def _parts(self) -> dict[str, dict[Any, int]]:
+        parts: dict[str, dict[Any, int]] = {key: {} for key in self.keys}
         if fits_broadcast(self.table):
-            return {}
+            return parts
         partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most_parts = math.ceil(partitions / PART_OF_PARTITION)
         sample_bytes = SAMPLE_BYTES_PER_PARTITION * partitions
         fraction = sample_bytes / max(estimated_bytes(self.table), sample_bytes)
         counts = (
-            self.table.select(self.key)
+            self.table.select(*self.keys)
             .sample(fraction, SAMPLE_SEED)
-            .rollup(self.key)
-            .agg(F.grouping(self.key).alias("is_total"), F.count("*").alias("sightings"))
+            .select(F.posexplode(F.array(*self.keys)).alias("column", "value"))
+            .groupingSets([("column", "value"), ()], "column", "value")
+            .agg(F.count("*").alias("sightings"))
             .where(F.col("sightings") >= LEAST_SIGHTINGS)
-            .orderBy(F.desc("is_total"), F.desc("sightings"))
-            .take(most_parts + 1)
+            .orderBy(F.isnotnull("column"), F.desc("sightings"))
+            .take(len(self.keys) * most_parts + 1)
         )
-        needed = {
-            row[self.key]: most_parts * row.sightings / counts[0].sightings for row in counts[1:]
-        }
-        return {value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1}
+        for column, value, sightings in counts[1:]:
+            needed = most_parts * sightings * len(self.keys) / counts[0].sightings
+            if needed > 1:
+                parts[self.keys[column]][value] = 2 ** math.ceil(math.log2(needed))
+        return parts
+
+
+class HotKeys:
+    """The values of a table's column that are too frequent for one task.
+
+    Several columns can share a `sample`. Null is a value too, unless `nulls` says to pass over it.
+    """
+
+    def __init__(
+        self, table: DataFrame, key: str, sample: KeySample | None = None, nulls: bool = True
+    ):
+        self.key = key
+        self._sample = sample or KeySample(table, [key])
+        self._nulls = nulls
+
+    @property
+    def parts(self) -> dict[Any, int]:
+        """Per hot value, the number of parts to cut its rows into."""
+        found = self._sample.parts(self.key)
+        return {value: n for value, n in found.items() if self._nulls or value is not None}
 
     def __bool__(self) -> bool:
         return bool(self.parts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import first_non_null, total
@@ -185,17 +185,40 @@ def sales_summary(exports: Exports) -> DataFrame:
 
     `customer_id` and `region` are each the first non-null value in the order of the exports, not in
     time, so all of a person's sales are credited to one region.
+
+    Distinct orders are marked while the rows lie together by order to meet their payments. From
+    there on order rows are only summed, by hash; first values are picked among customer records.
     """
+    person, record = "customer_unique_id", ["customer_unique_id", "customer_id", "region"]
     first_state = first_non_null(F.col("customer_state"), F.col(LINE_NO)).alias("region")
+    orders = typed_rows(exports, ORDERS).select(
+        LINE_NO, "order_id", "customer_id", F.col("order_purchase_timestamp").alias("bought")
+    )
+    extremes = [F.min(LINE_NO).alias(LINE_NO), F.max("bought").alias("bought")]
+    same_order = Window.partitionBy("order_id", person).orderBy(LINE_NO)
+    hot = exports.hot(ORDERS, "order_id")
+    owned = (
+        clustered(with_customer_groups(orders, exports, person, first_state), hot)
+        .groupBy("order_id", *record)
+        .agg(*extremes, F.sum("copies").alias("copies"))
+        .withColumn("place", F.row_number().over(same_order))
+    )
+    totals = payment_totals(exports.order_payments)
     return (
-        with_customer_groups(paid_orders(exports), exports, "customer_unique_id", first_state)
-        .groupBy("customer_unique_id")
+        salted_join(owned, totals, "order_id", "left", hot.by(LINE_NO))
+        .groupBy(*record)
+        .agg(
+            *extremes,
+            F.count(F.when(F.col("place") == 1, F.col("order_id"))).alias("orders"),
+            total(F.col("payment_value") * F.col("copies")).alias("sales"),
+        )
+        .groupBy(person)
         .agg(
             F.min_by("customer_id", LINE_NO).alias("customer_id"),
             first_non_null(F.col("region"), F.col(LINE_NO)).alias("region"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum(F.col("payment_value") * F.col("copies")).cast(MONEY_TOTAL).alias("total_sales"),
-            F.max("order_purchase_timestamp").alias("last_order_date"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
+            F.max("bought").alias("last_order_date"),
         )
         .transform(with_order_value)
     )

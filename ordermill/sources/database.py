@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schemas import TIME
 from ordermill.scratch import materialize_measured
+from ordermill.sources.warehouse import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def is_address(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-class Database:
+class Database(TableStore):
     """A database at a JDBC address, used over at most `connections` connections at a time.
 
     `properties` are passed to Spark's JDBC source, for example `user` and `password`.
@@ -59,16 +60,8 @@ class Database:
         }
 
     def draft(self, name: str) -> TableDraft:
-        """A staging table for the next content of a table."""
         return TableDraft(self, name)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace schema and rows once the new ones are complete. Returns the rows written."""
-        with closing(self.draft(name)) as draft:
-            count = draft.write(rows)
-            draft.publish()
-        return count
-
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         java = self.spark._jvm.java

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import as_iso_text
 from ordermill.operators.shapes import stack
-from ordermill.operators.skew import HotKeys
-from ordermill.operators.versions import apply_latest, keyed, latest_versions
+from ordermill.operators.skew import HotKeys, KeySample
+from ordermill.operators.versions import apply_latest, latest_versions
 from ordermill.schemas import LINE_NO, ORDERS, PAYMENTS, SOURCES, Source
 from ordermill.scratch import materialize, materialize_measured
 from ordermill.session import side_by_side
@@ -19,6 +19,8 @@ from ordermill.sources import files
 from ordermill.sources.csv_files import MALFORMED, read_csv_files
 from ordermill.sources.export_format import ExportFormat
 
+JOIN_KEYS = ("order_id", "customer_id")
+
 # The table that holds each source's change feed.
 FEED_TABLES = {ORDERS.name: "order_updates", PAYMENTS.name: "payment_updates"}
 
@@ -35,19 +37,20 @@ class Exports:
     order_items: DataFrame
     order_payments: DataFrame
     malformed_lines: DataFrame | None = None
-    _hot: dict[tuple[str, ...], HotKeys] = field(default_factory=dict, init=False, repr=False)
+    _samples: dict[tuple[str, ...], KeySample] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, source: Source) -> DataFrame:
         return getattr(self, source.name)
 
-    def hot(self, source: Source, key: str) -> HotKeys:
-        """The very frequent values of a column, sampled at most once however many joins ask."""
-        return self._hot.setdefault((source.name, key), HotKeys(self[source], key))
+    def hot(self, source: Source, key: str, nulls: bool = True) -> HotKeys:
+        """The very frequent values of a column. One pass samples all join keys of an export."""
+        keys = [name for name in JOIN_KEYS if name in source.columns] if key in JOIN_KEYS else [key]
+        sample = self._samples.setdefault((source.name, *keys), KeySample(self[source], keys))
+        return HotKeys(self[source], key, sample, nulls)
 
     def hot_ids(self, source: Source) -> HotKeys:
         """Like `hot`, for the export's own id among the rows that have one."""
-        hot = HotKeys(keyed(self[source], source), source.key[0])
-        return self._hot.setdefault((source.name,), hot)
+        return self.hot(source, source.key[0], nulls=False)
 
     def updated(self, order_versions: DataFrame, payment_versions: DataFrame) -> Exports:
         """The exports as they would be if they were taken after these changes."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from contextlib import closing
+from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,10 +52,7 @@ class StoredTable(_TableFolder):
 
     def replace(self, rows: DataFrame) -> int:
         """Replace schema and rows once the new ones are complete. Returns the rows written."""
-        with closing(Draft(self)) as draft:
-            count = draft.write(rows)
-            draft.publish()
-        return count
+        return _replace(Draft(self), rows)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return its stored rows."""
@@ -127,7 +127,47 @@ class BatchLog(_TableFolder):
         return rows.parquet(self.folder).where(F.col("batch") < batch).drop("batch")
 
 
-class Warehouse:
+class Publishable(Protocol):
+    """The next content of a table: written, then published, and closed in any case."""
+
+    def write(self, rows: DataFrame) -> int: ...
+
+    def publish(self) -> None: ...
+
+    def close(self) -> None: ...
+
+
+class TableStore(ABC):
+    """A place that holds tables by name: a folder or a database."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+
+    @abstractmethod
+    def draft(self, name: str) -> Publishable:
+        """A place for the next content of a table."""
+
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Replace schema and rows once the new ones are complete. Returns the rows written."""
+        return _replace(self.draft(name), rows)
+
+    def register_views(self, names: Iterable[str]) -> None:
+        """Make tables queryable by name in SQL. Call it again after they have changed."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+
+def _replace(draft: Publishable, rows: DataFrame) -> int:
+    with closing(draft):
+        count = draft.write(rows)
+        draft.publish()
+    return count
+
+
+class Warehouse(TableStore):
     """The stored tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -145,13 +185,7 @@ class Warehouse:
         return BatchLog(self.spark, files.join(self.root, name))
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
         return self.table(name).read()
 
     def draft(self, name: str) -> Draft:
-        """A place for the next content of a table."""
         return Draft(self.table(name))
-
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's schema and rows. Returns the number of rows written."""
-        return self.table(name).replace(rows)

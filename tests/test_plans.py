@@ -51,6 +51,12 @@ def test_hot_keys_are_salted_and_nothing_is_forced_into_one_place(plan, at_scale
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", text)
 
 
+def test_order_rows_are_summed_by_hash_before_any_sort_aggregate(plan, even):
+    aggregates = [step for step in operators(plan(tables.sales_summary(even))) if "Aggr" in step]
+    assert aggregates[-4:] == ["HashAggregate"] * 2 + ["SortAggregate"] * 2
+    assert not re.search(r"SortAggregate.*\nInput.*order_id", plan(tables.sales_summary(even)))
+
+
 def test_unused_columns_are_not_read(plan, even):
     schemas = " ".join(re.findall("ReadSchema: .*", plan(tables.sales_summary(even))))
     assert "payment_value" in schemas

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.markup import Line, text_lines
+from ordermill.llm.markup import Line, Place, text_lines
 
 WINDOW_LINES = 3
 
@@ -53,31 +53,41 @@ def main_text(page: Column | str) -> Column:
 def article_of(page: str) -> str:
     """The heaviest stretch from a surge to a dive, and the stretches that continue it.
 
-    Those are the ones in the same container, and the ones laid out like it that surge as well or
-    lie between two that do.
+    Those are the ones within the same container, and the ones laid out like it that surge as well
+    or lie between two that do.
     """
     lines = [line for line in text_lines(page) if _length(line)]
     if not lines:
         return ""
+    stretches, weights, surges = _stretches(lines)
+    places = [max(lines[start:end], key=_length).place for start, end in stretches]
+    main = places[np.argmax(weights * surges)]
+    alike = np.array([place.layout == main.layout for place in places])
+    first, last = np.flatnonzero(alike & surges)[[0, -1]]
+
+    inside = [n for n, line in enumerate(lines) if line.place.container == main.container]
+    kept = set(range(inside[0], inside[-1] + 1))
+    kept.update(*[range(*stretches[n]) for n in range(first, last + 1) if alike[n]])
+    core = [n for n in sorted(kept) if not _is_fringe(lines[n], main)]
+    return "\n\n".join(lines[n].text for n in sorted(kept) if core[0] <= n <= core[-1])
+
+
+def _stretches(lines: list[Line]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each rise of the window sums: its first line and end, its weight, and whether it surges."""
     rows = np.cumsum([1 + BLANK_LINES_PER_BORDER * line.borders for line in lines])
     lengths = np.zeros(rows[-1] + WINDOW_LINES, np.int64)
     lengths[rows] = [_length(line) for line in lines]
     sums = np.convolve(lengths, np.ones(WINDOW_LINES, np.int64))
     rises, dives = np.flatnonzero(np.diff(sums > 0)).reshape(-1, 2).T + 1
     surges = np.maximum.reduceat(sums, rises) >= min(SURGE_CHARACTERS, sums.max() / 2)
-    heaviest = np.argmax(np.add.reduceat(lengths, rises) * surges)
+    return np.searchsorted(rows, [rises, dives]).T, np.add.reduceat(lengths, rises), surges
 
-    stretches = [lines[start:end] for start, end in np.searchsorted(rows, [rises, dives]).T]
-    places = [max(stretch, key=_length).place for stretch in stretches]
-    alike = np.array([place.layout == places[heaviest].layout for place in places])
-    first, last = np.flatnonzero(alike & surges)[[0, -1]]
-    return "\n\n".join(
-        line.text
-        for number, stretch in enumerate(stretches)
-        for line in stretch
-        if (alike[number] and first <= number <= last)
-        or line.place.container == places[heaviest].container
-    )
+
+def _is_fringe(line: Line, main: Place) -> bool:
+    """Whether a line at either end of the article merely stands next to it."""
+    if line.place.layout == main.layout or line.place.in_heading:
+        return False
+    return len(line.text) < SURGE_CHARACTERS or 0 in (line.place.depth, main.depth)
 
 
 def _length(line: Line) -> int:

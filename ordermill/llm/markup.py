@@ -66,8 +66,8 @@ class Place:
 
     @property
     def is_shown(self) -> bool:
-        """Whether text here may be main text. Of a header, only an article's headings may."""
-        headline = self.in_heading and (self.in_article or self.in_main)
+        """Whether text here may be main text. Of headers, only an inner one's headings may."""
+        headline = self.in_heading and (self.in_article or self.in_main or self.depth > 1)
         return not (self.in_furniture or self.in_form or self.in_header and not headline)
 
 
@@ -168,7 +168,8 @@ def _inside(outer: Place, tag: str, source: str, number: int) -> Place:
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
     if tag in _CONTAINERS and (tag == "article" or not outer.in_article):
-        layout = hash((outer.layout, tag, attributes.get("class") or attributes.get("id")))
+        label = attributes.get("class") or (tag != "section" and attributes.get("id"))
+        layout = hash((outer.layout, tag, label))
         outer = replace(outer, container=number, depth=outer.depth + 1, layout=layout)
     return replace(
         outer,

@@ -24,6 +24,10 @@ LAYOUTS = {
         <div class="left-sidebar">{OTHER}</div><ol id="comments"><li>{OTHER * 9}</ol></div>""",
     "unnamed": f"""<div class=a>{LINKS}</div><div class=b>{OTHER}</div><div class=c>{BODY}</div>
         <div class=d><div><p>{THREE}</div><div><p>{OTHER}</div></div><div class=e>Imprint</div>""",
+    "flat": f"<body><div>{OTHER}</div>{BODY}<div>{THREE}</div></body>",
+    "wrapped": f"<div><p>Skip to content<div>{BODY}</div><p>Imprint</div>",
+    "box inside": f"<div><p>{ONE}<table><tr><td><div>Yes.</div></table><p>{TWO}</div>",
+    "sections": f"<section id=a><p>{ONE}<p>Yes.</section><section id=b><p>{TWO}</section>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Short note</table>",
     "interrupted": f"""<div class=t><p>{ONE}</p></div><div class=x>Buy now</div>
         <div class=t><p>Yes.</p></div><div class=t><p>{TWO}</p></div><div class=y>{OTHER}</div>""",

@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from ordermill.llm.alignment import MATCH, smith_waterman
 from ordermill.llm.arrays import bounds_of, find, ranges, sliced, to_lists
 from ordermill.llm.frames import KEY_TYPE, document_key, keeps_only_result, with_totals
 from ordermill.llm.words import folded_words, word_grams
+from ordermill.operators.shapes import stack
 from ordermill.scratch import materialize, materialize_measured
 
 SEED_WORDS = 3
@@ -95,9 +95,9 @@ def copies(docs: DataFrame, items: DataFrame, settings: Settings = Settings()) -
     seeds = materialize(_rare_seeds(items, _word_bits(docs, items, blocks), settings))
     # A copy with as many added words as it has of its own lies within this reach of any seed.
     reaches = seeds.groupBy("seed").agg((2 * F.max("length")).alias("reach"))
-    found = [_passages(docs, block) for block in _in_blocks(reaches, "seed", blocks)]
-    passages = materialize(
-        reduce(DataFrame.union, found).withColumn("passage", F.monotonically_increasing_id())
+    passages = stack(
+        materialize(_passages(docs, block, number))
+        for number, block in enumerate(_in_blocks(reaches, "seed", blocks))
     )
     pairs = (
         passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
@@ -173,8 +173,7 @@ def _word_bits(docs: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
         return counts.select("word", F.log2((totals["words"] or 0) / F.col("count")).alias("bits"))
 
     distinct = items.select(F.explode("item_words").alias("word")).distinct()
-    parts = [counted(block["word"].to_numpy()) for block in _in_blocks(distinct, "word", blocks)]
-    return reduce(DataFrame.union, parts)
+    return stack(counted(each["word"].to_numpy()) for each in _in_blocks(distinct, "word", blocks))
 
 
 def _rare_seeds(items: DataFrame, word_bits: DataFrame, settings: Settings) -> DataFrame:
@@ -205,7 +204,7 @@ def _rare_seeds(items: DataFrame, word_bits: DataFrame, settings: Settings) -> D
     )
 
 
-def _passages(docs: DataFrame, block: pa.Table) -> DataFrame:
+def _passages(docs: DataFrame, block: pa.Table, number: int) -> DataFrame:
     """The stretches of the documents within reach of a block's seeds, merged where they overlap."""
     seeds, reaches = block["seed"].to_numpy(), block["reach"].to_numpy()
 
@@ -235,7 +234,8 @@ def _passages(docs: DataFrame, block: pa.Table) -> DataFrame:
             )
 
     schema = f"key {KEY_TYPE}, offset long, words array<long>, seeds array<long>"
-    return docs.select(document_key(), "text").mapInArrow(cut_out, schema)
+    passage = F.struct(F.lit(number), F.monotonically_increasing_id()).alias("passage")
+    return docs.select(document_key(), "text").mapInArrow(cut_out, schema).select("*", passage)
 
 
 def _alignment() -> Column:

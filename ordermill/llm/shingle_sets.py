@@ -37,8 +37,12 @@ from ordermill.llm.arrays import (
 from ordermill.llm.frames import KEY_TYPE, document_key
 from ordermill.llm.words import split_words, word_grams
 
-# The text in one block, on average. A task needs about twenty times as much memory.
-BLOCK_BYTES = 4 * 2**20
+# The least and the most text in a block. A task needs about twenty times as much memory.
+BLOCK_BYTES = (4 * 2**20, 64 * 2**20)
+
+# Within those bounds blocks grow with the corpus, so that each sends a bucket the shingles of this
+# much text in one row.
+TEXT_BYTES_PER_MESSAGE = 100
 
 # What a row weighs in a block besides its text.
 ROW_BYTES = 32
@@ -61,9 +65,7 @@ def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fractio
     Otherwise `shared` is empty and `set_key` is null. Two lists of shared shingles differ in at
     least as many shingles as their `signature` does in bits.
     """
-    weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    counter = _Counter(shingle_words, threshold, max(math.ceil((weight or 0) / BLOCK_BYTES), cores))
+    counter = _Counter(shingle_words, threshold, _block_count(docs))
     block = F.pmod(F.xxhash64("key"), F.lit(counter.buckets))
     dealt = (
         docs.select(document_key(), "text")
@@ -83,6 +85,13 @@ def ordered_shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fractio
     )
 
 
+def _block_count(docs: DataFrame) -> int:
+    weights = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    total = docs.agg(F.sum(weights)).first()[0] or 0
+    block_bytes = np.clip(math.sqrt(total * TEXT_BYTES_PER_MESSAGE), *BLOCK_BYTES)
+    return max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that repeat both id and text share a block, so each batch sends only one of them."""
     for batch in batches:
@@ -96,6 +105,8 @@ def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 @dataclass(frozen=True)
 class _Counter:
+    """The three steps of the exchange: a block asks, a bucket answers, the block sorts its sets."""
+
     shingle_words: int
     threshold: Fraction
     buckets: int

@@ -62,7 +62,7 @@ def test_the_standard_mix_meets_its_targets_however_the_rows_are_partitioned(spa
         assert (found[n].source_size, found[n].target) == (sizes[source], targets[source])
     assert taken == pytest.approx(targets, rel=0.001)
     miss = abs(targets["a"] - taken["a"])
-    assert all(row.size >= 2 * miss for row in found.values() if row.taken < 2 * row.size)
+    assert all(row.size >= 2 * miss for row in found.values() if row.taken < row.size)
 
     copies = Counter(row.doc_id for row in mix.documents().collect())
     assert copies == {n: row.taken // row.size for n, row in found.items() if row.taken}

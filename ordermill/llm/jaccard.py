@@ -221,23 +221,28 @@ class _GroupedJoin:
         )
 
     def _contested_postings(self, placed: DataFrame) -> DataFrame:
-        """The postings of each group and `component`, under the shingles where components meet.
+        """The postings of each group and `component`, under shingles where components may pair.
 
         `in_main` marks those of the component that has most groups under the shingle. Postings that
         stand for several members have no `signature`.
         """
         signature = F.when(F.count("*") == 1, F.first("signature")).alias("signature")
         parts = placed.groupBy("group", "component").agg(signature)
-        postings = self._postings(materialize(self.groups.join(parts, "group")))
+        parts = materialize(self.groups.join(parts, "group"))
+        postings = self._postings(parts.drop("signature"))
+        may_pair = F.max("has_early") & (F.count("*") > 1)
         contested = materialize(
             postings.groupBy("shingle", "component")
-            .agg(F.count("*").alias("groups"))
+            .agg(F.count("*").alias("groups"), F.max(self._may_be_smaller()).alias("has_early"))
             .groupBy("shingle")
-            .agg(F.max_by("component", "groups").alias("main"), F.count("*").alias("components"))
-            .where(F.col("components") > 1)
+            .agg(F.max_by("component", "groups").alias("main"), may_pair.alias("may_pair"))
+            .where("may_pair")
+        )
+        return materialize(
+            postings.join(contested, "shingle")
+            .select(*postings.columns, (F.col("component") == F.col("main")).alias("in_main"))
+            .join(parts.select("group", "component", "signature"), ["group", "component"])
         )
-        in_main = (F.col("component") == F.col("main")).alias("in_main")
-        return materialize(postings.join(contested, "shingle").select(*postings.columns, in_main))
 
     @staticmethod
     def _postings(groups: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 4], ' ')
-        FOR place IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           greatest(len(words) - 4, 1) AS last_place
     FROM worded
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                      lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= last_place
+), postings AS MATERIALIZED (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -21,6 +25,6 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 GROUP BY ALL

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import in_slices, slices, tally
 from ordermill.llm.toxicity_model import ToxicityModel
-from ordermill.llm.words import folded_words, word_grams
+from ordermill.llm.words import Words, folded_words, word_grams
 from ordermill.operators.dedup import first_rows
 
 # The training sample holds at most this many documents, and this much text, of each class.
@@ -44,7 +44,8 @@ def fit_toxicity(
     if len(set(classes)) < 2:
         has_words = F.col("text").rlike(r"[\p{L}\p{N}]")
         return F.when(has_words, float(classes.max(initial=0))).otherwise(0.0)
-    model = ToxicityModel.train(folded_words(sample["text"]), classes, seed=seed)
+    words = Words.joined([folded_words(sample["text"][part]) for part in slices(sample["text"])])
+    model = ToxicityModel.train(words, classes, seed=seed)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

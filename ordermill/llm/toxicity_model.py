@@ -8,6 +8,7 @@ from those windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,7 @@ LEAST_SIGHTINGS = 3
 # it keeps the network from blaming whatever such windows happen to hold.
 UNEXPLAINED = 0.1
 
+SPELLING_BATCH = 2**14
 SCORING_BATCH = 1024
 TRAINING_BATCH = 64
 NETWORK_RATE = 0.01
@@ -44,25 +46,22 @@ class Embedding:
     vectors: np.ndarray
 
     @classmethod
-    def start(
-        cls, keys: np.ndarray, toxic: np.ndarray, seen: np.ndarray, random: np.random.Generator
-    ) -> Embedding:
+    def start(cls, keys: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> Embedding:
         """Small random vectors whose first value says how surely a key leans to toxic texts.
 
         That is the lower Wilson bound of its toxic share above the overall share. Without this
         start, a network learns a few hundred texts by heart before it finds what they share.
+        `counts` has two rows: the keys' sightings in toxic texts, and in all.
         """
-        coded = pa.array(keys).dictionary_encode()
-        overall = toxic.sum() / seen.sum()
-        toxic, seen = (np.bincount(coded.indices.to_numpy(), each) for each in (toxic, seen))
-        known = seen >= LEAST_SIGHTINGS
-        toxic, seen, z = toxic[known], seen[known], 3.0
+        overall = counts[0].sum() / counts[1].sum()
+        known = counts[1] >= LEAST_SIGHTINGS
+        (toxic, seen), z = counts[:, known], 3.0
         doubt = z * np.sqrt(toxic * (seen - toxic) / seen + z**2 / 4)
         at_least = (toxic + z**2 / 2 - doubt) / (seen + z**2)
         vectors = random.normal(0, 0.01, (len(seen) + 1, EMBEDDING_SIZE)).astype(np.float32)
         vectors[:-1, 0] = z * np.maximum(at_least - overall, 0) / (1 - overall)
         vectors[-1] = 0
-        return cls(coded.dictionary.to_numpy()[known], vectors)
+        return cls(keys[known], vectors)
 
     def descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """One step of gradient descent on the rows that were used."""
@@ -165,18 +164,22 @@ class ToxicityModel:
         cls, words: Words, labels: np.ndarray, random: np.random.Generator
     ) -> ToxicityModel:
         text, spelling, _ = word_tallies(words)
-        sightings = np.float32([np.bincount(spelling, labels[text]), np.bincount(spelling)])
-        grams, bounds = character_grams(words.spellings, CHARACTER_ORDERS)
+        counts = np.array([np.bincount(spelling, labels[text]), np.bincount(spelling)])
+        by_batch = [
+            _summed(grams, np.repeat(counts[:, batch], lengths, axis=1))
+            for batch, grams, lengths in _gram_batches(words)
+        ]
         return cls(
-            Embedding.start(words.spelling_hashes(), *sightings, random),
-            Embedding.start(grams, *np.repeat(sightings, np.diff(bounds), axis=1), random),
+            Embedding.start(words.spelling_hashes(), counts, random),
+            Embedding.start(*_summed(*map(np.hstack, zip(*by_batch))), random),
             recurrent.initial_weights(2 * EMBEDDING_SIZE, HIDDEN_UNITS, random),
         )
 
     def _spell(self, words: Words) -> Spelled:
-        grams, bounds = character_grams(words.spellings, CHARACTER_ORDERS)
+        by_batch = [(find(grams, self.grams.keys), n) for _, grams, n in _gram_batches(words)]
+        gram_rows, lengths = map(np.concatenate, zip(*by_batch))
         word_rows = find(words.spelling_hashes(), self.words.keys)
-        return Spelled(word_rows, find(grams, self.grams.keys), bounds)
+        return Spelled(word_rows, gram_rows, bounds_of(lengths))
 
     def _embed(self, spelled: Spelled) -> np.ndarray:
         pooled = [
@@ -223,6 +226,21 @@ class ToxicityModel:
         return gradients
 
 
+def _gram_batches(words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Batches of the distinct words, with their character n-grams and how many each word has."""
+    for start in range(0, len(words.spellings), SPELLING_BATCH):
+        batch = slice(start, start + SPELLING_BATCH)
+        grams, bounds = character_grams(words.spellings[batch], CHARACTER_ORDERS)
+        yield batch, grams, np.diff(bounds)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each row of `counts` summed by them."""
+    coded = pa.array(keys).dictionary_encode()
+    sums = [np.bincount(coded.indices.to_numpy(), row) for row in counts]
+    return coded.dictionary.to_numpy(), np.array(sums)
+
+
 def _batches(windows: Windows) -> list[slice]:
     starts = range(0, len(windows.starts), SCORING_BATCH)
     return [slice(start, start + SCORING_BATCH) for start in starts]

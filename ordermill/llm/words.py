@@ -33,6 +33,15 @@ class Words:
     indices: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Words]) -> Words:
+        """The texts of several parts, one after the other."""
+        coded = pa.concat_arrays([part.spellings for part in parts]).dictionary_encode()
+        codes, firsts = coded.indices.to_numpy(), bounds_of([len(part.spellings) for part in parts])
+        indices = [codes[first:][part.indices] for first, part in zip(firsts, parts)]
+        counts = np.concatenate([part.counts for part in parts])
+        return cls(coded.dictionary, np.concatenate(indices), bounds_of(counts))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""

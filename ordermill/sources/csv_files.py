@@ -204,7 +204,7 @@ def read_csv_files(spark: SparkSession, folder: str, source: Source | None = Non
     Without a source, whatever CSV files there are, even those of no known source.
     """
     stated, table = ExportFormat.of(spark), files.join(folder, LINES_TABLE)
-    if files.exists(spark, table):
+    if not stated.file_sources and files.exists(spark, table):
         lines = spark.read.schema(CSV_LINES).parquet(table)
         if source is not None:
             lines = lines.where(F.col("source_name") == source.name)

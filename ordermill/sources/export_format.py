@@ -29,7 +29,7 @@ class ExportFormat:
 
     `multiline` says that quoted values may hold line breaks. `time_format` is a Spark datetime
     pattern for times that are not ISO text. `file_sources` maps exact file names to their source,
-    which then takes no other file by its name.
+    which then consists of just those files, whatever else their folder holds.
     """
 
     multiline: bool = False
@@ -51,6 +51,19 @@ class ExportFormat:
         finally:
             spark.conf.set(SETTING, before)
 
+    def own_session(self, spark: SparkSession) -> SparkSession:
+        """A session with the settings of `spark` and this format, which other work does not see."""
+        session = spark.newSession()
+        for name, value in spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.conf.set(SETTING, json.dumps(asdict(self)))
+        return session
+
+    def names_of(self, source: Source) -> list[str]:
+        """The exact file names that are stated for a source, if any."""
+        return [name for name, own in self.file_sources.items() if own == source.name]
+
     def source_of(self, file_name: str) -> str:
         """The source of a file that lies directly in the input folder."""
         if file_name in self.file_sources:
@@ -77,7 +90,14 @@ class ExportFormat:
         return found
 
     def files_of(self, spark: SparkSession, folder: str, source: Source) -> list[str]:
-        """Patterns for the files of one source. A file that may be another's too is an error."""
+        """Patterns for the files of one source.
+
+        A named file that is missing is an error, and so is a file that may be another source's too.
+        """
+        if names := self.names_of(source):
+            if missing := sorted(set(names) - files.entries(spark, folder).keys()):
+                raise FileNotFoundError(f"no {', '.join(missing)} in {folder}")
+            return [files.join(folder, files.literal(name)) for name in names]
         found = self.files_by_source(spark, folder)
         for names, paths in found.items():
             if names != source.name and source.name in names.split(EITHER):
@@ -86,6 +106,6 @@ class ExportFormat:
 
     def watched_pattern(self, folder: str, source: Source) -> str:
         """One pattern for the files that a source has or may get."""
-        named = [files.literal(n) for n, own in self.file_sources.items() if own == source.name]
-        names = named or [f"*{source.name}*.csv", f"*{source.name}*.csv.gz"]
-        return files.join(folder, "{" + ",".join([source.name, *names]) + "}")
+        named = list(map(files.literal, self.names_of(source)))
+        names = named or [source.name, f"*{source.name}*.csv", f"*{source.name}*.csv.gz"]
+        return files.join(folder, "{" + ",".join(names) + "}")

@@ -71,11 +71,12 @@ def read_exports(spark: SparkSession, folder: str, *, extra_columns: bool = Fals
     """Read the exports in `folder`: Parquet tables like `src_orders.parquet`, or else CSV files.
 
     A missing export is an error. `extra_columns` also keeps the columns that are not declared. CSV
-    text is parsed once, here, as the session's `ExportFormat` says.
+    text is parsed once, here, as the session's `ExportFormat` says. If that names files, Parquet
+    tables beside them are passed over.
     """
     tables = [files.join(folder, f"{source.table}.parquet") for source in SOURCES]
     missing = [table for table in tables if not files.exists(spark, table)]
-    if missing == tables:
+    if missing == tables or ExportFormat.of(spark).file_sources:
         parses = [partial(_parse_csv, spark, folder, source, extra_columns) for source in SOURCES]
         rows, malformed = zip(*side_by_side(spark, *parses))
         return Exports(*map(with_iso_times, rows, SOURCES), stack(malformed))

@@ -71,6 +71,12 @@ def items_of(orders: DataFrame, exports: Exports) -> DataFrame:
     return salted_join(unique_rows(exports, ITEMS), orders, "order_id", "inner", spread)
 
 
+def payments_of(orders: DataFrame, exports: Exports) -> DataFrame:
+    """The payments of `orders`, which has one row per order id, each with its order's columns."""
+    spread = exports.hot_ids(PAYMENTS).by("payment_sequential")
+    return salted_join(unique_rows(exports, PAYMENTS), orders, "order_id", "inner", spread)
+
+
 def order_ledger(
     exports: Exports, *, customer: bool = True, items: bool = True, payments: bool = True
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.numbers import or_zero, percent
 from ordermill.operators.allocation import allocate
 from ordermill.operators.skew import salted_join
-from ordermill.plans.ledger import paid_totals, unique_orders
+from ordermill.plans.ledger import paid_totals, payments_of, unique_orders
 from ordermill.plans.sales import sales_month
 from ordermill.plans.tables import unique_rows
-from ordermill.schemas import ITEMS, LINE_NO, PAYMENTS
+from ordermill.schemas import ITEMS, LINE_NO
 from ordermill.sources.exports import Exports
 
 
@@ -55,10 +55,9 @@ def payment_allocation(exports: Exports) -> DataFrame:
 def payment_mix(exports: Exports) -> DataFrame:
     """Per purchase month and payment type: payments, orders, share of sales and installments."""
     months = unique_orders(exports).select("order_id", sales_month()).dropna()
-    spread = exports.hot_ids(PAYMENTS).by("payment_sequential")
     month_total = F.sum("total_paid").over(Window.partitionBy("sales_month"))
     return (
-        salted_join(unique_rows(exports, PAYMENTS), months, "order_id", "inner", spread)
+        payments_of(months, exports)
         .groupBy("sales_month", "payment_type")
         .agg(
             F.count("*").alias("payment_count"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans import payments, products, sales, sellers, sketches
+from ordermill.plans import payments, products, receivables, sales, sellers, sketches
 from ordermill.queries.inputs import ledger, output_warehouse, query
 from ordermill.sources.exports import read_exports
 
@@ -33,6 +33,12 @@ def trailing_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.trailing_sales(ledger(spark, folder, payments=True))
 
 
+@query
+def installment_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month and to the cent, what was sold, what falls due and what is still to come."""
+    return receivables.installment_receivables(read_exports(spark, folder))
+
+
 @query
 def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's payments spread over its items, to the cent."""

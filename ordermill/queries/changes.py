@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.jobs.backfill import MonthlyRawOrders
 from ordermill.jobs.incremental import IncrementalSalesSummary
 from ordermill.jobs.upsert import MergedExport
-from ordermill.plans import history
+from ordermill.plans import history, restatements
 from ordermill.plans.tables import sales_summary
 from ordermill.queries.inputs import output_warehouse, query
 from ordermill.schemas import ORDERS, PAYMENTS, Source
@@ -70,3 +70,10 @@ def order_status_history(spark: SparkSession, folder: str, output: str | None =
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How often, and after how many hours, orders go from each status to each other one."""
     return history.status_transitions(order_status_history(spark, folder))
+
+
+@query
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how new, late, corrected and deleted rows changed each month's figures."""
+    exports = read_exports(spark, folder)
+    return restatements.sales_restatements(exports, *read_changes(spark, folder))

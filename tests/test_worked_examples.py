@@ -43,11 +43,58 @@ def version(change_no, hours, status=None, deleted=None, order_id="o0"):
     return {"change_no": change_no, "changed_at": after(0, hours), "is_deleted": deleted, **row}
 
 
+def payment(order_id, value, installments=None):
+    amount = {"payment_value": Decimal(value), "payment_installments": installments}
+    return {"order_id": order_id, **amount}
+
+
 def january(first, last, *values):
     return [(date(2024, 1, day), *values) for day in range(first, last + 1)]
 
 
 EXAMPLES = {
+    "installment_receivables": (
+        shop(
+            order("2024-01-31"),
+            order("2024-01-01"),
+            order("2024-05-15"),
+            order("soon"),
+            src_payments=[
+                payment("o0", "1.00", 3),
+                payment("o0", "9.00", 9),
+                payment("o1", "-0.05", 2),
+                payment("o2", "0.07", 0),
+                payment("o3", "5.00", 20),
+            ],
+        ),
+        [
+            (date(2024, 1, 1), 95, 2, 31, 64),
+            (date(2024, 2, 1), 0, 2, 31, 33),
+            (date(2024, 3, 1), 0, 1, 33, 0),
+            (date(2024, 4, 1), 0, 0, 0, 0),
+            (date(2024, 5, 1), 7, 1, 7, 0),
+        ],
+    ),
+    "sales_restatements": (
+        shop(
+            order("2023-11-30", 10),
+            order("2023-11-01", 1),
+            order_updates=[
+                version(1, 0, deleted=True),
+                version(2, 0) | {"order_purchase_timestamp": "2023-11-02"},
+                version(3, 24) | {"order_purchase_timestamp": "2023-12-01"},
+                version(5, 48, deleted=True),
+                version(4, 96) | {"order_purchase_timestamp": "2023-11-30"},
+            ],
+            payment_updates=[version(1, 72) | payment("o0", 25)] * 2,
+        ),
+        [
+            (date(2024, 1, 2), date(2023, 11, 1), 1, 1, -1, -10),
+            (date(2024, 1, 2), date(2023, 12, 1), 1, 10, 1, 10),
+            (date(2024, 1, 3), date(2023, 12, 1), 0, 0, -1, -10),
+            (date(2024, 1, 5), date(2023, 11, 1), 2, 26, 1, 25),
+        ],
+    ),
     "customer_rfm": (
         shop(
             order(after(0), 10),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.jobs import star_schema
 from ordermill.plans import ledger, tables
 from ordermill.queries.inputs import output_warehouse, query
 from ordermill.sources.exports import read_exports
@@ -58,3 +59,11 @@ def order_ledger(spark: SparkSession, folder: str, output: str | None = None) ->
         "is_late",
         "is_pending",
     )
+
+
+@query
+def star_schema_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store item and payment facts around dimensions with lasting keys, and read them back."""
+    warehouse = output_warehouse(spark, output)
+    star_schema.load_star_schema(read_exports(spark, folder), warehouse)
+    return star_schema.described_facts(warehouse)

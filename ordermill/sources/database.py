@@ -33,7 +33,8 @@ def is_address(location: str) -> bool:
 class Database(TableStore):
     """A database at a JDBC address, used over at most `connections` connections at a time.
 
-    `properties` are passed to Spark's JDBC source, for example `user` and `password`.
+    `properties` are passed to Spark's JDBC source, for example `user` and `password`. Filters are
+    applied by Spark, since a database may ignore case or trailing blanks when it compares text.
     """
 
     def __init__(
@@ -43,7 +44,7 @@ class Database(TableStore):
         properties: Mapping[str, str] | None = None,
         connections: int = CONNECTIONS,
     ):
-        if not url:
+        if not url or not is_address(url):
             raise ValueError("the database address is missing")
         if connections < 1:
             raise ValueError(f"connections must be at least 1, not {connections}")
@@ -56,6 +57,7 @@ class Database(TableStore):
             "batchsize": str(ROWS_PER_BATCH),
             "numPartitions": str(connections),
             "preferTimestampNTZ": "true",
+            "pushDownPredicate": "false",
             **self._login,
         }
 

@@ -30,6 +30,7 @@ from ordermill.streaming.alerts import OverdueAlerts
 from ordermill.streaming.change_log import log_changes
 from ordermill.streaming.csv_ingest import ingest_csv
 from ordermill.streaming.feeds import await_all, keep_current, read_feed
+from ordermill.streaming.live_warehouse import LiveWarehouse
 from ordermill.streaming.monthly_sales import LiveMonthlySales
 from ordermill.streaming.payment_match import OrderPaymentMatch
 from ordermill.streaming.sessions import PurchaseSessions
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         reading.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
     streaming = command("stream", _stream, "input", "output")
-    streaming.add_argument("table", choices=[*_FROM_EXPORTS, *_FROM_FEEDS_ALONE])
+    streaming.add_argument("table", choices=["warehouse", *_FROM_EXPORTS, *_FROM_FEEDS_ALONE])
     for feed in _FEEDS:
         streaming.add_argument(f"--{feed.replace('_', '-')}", help="folder of Parquet files")
     streaming.add_argument("--every", help="keep watching, e.g. '5 minutes'; else catch up and end")
@@ -228,6 +229,10 @@ def _start_streams(
         return with_iso_times(read_feed(spark, _required(options, name), schema), source)
 
     table, every = options.table, options.every
+    if table == "warehouse":
+        folders = [_required(options, name) for name in ("order_changes", "payment_changes")]
+        live = LiveWarehouse(spark, _required(options, "input"), warehouse.root)
+        return live.follow(*folders, every)
     if table == "csv_ingest":
         return ingest_csv(_required(options, "input"), warehouse, every)
     if table == "payment_changes":

@@ -113,3 +113,23 @@ def describe_tables(store: TableStore) -> DataFrame:
         )
         for name, (orders, sales) in measures.items()
     )
+
+
+def describe_regions(store: TableStore) -> DataFrame:
+    """Control totals of the three tables per region, null too. A table that lacks one gives 0."""
+    figures = stack(
+        [
+            store.read("raw_orders").select(
+                F.col("customer_state").alias("region"),
+                F.lit(1).alias("raw_rows"),
+                F.isnotnull("order_purchase_timestamp").cast("int").alias("timed_rows"),
+            ),
+            store.read("sales_summary").select(
+                "region", F.lit(1).alias("customer_count"), "total_sales"
+            ),
+            store.read("delivery_performance").select(
+                "region", "delivered_count", "pending_count", "total_late"
+            ),
+        ]
+    )
+    return figures.groupBy("region").agg(*[total(name).alias(name) for name in figures.columns[1:]])

@@ -51,7 +51,8 @@ def test_ids_keep_their_keys_through_absence_and_a_stopped_load(warehouse, tmp_p
     load(warehouse, tmp_path / "third", ["a", "k", "m", "z"], state="RJ")
 
     assert rows_of(warehouse.read("dim_products")) == list(enumerate([None, "m", "z", "k", "a"]))
-    assert rows_of(warehouse.read("dim_customers")) == [(0, None, None, None), (1, "c1", "u1", "RJ")]
+    customers = rows_of(warehouse.read("dim_customers"))
+    assert customers == [(0, None, None, None), (1, "c1", "u1", "RJ")]
 
 
 def test_a_key_without_exactly_one_dimension_row_is_reported(warehouse, tmp_path):

@@ -6,7 +6,7 @@ Words are compared without case and punctuation.
 
 A trigram is rare if its words, counted over the whole corpus, would seldom meet by chance. Its own
 count is not used, because an item that was copied a million times must still be found. Every item
-keeps at least the rarer half of its trigrams, leaving aside wording that many items share.
+keeps at least the rarer half of its trigrams, however many other items share them.
 
 Documents without words are clean. Items of fewer than three words cannot be told from chance and
 are ignored. Items with the same words are reported under their lowest id, as are tied scores.
@@ -40,16 +40,21 @@ class Settings:
     A copy scores as much as `copied_share` of the item's words would in a row. That many words are
     at least `fewest_words`, or the whole of a shorter item, and `enough_words` always suffice.
 
+    The exception is an instruction: wording that more than `instruction_items` items share and that
+    is less than `copied_share` of the item. A passage whose seeds all lie in it is aligned like any
+    other, but `instruction_words` take the place of `enough_words`.
+
     Tasks hold the seeds of about `block_words` words of the benchmark at a time. A larger benchmark
     takes more passes over the corpus and gives the same result.
     """
 
     rare_bits: float = 26.0
-    most_items_per_seed: int = 20
+    instruction_items: int = 20
     copied_share: float = 0.5
     fewest_words: int = 7
     enough_words: int = 13
     block_words: int = 4_000_000
+    instruction_words: int = 100
 
 
 def contamination(docs: DataFrame, items: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -99,32 +104,37 @@ def copies(docs: DataFrame, items: DataFrame, settings: Settings = Settings()) -
         materialize(_passages(docs, block, number))
         for number, block in enumerate(_in_blocks(reaches, "seed", blocks))
     )
-    pairs = (
-        passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(seeds, "seed")
-        .select("passage", "item")
-        .distinct()
-    )
+    enough = F.when(F.col("instruction"), settings.instruction_words)
+    needed = F.least(_copied_words(settings), enough.otherwise(settings.enough_words))
+    # No alignment can match a word that the passage lacks.
+    attainable = F.col("length") - F.size(F.array_except("item_words", "words"))
     aligned = materialize(
-        pairs.join(passages, "passage")
+        _pairs(passages, seeds)
+        .join(passages, "passage")
         .join(items, "item")
-        .select("key", "offset", "item", "item_id", "length", _alignment().alias("best"))
+        .withColumn("needed", needed)
+        .where(attainable >= F.col("needed"))
+        .select("key", "offset", "item", "item_id", "length", "needed", _alignment().alias("best"))
     )
-    share = F.greatest(F.col("length") * settings.copied_share, F.lit(settings.fewest_words))
-    needed = F.least(share, "length", F.lit(settings.enough_words))
     copy = F.struct(
         (F.col("best.score") / (MATCH * F.col("length"))).alias("similarity"),
         (F.col("offset") + F.col("best.start")).alias("start_word"),
         (F.col("offset") + F.col("best.end")).alias("end_word"),
     )
     return (
-        aligned.where(F.col("best.score") >= MATCH * needed)
+        aligned.where(F.col("best.score") >= MATCH * F.col("needed"))
         .groupBy("key", "item", "item_id")
         .agg(F.max(copy).alias("copy"))
         .select("key", "item_id", "copy.*")
     )
 
 
+def _copied_words(settings: Settings) -> Column:
+    """How many words are a large enough share of an item of this `length` to be a copy of it."""
+    share = F.greatest(F.col("length") * settings.copied_share, F.lit(settings.fewest_words))
+    return F.least(share, "length")
+
+
 def _distinct_items(items: DataFrame) -> DataFrame:
     """Each distinct sequence of `item_words`, with its `grams`, `length` and an `item` number."""
 
@@ -176,8 +186,35 @@ def _word_bits(docs: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
     return stack(counted(each["word"].to_numpy()) for each in _in_blocks(distinct, "word", blocks))
 
 
+def _trigrams(items: DataFrame, settings: Settings) -> DataFrame:
+    """Each trigram as a `seed` at a `place` in an `item` of some `length`.
+
+    It is the item's `own` if few items share it, or if the item has none that fewer share. It lies
+    in an `instruction` if many do, and all wording shared as widely is a small part of the item.
+    """
+    grams = items.select("item", "length", F.posexplode("grams").alias("place", "seed"))
+    gram = F.struct("place", "seed", "sharers")
+    per_word = F.transform(
+        F.sequence(F.lit(0), F.col("length") - 1),
+        lambda word: F.greatest(*[F.get("grams", word - n)["sharers"] for n in range(SEED_WORDS)]),
+    )
+    large_part = F.ceil(_copied_words(settings)).cast("int")
+    of_large_part = F.get(F.sort_array(per_word, asc=False), large_part - 1)
+    few = F.lit(settings.instruction_items)
+    return (
+        with_totals(grams, "seed", sharers=F.count_distinct("item"))
+        .groupBy("item", "length")
+        .agg(F.sort_array(F.collect_list(gram)).alias("grams"), F.min("sharers").alias("fewest"))
+        .withColumn("of_large_part", of_large_part)
+        .select("item", "length", "fewest", "of_large_part", F.inline("grams"))
+        .withColumn("own", F.col("sharers") <= F.greatest("fewest", few))
+        .withColumn("instruction", F.col("sharers") > F.greatest("of_large_part", few))
+        .select("item", "length", "place", "seed", "own", "instruction")
+    )
+
+
 def _rare_seeds(items: DataFrame, word_bits: DataFrame, settings: Settings) -> DataFrame:
-    """Each `seed` with the `item` that has it and that item's `length`."""
+    """Each `seed` with each `item` that has it, its `length`, and if it is in an `instruction`."""
     surprises = (
         items.select("item", F.posexplode("item_words").alias("place", "word"))
         .join(word_bits, "word")
@@ -186,21 +223,44 @@ def _rare_seeds(items: DataFrame, word_bits: DataFrame, settings: Settings) -> D
         .agg(F.sum("bits").alias("bits"), F.count("*").alias("words_in_corpus"))
         .where(F.col("words_in_corpus") == SEED_WORDS)
     )
-    grams = materialize(
-        items.select("item", "length", F.posexplode("grams").alias("place", "seed"))
+
+    def in_rarer_half(*of: str) -> Column:
+        return F.percent_rank().over(Window.partitionBy(*of).orderBy(F.desc("bits"))) <= 0.5
+
+    # Shared wording, however rare, must not leave an item without seeds of its own.
+    rarer = in_rarer_half("item") | (F.col("own") & in_rarer_half("item", "own"))
+    return (
+        _trigrams(items, settings)
         .join(surprises, ["item", "place"])
-        .groupBy("item", "length", "seed")
+        .groupBy("item", "length", "seed", "own", "instruction")
         .agg(F.round(F.max("bits"), 6).alias("bits"))
+        .withColumn("rarer", rarer)
+        .where((F.col("bits") >= settings.rare_bits) | F.col("rarer"))
+        .select("seed", "item", "length", "instruction")
+    )
+
+
+def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `passage` and `item` with seeds in common, and whether all lie in an `instruction`.
+
+    Seeds that the same items have are one `wording`. A passage is joined to its items once, and not
+    once for each seed.
+    """
+    members = F.bit_xor(F.xxhash64("item", "instruction")).alias("members")
+    wording = F.struct(F.min("item").alias("first"), F.count("*").alias("sharers"), members)
+    wordings = materialize(seeds.groupBy("seed").agg(wording.alias("wording")))
+    sharers = seeds.join(wordings, "seed").select("wording", "item", "instruction").distinct()
+    hits = (
+        passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
+        .join(wordings, "seed")
+        .select("passage", "wording")
+        .distinct()
     )
-    of_item = Window.partitionBy("item")
-    allowed = F.greatest(F.min("sharers").over(of_item), F.lit(settings.most_items_per_seed))
     return (
-        with_totals(grams, "seed", sharers=F.count("*"))
-        .withColumn("allowed", allowed)
-        .where(F.col("sharers") <= F.col("allowed"))
-        .withColumn("commonness", F.percent_rank().over(of_item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= settings.rare_bits) | (F.col("commonness") <= 0.5))
-        .select("seed", "item", "length")
+        materialize(hits)
+        .join(materialize(sharers), "wording")
+        .groupBy("passage", "item")
+        .agg(F.bool_and("instruction").alias("instruction"))
     )
 
 

@@ -77,6 +77,51 @@ def test_a_benchmark_in_blocks_drops_the_same_documents(spark, planted):
     assert rows_of(kept) == rows_of(documents(spark, clean))
 
 
+@pytest.fixture(scope="module")
+def shared(at_scale):
+    """What is found of made-up items that share passages, a template and an instruction."""
+    prose = Prose(21)
+    instruction, before, after = prose.words(16), prose.words(15), prose.words(15)
+    passages = [prose.words(200) for _ in range(4)]
+    families = [
+        [[*passages[0], *prose.words(10)] for _ in range(20)],
+        [[*passages[1], *prose.words(10)] for _ in range(21)],
+        [[*instruction, *passages[2], *prose.words(10)] for _ in range(60)],
+        [[*passages[3], *prose.words(250)] for _ in range(21)],
+        [[*before, f"slot{n}", *after] for n in range(25)],
+        [[*instruction, *[f"own{n}x{place}" for place in range(20)]] for n in range(30)],
+    ]
+    reworded = [word if n < 16 or n % 2 else "other" for n, word in enumerate(families[5][7])]
+    copies = [*passages, passages[1][90:103], [*before, "other", *after], instruction, reworded]
+    rows = [(n, " ".join([*prose.words(50), *copy])) for n, copy in enumerate(copies)]
+    items = [
+        (100 * number + n, " ".join(words))
+        for number, family in enumerate(families)
+        for n, words in enumerate(family)
+    ]
+    # Every word of the items occurs in the corpus, but here never next to another.
+    rows.append((99, " other other ".join(sorted({w for _, text in items for w in text.split()}))))
+    found = rows_of(contamination(documents(at_scale, rows), benchmark(at_scale, items)))
+    return {row[0]: row[1:] for row in found}
+
+
+def test_a_passage_is_found_however_many_items_share_it(shared):
+    assert shared[0] == (True, 20, 0, pytest.approx(200 / 210), 50, 250)
+    assert shared[1] == (True, 21, 100, pytest.approx(200 / 210), 50, 250)
+    assert shared[2] == (True, 60, 200, pytest.approx(200 / 226), 50, 250)
+    assert shared[3] == (True, 21, 300, pytest.approx(200 / 450), 50, 250)
+    assert shared[4] == (True, 21, 100, pytest.approx(13 / 210), 50, 63)
+
+
+def test_a_template_is_found_without_the_word_that_tells_its_variants_apart(shared):
+    assert shared[5] == (True, 25, 400, pytest.approx(59 / 62), 50, 81)
+
+
+def test_an_instruction_counts_only_together_with_more_of_its_item(shared):
+    assert shared[6] == shared[99] == (False, 0, None, None, None, None)
+    assert shared[7] == (True, 1, 507, pytest.approx(42 / 72), 50, 86)
+
+
 def test_empty_tables_hold_no_copies(spark):
     docs, items = documents(spark, [(1, "a b c")]), benchmark(spark, [(1, "a b c")])
     assert rows_of(contamination(docs.limit(0), items)) == []

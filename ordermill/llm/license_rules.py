@@ -28,6 +28,9 @@ CUES = (
     "available",
     "provided",
     "published",
+    "modify",
+    "subject",
+    "governed",
     "warrant",
     "endorse",
     "advertising",

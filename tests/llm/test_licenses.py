@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermill.llm import license_rules
 from ordermill.llm.licenses import scan_licenses
 from tests.compare import rows_of
 from tests.llm.corpora import Prose, documents, odd_rows
@@ -50,6 +51,10 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "none"),
     ("They compared the MIT License with the GPL. Er kam mit uns.", [], "none"),
     ("It was released under mitigating circumstances.", [], "none"),
+    ("This work is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "noncommercial"),
+    ("Its use is governed by the MPL 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("You may modify it under the terms of the GNU GPL v2.", ["GPL-2.0-only"], "copyleft"),
+    ("Prices are subject to change.", [], "none"),
 ]
 
 
@@ -64,6 +69,13 @@ def test_statement_is_recognised(scanned, number):
     assert [row[1:3] for row in scanned if row[0] == number] == [CASES[number][1:]]
 
 
+def test_passing_over_text_without_cues_changes_nothing(spark, scanned, monkeypatch):
+    monkeypatch.setattr(license_rules, "CUES", ("",))
+    rows = [(n, text) for n, (text, _, _) in enumerate(CASES)]
+    with_cues = [row for row in scanned if row[0] in range(len(CASES))]
+    assert rows_of(scan_licenses(documents(spark, rows))) == with_cues
+
+
 def test_the_sentences_are_listed_in_order(scanned):
     (sentences,) = [row[3] for row in scanned if row[0] == 12]
     assert sentences == ["copyright", "all-rights", "mit-permission", "mit-condition", "as-is"]

@@ -93,16 +93,24 @@ def _matching_rules(sentence_ids: Column) -> Column:
         return F.when(F.regexp_like(state["left"], rule["pattern"]), used_up).otherwise(state)
 
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
-    start = F.struct(sequence.alias("left"), none.alias("matched"))
+    start = F.struct(_collapsed(sequence).alias("left"), none.alias("matched"))
     matched = F.aggregate(rules, start, apply, lambda state: state["matched"])
     return F.when(F.size(sentence_ids) > 0, matched).otherwise(none)
 
 
+def _collapsed(sequence: Column) -> Column:
+    """Each run of preamble sentences as one, which reserves all rights if any of them does."""
+    # Java repeats a possessive group without recursion, so a run may have any length.
+    sequence = F.regexp_replace(sequence, "(?:<copyright>)++", "<copyright>")
+    reserving = f"(?:<copyright>)?<all-rights>{_either(known.PREAMBLE)}*+"
+    return F.regexp_replace(sequence, reserving, "<all-rights>")
+
+
 def _pattern(rule: known.Rule) -> str:
-    """A rule as a regular expression over identifiers in angle brackets."""
+    """A rule as a regular expression over a collapsed sequence of identifiers in angle brackets."""
+    steps = [f"{known.PREAMBLE}?", *rule.sentences.split()]
+    return "".join(_either(step) + "?" * step.endswith("?") for step in steps)
 
-    def either(step: str) -> str:
-        return "(?:<(?:" + "|".join(map(re.escape, step.rstrip("?").split("|"))) + ")>)"
 
-    steps = [either(step) + "?" * step.endswith("?") for step in rule.sentences.split()]
-    return either(known.PREAMBLE) + "{0,100}" + "".join(steps)
+def _either(step: str) -> str:
+    return "(?:<(?:" + "|".join(map(re.escape, step.rstrip("?").split("|"))) + ")>)"

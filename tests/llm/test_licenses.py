@@ -85,3 +85,19 @@ def test_odd_rows_and_empty_tables_have_no_licence(spark, scanned):
     odd = [row[1:] for row in scanned if row[0] not in range(len(CASES))]
     assert odd == [([], "none", [])] * len(odd_rows())
     assert rows_of(scan_licenses(documents(spark, []))) == []
+
+
+def test_any_number_of_notices_belongs_to_the_licence_that_follows(spark):
+    bare, mit = "Copyright 2020 Example. ", PERMISSION + CONDITION
+    reserved = "LicenseRef-All-Rights-Reserved"
+    cases = [
+        (NOTICE * 51 + BSD + AS_IS, ["BSD-2-Clause"], "permissive"),
+        (NOTICE * 10_000 + mit, ["MIT"], "permissive"),
+        (NOTICE + bare * 10_000 + mit, ["MIT"], "permissive"),
+        (mit + NOTICE * 51, [reserved, "MIT"], "proprietary"),
+        (bare * 200 + NOTICE + bare * 200, [reserved], "proprietary"),
+        (bare * 200, [], "none"),
+    ]
+    rows = [(n, text) for n, (text, _, _) in enumerate(cases)]
+    found = {row[0]: row[1:3] for row in rows_of(scan_licenses(documents(spark, rows)))}
+    assert found == {n: case[1:] for n, case in enumerate(cases)}

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.shapes import named, stack
-from ordermill.operators.skew import Spread, salted_join
+from ordermill.operators.shapes import named, no_rows, stack
+from ordermill.operators.skew import Spread, fits_broadcast, salted_join
 from ordermill.scratch import materialize
 
+# A key sets so many bits in one 64-bit word of a sieve, which lets about 1 in 60 other keys pass.
+BITS_PER_KEY = 4
+KEYS_PER_WORD = 6
+
+# A sieve is broadcast, so it stops growing here. A fuller one leaves more rows to the exact join.
+MOST_WORDS = 2**20
+
 
 def key_set(column: str, *frames: DataFrame) -> DataFrame:
     """The stored distinct non-null values of a column.
@@ -24,12 +33,44 @@ def with_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) ->
 
     The first column is an id, and a null id matches nothing. In the others null equals null.
     """
-    return _join(rows, keys, "left_semi", spread)
+    _, possible = _sifted(rows, keys)
+    return _join(possible, keys, "left_semi", spread)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spread: Spread | None = None) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _join(rows, keys, "left_anti", spread)
+    in_place, shuffled = parts_without_keys(rows, keys, spread)
+    return in_place.union(shuffled)
+
+
+def parts_without_keys(
+    rows: DataFrame, keys: DataFrame, spread: Spread | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`without_keys` as the rows that stay in the task that read them, and those that do not."""
+    if fits_broadcast(keys):
+        return _join(rows, keys, "left_anti", None), no_rows(rows.sparkSession, rows.schema)
+    ruled_out, possible = _sifted(rows, keys)
+    return ruled_out, _join(possible, keys, "left_anti", spread)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of the keys, and the others, without shuffling any.
+
+    The sieve is a Bloom filter. Keys that can be broadcast themselves need none.
+    """
+    # Equal values have equal hashes only if they are of one type.
+    hashed = [name for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
+    if not hashed or fits_broadcast(keys) or fits_broadcast(rows):
+        return no_rows(rows.sparkSession, rows.schema), rows
+    digest = F.xxhash64(*hashed)
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, each) for each in places])
+    word_count = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    word = F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % word_count
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(sieve, passes, "left_anti"), rows.join(sieve, passes, "left_semi")
 
 
 def _join(rows: DataFrame, keys: DataFrame, how: str, spread: Spread | None) -> DataFrame:

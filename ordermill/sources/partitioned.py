@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.keys import with_keys, without_keys
+from ordermill.operators.keys import parts_without_keys, with_keys
 from ordermill.operators.shapes import named, no_rows
-from ordermill.operators.skew import estimated_bytes
+from ordermill.operators.skew import estimated_bytes, fits_broadcast
 from ordermill.sources import files
 from ordermill.sources.warehouse import KEY_BUCKET, overwrite, overwrite_with_nothing
 
@@ -30,6 +30,11 @@ SMALL_BUCKETS = 64
 # Up to this many ids are also handed to the scan, which then skips the pages that lack them.
 PUSHED_IDS = 200
 
+# An edit adds a file to each of its partitions. It merges their files once they have this many
+# each, besides one per `FILE_BYTES`.
+SPARE_FILES = 4
+FILE_BYTES = 2 * 2**20
+
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,9 +97,14 @@ class PartitionedTable(ABC):
         touched = set(layout.partitions) if keys is None else self._partitions_of(keys)
         old = self.read(touched)
         content = rows.select(*[named(each.name).cast(each.dataType) for each in self.schema])
+        in_place = None
         if keys is not None:
-            content = without_keys(old, self._identifying(keys)).union(content)
-        filled = self._write(content, self._staging)
+            in_place, shuffled = parts_without_keys(old, self._identifying(keys))
+            content = shuffled.union(content)
+            most_files = SPARE_FILES * len(touched) + estimated_bytes(old) // FILE_BYTES
+            if fits_broadcast(old) or len(old.inputFiles()) >= most_files:
+                in_place, content = None, in_place.union(content)
+        filled = self._write(content, self._staging, in_place)
         layout.size += files.size(self.spark, self._staging) - estimated_bytes(old)
         layout.staged = sorted(filled)
         layout.emptied = sorted(touched.intersection(layout.partitions) - filled)
@@ -125,10 +135,15 @@ class PartitionedTable(ABC):
         name = F.coalesce(self.partition().cast("string"), F.lit(_NULL_PARTITION))
         return F.collect_set(name).alias("names")
 
-    def _write(self, rows: DataFrame, folder: str) -> set[str]:
-        """Write rows by partition, a large one from several tasks. Returns the partitions."""
+    def _write(self, rows: DataFrame, folder: str, in_place: DataFrame | None = None) -> set[str]:
+        """Write rows by partition, a large one from several tasks. Returns the partitions.
+
+        The further rows `in_place` are read by partition, and so are written without a shuffle.
+        """
         written = Observation()
         placed = rows.withColumn(self.column, self.partition()).hint("rebalance", self.column)
+        if in_place is not None:
+            placed = in_place.withColumn(self.column, self.partition()).union(placed)
         observed = placed.observe(written, self._partition_names())
         overwrite(self._in_order(observed), folder, self.column, **_SMALL_PAGES)
         return set(written.get["names"])

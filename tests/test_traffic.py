@@ -1,7 +1,13 @@
 """How much the jobs shuffle and write. All ids and amounts are made up."""
 
+import pytest
+
+from ordermill.operators import keys
 from ordermill.scratch import materialize
+from ordermill.sources import partitioned
 from ordermill.sources.warehouse import Warehouse
+from tests.compare import rows_of
+from tests.traffic import traffic
 
 
 def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
@@ -15,3 +21,31 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     assert codecs(session) == {"zstd"}
     session.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert codecs(session) == {"snappy"}
+
+
+def test_lookups_and_edits_leave_other_rows_unshuffled(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_BUCKETS", 2)
+    table = partitioned.KeyedTable(at_scale, str(tmp_path), ["id"])
+    table.create(at_scale.range(10_000).selectExpr("string(id) AS id", "0 AS version"))
+    for version in range(1, 6):
+        changed = at_scale.range(50).selectExpr("string(id) AS id", f"{version} AS version")
+        with traffic(at_scale) as moved:
+            assert table.lookup(changed.select("id")).count() == 50
+            table.stage(changed.select("id"), changed)
+            table.publish()
+        if version == 1:
+            assert 0 < moved["shuffled_rows"] < 2000
+        assert len(table.read().inputFiles()) <= 8
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 9950), (5, 50)]
+
+
+@pytest.mark.parametrize("most_words, kind", [(1, "int"), (1000, "int"), (1000, "bigint")])
+def test_a_sieve_of_any_size_changes_no_row(at_scale, monkeypatch, most_words, kind):
+    monkeypatch.setattr(keys, "MOST_WORDS", most_words)
+    columns = ["string(nullif(id % 100, 0)) AS key", "int(nullif(id % 3, 0)) AS number"]
+    rows = at_scale.range(600).selectExpr(*columns, "id")
+    wanted = rows.where("id < 60").selectExpr("key", f"{kind}(number) AS number")
+    matching = {n for n in range(600) if 0 < n % 300 < 60}
+    assert sorted(row.id for row in keys.with_keys(rows, wanted).collect()) == sorted(matching)
+    others = sorted(row.id for row in keys.without_keys(rows, wanted).collect())
+    assert others == sorted(set(range(600)) - matching)

@@ -12,7 +12,7 @@ from ordermill.jobs.kept_table import Edit
 from ordermill.operators.shapes import stack
 from ordermill.scratch import materialize
 from ordermill.sources.exports import Exports
-from ordermill.sources.partitioned import PartitionedTable
+from ordermill.sources.partitioned import PartitionedTable, SortedCopy
 from ordermill.sources.warehouse import Warehouse
 
 MONTH = "sales_month"
@@ -39,6 +39,9 @@ class MonthlyRawOrders(WideTable):
     backfill nor its report reads a month that is not touched.
     """
 
+    # A backfill rewrites whole months, beside which hash buckets would save its lookups little.
+    index_kind = SortedCopy
+
     def __init__(self, warehouse: Warehouse, exports: Exports):
         super().__init__(warehouse, "raw_orders_by_month", (), exports)
         self.table = _ByMonth(self.spark, self.stored.folder)

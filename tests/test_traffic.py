@@ -1,14 +1,43 @@
 """How much the jobs shuffle and write. All ids and amounts are made up."""
 
+from decimal import Decimal
+from hashlib import sha256
+
 import pytest
 
+from ordermill.jobs.backfill import MonthlyRawOrders
 from ordermill.operators import keys
 from ordermill.scratch import materialize
 from ordermill.sources import partitioned
+from ordermill.sources.exports import read_exports
 from ordermill.sources.warehouse import Warehouse
 from tests.compare import rows_of
+from tests.shops import write_shop
 from tests.traffic import traffic
 
+ORDER_COUNT = 500
+
+
+def long_id(kind, number):
+    return sha256(f"{kind}{number}".encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def shop(tmp_path_factory):
+    """Every order has a customer of its own, four items and four payments."""
+    tables = {"src_orders": [], "src_customers": [], "src_order_items": [], "src_payments": []}
+    for n in range(ORDER_COUNT):
+        order, customer = {"order_id": long_id("o", n)}, {"customer_id": long_id("c", n)}
+        person = {"customer_unique_id": long_id("u", n), "customer_state": "SP"}
+        tables["src_orders"].append(order | customer | {"order_purchase_timestamp": "2024-01-15"})
+        tables["src_customers"].append(customer | person)
+        for k in range(4):
+            item = {"order_item_id": k, "product_id": long_id("p", n + k), "seller_id": "s"}
+            payment = {"payment_sequential": k, "payment_value": Decimal(1)}
+            tables["src_order_items"].append(order | item)
+            tables["src_payments"].append(order | payment)
+    return write_shop(tmp_path_factory.mktemp("regular"), **tables)
+
 
 def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
     def codecs(session):
@@ -49,3 +78,13 @@ def test_a_sieve_of_any_size_changes_no_row(at_scale, monkeypatch, most_words, k
     assert sorted(row.id for row in keys.with_keys(rows, wanted).collect()) == sorted(matching)
     others = sorted(row.id for row in keys.without_keys(rows, wanted).collect())
     assert others == sorted(set(range(600)) - matching)
+
+
+def test_the_wide_table_is_written_once_when_a_job_starts(at_scale, shop, tmp_path):
+    job = MonthlyRawOrders(Warehouse(at_scale, str(tmp_path)), read_exports(at_scale, shop))
+    with traffic(at_scale) as moved:
+        job.start()
+    assert job.current().count() == 16 * ORDER_COUNT
+    assert 16 * ORDER_COUNT < moved["written_rows"] < 32 * ORDER_COUNT
+    # Per order: 11 rows for the joins, 16 by month, 2 for its totals and about 4 for key samples.
+    assert moved["shuffled_rows"] < 34 * ORDER_COUNT

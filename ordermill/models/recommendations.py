@@ -1,7 +1,8 @@
 """Suggesting to each person what people of the same taste have bought.
 
 Tastes are communities in the graph of people and their products, found by label propagation. Every
-sweep is two joins over all purchases, so the work is linear however long one history is.
+sweep is two joins over all purchases, so the work is linear however long one history is. People
+and products go through the sweeps and rankings as numbers, which are far shorter than their ids.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from ordermill.functions.times import time_literal
 from ordermill.operators.dedup import top_rows
 from ordermill.operators.ranks import numbered
 from ordermill.operators.shapes import stack
-from ordermill.operators.skew import HotKeys, salted_join
+from ordermill.operators.skew import HotKeys, Spread, salted_join
 from ordermill.plans.ledger import items_of, order_ledger
 from ordermill.scratch import materialize, materialize_measured
 from ordermill.sources.exports import Exports
@@ -45,12 +46,18 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS, sweeps: int = SWEEPS
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    pairs, measured = materialize_measured(history, rows=F.count("*"))
-    products = numbered(
-        pairs.groupBy("product_id").agg(F.count("*").alias("buyers")),
+    bought, measured = materialize_measured(history, rows=F.count("*"))
+    catalogue = numbered(
+        bought.groupBy("product_id").agg(F.count("*").alias("buyers")),
         [F.desc("buyers"), "product_id"],
         "popularity",
     )
+    register = materialize(
+        bought.select(PERSON).distinct().withColumn("person", F.monotonically_increasing_id())
+    )
+    product_ids, products = catalogue.drop("buyers"), catalogue.drop("product_id")
+    pairs = _translated(bought, register, HotKeys(bought, PERSON).by("product_id"))
+    pairs = materialize(_translated(pairs, product_ids, HotKeys(bought, "product_id").by("person")))
     people, liked = _tastes(pairs, products, measured["rows"], sweeps)
 
     overall = products.withColumns({"taste": F.lit(_EVERYBODY), "fans": F.lit(0)})
@@ -66,17 +73,25 @@ def recommend(history: DataFrame, count: int = SUGGESTIONS, sweeps: int = SWEEPS
     wanted = materialize(
         people.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYBODY))))
         .join(materialize(ends), "taste")
-        .select(PERSON, F.explode(F.sequence("first", last_needed)).alias("place"))
+        .select("person", F.explode(F.sequence("first", last_needed)).alias("place"))
     )
-    offers = salted_join(wanted, rankings, "place", "inner", HotKeys(wanted, "place").by(PERSON))
+    offers = salted_join(wanted, rankings, "place", "inner", HotKeys(wanted, "place").by("person"))
     candidates = (
         stack([offers, pairs.withColumn("is_owned", F.lit(True))])
-        .groupBy(PERSON, "product_id")
-        .agg(*[F.max(name).alias(name) for name in ("fans", "popularity", "is_owned")])
+        .groupBy("person", "popularity")
+        .agg(*[F.max(name).alias(name) for name in ("fans", "is_owned")])
         .where(F.col("is_owned").isNull())
     )
-    best = top_rows(candidates, [PERSON], [F.desc("fans"), "popularity"], count, "suggestion_rank")
-    return best.select(PERSON, "suggestion_rank", "product_id")
+    best = materialize(
+        top_rows(candidates, ["person"], [F.desc("fans"), "popularity"], count, "suggestion_rank")
+    )
+    suggested = _translated(best, product_ids, HotKeys(best, "popularity").by("person"))
+    return suggested.join(register, "person").select(PERSON, "suggestion_rank", "product_id")
+
+
+def _translated(rows: DataFrame, names: DataFrame, spread: Spread) -> DataFrame:
+    """Replace the key of `spread` with the other column of `names`."""
+    return salted_join(rows, names, spread.hot.key, "inner", spread).drop(spread.hot.key)
 
 
 def _tastes(
@@ -88,32 +103,32 @@ def _tastes(
     their products have, and a product the one in which it has most fans beyond what chance would
     give. Someone with a single product ties it to nothing, and is no fan.
     """
-    by_product = HotKeys(pairs, "product_id").by(PERSON)
-    by_person = HotKeys(pairs, PERSON).by("product_id")
-    labelled = products.select("product_id", F.col("popularity").alias("taste"))
+    by_product = HotKeys(pairs, "popularity").by("person")
+    by_person = HotKeys(pairs, "person").by("popularity")
+    labelled = products.select("popularity", F.col("popularity").alias("taste"))
     for sweeps_left in reversed(range(sweeps)):
         people = materialize(
-            salted_join(pairs, labelled, "product_id", "inner", by_product)
-            .groupBy(PERSON, "taste")
+            salted_join(pairs, labelled, "popularity", "inner", by_product)
+            .groupBy("person", "taste")
             .agg(F.count("*").alias("votes"))
-            .groupBy(PERSON)
+            .groupBy("person")
             .agg(
                 F.min_by("taste", F.struct(-F.col("votes"), "taste")).alias("taste"),
                 F.sum("votes").alias("owned"),
             )
         )
         liked = materialize(
-            salted_join(pairs, people, PERSON, "inner", by_person)
-            .groupBy("taste", "product_id")
+            salted_join(pairs, people, "person", "inner", by_person)
+            .groupBy("taste", "popularity")
             .agg(F.count_if(F.col("owned") > 1).alias("fans"))
-            .join(products, "product_id")
+            .join(products, "popularity")
         )
         if sweeps_left:
             shares = people.groupBy("taste").agg((F.sum("owned") / purchases).alias("share"))
             shortfall = F.col("buyers") * F.col("share") - F.col("fans")
             labelled = materialize(
                 liked.join(materialize(shares), "taste")
-                .groupBy("product_id")
+                .groupBy("popularity")
                 .agg(F.min_by("taste", F.struct(shortfall, "taste")).alias("taste"))
             )
     return people, liked

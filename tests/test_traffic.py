@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from ordermill.jobs.backfill import MonthlyRawOrders
+from ordermill.models.recommendations import recommend
 from ordermill.operators import keys
 from ordermill.scratch import materialize
 from ordermill.sources import partitioned
@@ -88,3 +89,16 @@ def test_the_wide_table_is_written_once_when_a_job_starts(at_scale, shop, tmp_pa
     assert 16 * ORDER_COUNT < moved["written_rows"] < 32 * ORDER_COUNT
     # Per order: 11 rows for the joins, 16 by month, 2 for its totals and about 4 for key samples.
     assert moved["shuffled_rows"] < 34 * ORDER_COUNT
+
+
+def test_a_further_sweep_shuffles_no_ids(at_scale):
+    history = at_scale.range(4000).selectExpr(
+        "sha2(string(id % 1000), 512) AS customer_unique_id",
+        "sha2(string(id % 997), 512) AS product_id",
+    )
+    shuffled = []
+    for sweeps in (1, 2):
+        with traffic(at_scale) as moved:
+            assert len(recommend(history, count=1, sweeps=sweeps).collect()) == 1000
+        shuffled.append(moved["shuffled_bytes"])
+    assert 0 < shuffled[1] - shuffled[0] < 4000 * 128

@@ -18,7 +18,7 @@ from ordermill import scratch
 from ordermill.functions.aggregates import total
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.versions import latest_versions
-from ordermill.plans.tables import TABLES
+from ordermill.plans.tables import TABLES, sharing_customer_join
 from ordermill.schemas import ORDERS, PAYMENTS, Source
 from ordermill.session import side_by_side
 from ordermill.sources.exports import FEED_TABLES, read_changes, read_exports
@@ -69,6 +69,7 @@ def refresh(
         changes = read_changes(spark, changes_folder) if changes_folder else None
         if changes:
             exports = exports.updated(*changes)
+        exports = sharing_customer_join(exports)
         tables = {name: partial(plan, exports) for name, plan in TABLES.items()}
         if exports.malformed_lines is not None:
             tables[QUARANTINE] = lambda: exports.malformed_lines

@@ -180,6 +180,20 @@ def salted_join(
     )
 
 
+def split_join(
+    left: DataFrame, right: DataFrame, on: str, how: str, left_spread: Spread, right_spread: Spread
+) -> DataFrame:
+    """A `salted_join` of the hot keys alone, beside a plain join of all others.
+
+    That reads both sides twice, but a side that is partitioned by the key is not shuffled again.
+    """
+    if not left_spread and not right_spread:
+        return left.join(right, on, how)
+    is_hot = F.greatest(left_spread.part_count(), right_spread.part_count()) > 1
+    hot = salted_join(left.where(is_hot), right.where(is_hot), on, how, left_spread, right_spread)
+    return left.where(~is_hot).join(right.where(~is_hot), on, how).unionByName(hot)
+
+
 def clustered(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Partition by a key without hot values, so that the next steps can share that one shuffle.
 

@@ -17,8 +17,8 @@ from ordermill.functions.delivery import delivery_measures
 from ordermill.functions.numbers import or_zero, percent, ratio
 from ordermill.functions.times import parsed_times
 from ordermill.operators.dedup import first_rows
-from ordermill.operators.shapes import named
-from ordermill.operators.skew import clustered, salted_join
+from ordermill.operators.shapes import named, stack
+from ordermill.operators.skew import clustered, salted_join, split_join
 from ordermill.operators.versions import keyed
 from ordermill.schemas import (
     CUSTOMERS,
@@ -30,6 +30,7 @@ from ordermill.schemas import (
     SOURCES,
     Source,
 )
+from ordermill.scratch import materialize
 from ordermill.sources.exports import Exports
 
 MONEY_COLUMNS = ("price", "freight_value", "payment_value")
@@ -48,6 +49,31 @@ def unique_rows(exports: Exports, source: Source) -> DataFrame:
     return first_rows(rows, source.key)
 
 
+def sharing_customer_join(exports: Exports) -> Exports:
+    """Join orders and customers once and store that, for all of `TABLES` to start from.
+
+    Each order row meets the first customer row of each person and state among its customer's rows.
+    `_copies` counts those rows, `_region` is the first state that the customer has for the person,
+    and `_is_later` marks all but the customer's very first row.
+    """
+    exports = _with_names_apart(exports)
+    hot, group = exports.hot_ids(CUSTOMERS), ["customer_id", "customer_unique_id", "customer_state"]
+    others = F.struct(*[named(name) for name in exports.customers.columns if name not in group])
+    first_state = first_non_null(F.col("customer_state"), F.col(LINE_NO))
+    customers = (
+        clustered(keyed(exports.customers, CUSTOMERS), hot)
+        .groupBy(*group)
+        .agg(F.count("*").alias("_copies"), F.min_by(others, LINE_NO).alias("_first"))
+        .select(*group, "_copies", "_first.*")
+        .withColumn("_is_later", F.rank().over(Window.partitionBy(group[0]).orderBy(LINE_NO)) > 1)
+        .withColumn("_region", first_state.over(Window.partitionBy(*group[:2])))
+        .withColumnRenamed(LINE_NO, "_customer_no")
+    )
+    spreads = exports.hot(ORDERS, "customer_id").by(LINE_NO), hot.by("_customer_no")
+    joined = split_join(typed_rows(exports, ORDERS), customers, "customer_id", "left", *spreads)
+    return replace(exports, customer_orders=materialize(joined.drop("_customer_no")))
+
+
 def raw_orders(exports: Exports) -> DataFrame:
     """The wide table: one row per order, item number and payment number, with every column.
 
@@ -56,9 +82,12 @@ def raw_orders(exports: Exports) -> DataFrame:
     afterwards, without ever forming their product. Orders without an id leave one row together.
     """
     exports = _with_names_apart(exports)
-    customers = unique_rows(exports, CUSTOMERS).drop(LINE_NO)
-    spread = exports.hot(ORDERS, "customer_id").by(LINE_NO)
-    orders = salted_join(typed_rows(exports, ORDERS), customers, "customer_id", "left", spread)
+    if exports.customer_orders is None:
+        customers = unique_rows(exports, CUSTOMERS).drop(LINE_NO)
+        spread = exports.hot(ORDERS, "customer_id").by(LINE_NO)
+        orders = salted_join(typed_rows(exports, ORDERS), customers, "customer_id", "left", spread)
+    else:
+        orders = exports.customer_orders.where(~F.col("_is_later").eqNullSafe(True))
     # Deduplicating the orders last leaves them partitioned by id for both of the next joins.
     wide = with_payments(with_items(first_rows(orders, ORDERS.key), exports), exports)
     columns = dict.fromkeys(name for source in SOURCES for name in exports[source].columns)
@@ -109,7 +138,10 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 def measured_orders(exports: Exports, *extra_columns: str) -> DataFrame:
     """Every order row with parsed times, delivery days and the delivery flags."""
-    orders = typed_rows(exports, ORDERS).select(LINE_NO, *ORDERS.columns, *extra_columns)
+    return _measured(typed_rows(exports, ORDERS).select(LINE_NO, *ORDERS.columns, *extra_columns))
+
+
+def _measured(orders: DataFrame) -> DataFrame:
     return orders.withColumns(
         delivery_measures(
             status=F.col("order_status"),
@@ -161,6 +193,12 @@ def with_customer_groups(
     return salted_join(orders, groups, "customer_id", "inner", spread, hot.by(column))
 
 
+def _shared_groups(exports: Exports, column: str, *kept: Column | str) -> DataFrame:
+    """Like `with_customer_groups`, from the stored join. A group may come in several parts."""
+    rows = exports.customer_orders.where(F.isnotnull(column))
+    return rows.select(*kept, column, F.col("_copies").alias("copies"))
+
+
 def order_facts(exports: Exports) -> DataFrame:
     """Every order row with each row of its customer, its payment total and its delivery facts."""
     return with_customer_rows(paid_orders(exports), exports).select(
@@ -185,6 +223,24 @@ def sales_summary(exports: Exports) -> DataFrame:
 
     `customer_id` and `region` are each the first non-null value in the order of the exports, not in
     time, so all of a person's sales are credited to one region.
+    """
+    parts = _record_sales if exports.customer_orders is None else _shared_sales
+    return (
+        parts(exports)
+        .groupBy("customer_unique_id")
+        .agg(
+            F.min_by("customer_id", LINE_NO).alias("customer_id"),
+            first_non_null(F.col("region"), F.col(LINE_NO)).alias("region"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
+            F.max("bought").alias("last_order_date"),
+        )
+        .transform(with_order_value)
+    )
+
+
+def _record_sales(exports: Exports) -> DataFrame:
+    """The parts of `sales_summary`, one for each customer record of a person.
 
     Distinct orders are marked while the rows lie together by order to meet their payments. From
     there on order rows are only summed, by hash; first values are picked among customer records.
@@ -212,18 +268,27 @@ def sales_summary(exports: Exports) -> DataFrame:
             F.count(F.when(F.col("place") == 1, F.col("order_id"))).alias("orders"),
             total(F.col("payment_value") * F.col("copies")).alias("sales"),
         )
-        .groupBy(person)
-        .agg(
-            F.min_by("customer_id", LINE_NO).alias("customer_id"),
-            first_non_null(F.col("region"), F.col(LINE_NO)).alias("region"),
-            F.sum("orders").alias("total_orders"),
-            F.sum("sales").cast(MONEY_TOTAL).alias("total_sales"),
-            F.max("bought").alias("last_order_date"),
-        )
-        .transform(with_order_value)
     )
 
 
+def _shared_sales(exports: Exports) -> DataFrame:
+    """The parts of `sales_summary` from the stored join. Only the sums go by way of their order."""
+    person, hot = "customer_unique_id", exports.hot(ORDERS, "order_id")
+    firsts = [F.col("_region").alias("region"), F.col("order_purchase_timestamp").alias("bought")]
+    owned = (
+        clustered(_shared_groups(exports, person, "order_id"), hot)
+        .groupBy("order_id", person)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    totals = payment_totals(exports.order_payments)
+    sums = salted_join(owned, totals, "order_id", "left", hot.by(person)).select(
+        person,
+        F.isnotnull("order_id").cast("long").alias("orders"),
+        or_zero(F.col("payment_value") * F.col("copies")).alias("sales"),
+    )
+    return stack([_shared_groups(exports, person, LINE_NO, "customer_id", *firsts), sums])
+
+
 def with_order_value(summary: DataFrame) -> DataFrame:
     """Set `avg_order_value` to the sales per order, 0 without orders."""
     per_order = ratio(F.col("total_sales"), F.col("total_orders"))
@@ -236,18 +301,18 @@ def delivery_totals(exports: Exports, *also_by: str) -> DataFrame:
     def weighted(value: Column) -> Column:
         return total(value.cast("long") * F.col("copies"))
 
-    return (
-        with_customer_groups(measured_orders(exports, *also_by), exports, "customer_state")
-        .groupBy(F.col("customer_state").alias("region"), *also_by)
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            total("copies").alias("fact_rows"),
-            weighted(F.col("is_delivered")).alias("delivered_count"),
-            weighted(F.col("is_pending")).alias("pending_count"),
-            weighted(F.col("is_late")).alias("total_late"),
-            weighted(F.col("delivery_days")).alias("total_days"),
-            weighted(F.col("delivery_days").isNotNull()).alias("timed_count"),
-        )
+    if exports.customer_orders is None:
+        orders = with_customer_groups(measured_orders(exports, *also_by), exports, "customer_state")
+    else:
+        orders = _measured(_shared_groups(exports, "customer_state", *ORDERS.columns, *also_by))
+    return orders.groupBy(F.col("customer_state").alias("region"), *also_by).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        total("copies").alias("fact_rows"),
+        weighted(F.col("is_delivered")).alias("delivered_count"),
+        weighted(F.col("is_pending")).alias("pending_count"),
+        weighted(F.col("is_late")).alias("total_late"),
+        weighted(F.col("delivery_days")).alias("total_days"),
+        weighted(F.col("delivery_days").isNotNull()).alias("timed_count"),
     )
 
 

@@ -30,6 +30,7 @@ class Exports:
     """The four exports as delivered: any column but `line_no` may be null, any key may repeat.
 
     If they came as CSV text, `malformed_lines` holds the lines that could not be read.
+    `customer_orders` is the stored join of orders and customers, if several tables share one.
     """
 
     orders: DataFrame
@@ -37,6 +38,7 @@ class Exports:
     order_items: DataFrame
     order_payments: DataFrame
     malformed_lines: DataFrame | None = None
+    customer_orders: DataFrame | None = None
     _samples: dict[tuple[str, ...], KeySample] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, source: Source) -> DataFrame:
@@ -64,7 +66,7 @@ class Exports:
             lambda: after(ORDERS, order_versions),
             lambda: after(PAYMENTS, payment_versions),
         )
-        return replace(self, orders=orders, order_payments=payments)
+        return replace(self, orders=orders, order_payments=payments, customer_orders=None)
 
 
 def read_exports(spark: SparkSession, folder: str, *, extra_columns: bool = False) -> Exports:

@@ -6,13 +6,15 @@ from hashlib import sha256
 import pytest
 
 from ordermill.jobs.backfill import MonthlyRawOrders
+from ordermill.jobs.refresh import refresh
 from ordermill.models.recommendations import recommend
 from ordermill.operators import keys
+from ordermill.plans.tables import TABLES
 from ordermill.scratch import materialize
 from ordermill.sources import partitioned
 from ordermill.sources.exports import read_exports
 from ordermill.sources.warehouse import Warehouse
-from tests.compare import rows_of
+from tests.compare import assert_same, collected, rows_of
 from tests.shops import write_shop
 from tests.traffic import traffic
 
@@ -102,3 +104,21 @@ def test_a_further_sweep_shuffles_no_ids(at_scale):
             assert len(recommend(history, count=1, sweeps=sweeps).collect()) == 1000
         shuffled.append(moved["shuffled_bytes"])
     assert 0 < shuffled[1] - shuffled[0] < 4000 * 128
+
+
+def test_a_refresh_joins_orders_and_customers_only_once(at_scale, shop, tmp_path):
+    exports = read_exports(at_scale, shop)
+    with traffic(at_scale) as apart:
+        for plan in TABLES.values():
+            materialize(plan(exports))
+    with traffic(at_scale) as together:
+        refresh(at_scale, shop, Warehouse(at_scale, str(tmp_path)))
+    assert 0 < together["shuffled_rows"] < apart["shuffled_rows"] - ORDER_COUNT
+
+
+def test_the_shared_join_gives_the_same_tables(at_scale, odd_shop, tmp_path):
+    warehouse = Warehouse(at_scale, str(tmp_path))
+    refresh(at_scale, odd_shop, warehouse)
+    exports = read_exports(at_scale, odd_shop)
+    for name, plan in TABLES.items():
+        assert_same(collected(warehouse.read(name)), collected(plan(exports)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import interval, parse_time, time_slot
 from ordermill.jobs.kept_table import Edit, KeptTable
-from ordermill.operators.keys import key_set
+from ordermill.operators.keys import with_keys
 from ordermill.operators.shapes import no_rows, stack
 from ordermill.operators.skew import HotKeys, salted_join
 from ordermill.plans.ledger import unique_customers
@@ -21,6 +21,8 @@ from ordermill.sources.warehouse import Warehouse
 PERSON = "customer_unique_id"
 SESSION_GAP = timedelta(minutes=30)
 
+_SLOT = [PERSON, "slot"]
+_ENDS = ["session_start", "session_end"]
 _SESSION = f"{PERSON} string, session_start timestamp_ntz, session_end timestamp_ntz"
 _VISITS = f"{PERSON} string, order_id string, slot bigint"
 _PIECES = (
@@ -38,7 +40,7 @@ class PurchaseSessions(KeptTable):
 
     The job remembers visits: an order seen in a slot. A session's orders are its visits, less the
     surplus of the rare orders that were seen in several of its slots. So a slot is kept as one
-    piece for each such order, and one for all the others.
+    piece with its times and visits, and one more that names each such order.
     """
 
     def __init__(self, warehouse: Warehouse, exports: Exports):
@@ -62,31 +64,36 @@ class PurchaseSessions(KeptTable):
             .agg(*_span(), (1 - F.count("known")).alias("orders"))
             .withColumn("repeated_id", F.when(is_repeated, F.col("order_id")))
         )
-        beside = _slots(visits, F.col("slot") - 1, F.col("slot") + 1)
-        reached = self._pieces.lookup(beside).select(PERSON, "session_start", "session_end")
-        ends = [time_slot(F.col(end), SESSION_GAP) for end in ("session_start", "session_end")]
-        pieces = materialize(
-            stack([self._pieces.lookup(_slots(reached.distinct(), *ends)), visits])
-            .groupBy(PERSON, "slot", "repeated_id")
-            .agg(*_span(), F.sum("orders").alias("orders"), F.max("session_start").alias("was"))
+        visited_slots = materialize(visits.select(*_SLOT).distinct())
+        beside = _slots(visited_slots, F.col("slot") - 1, F.col("slot") + 1)
+        reached = self._pieces.lookup(beside).select(PERSON, *_ENDS)
+        ends = [time_slot(F.col(end), SESSION_GAP) for end in _ENDS]
+        around = self._pieces.lookup(materialize(_slots(reached.distinct(), *ends)))
+        pieces = stack([materialize(around), visits])
+        slots = materialize(_slots_in_sessions(pieces))
+        repeats = materialize(pieces.select(*_SLOT, "repeated_id").dropna().distinct())
+        their_slots = with_keys(slots.select(*_SLOT, *_ENDS), repeats.select(*_SLOT))
+        repeats = materialize(repeats.join(their_slots, _SLOT))
+        surplus = repeats.groupBy(PERSON, *_ENDS).agg(
+            (F.count_distinct("repeated_id") - F.count("*")).alias("orders")
         )
-        placed = materialize(pieces.join(_sessions_of_slots(pieces), [PERSON, "slot"]))
-        order_count = F.sum("orders") - F.count("repeated_id") + F.count_distinct("repeated_id")
-        sessions = placed.groupBy(PERSON, "session_start", "session_end").agg(
-            order_count.alias("order_count")
+        sessions = (
+            stack([slots, surplus])
+            .groupBy(PERSON, *_ENDS)
+            .agg(F.sum("orders").alias("order_count"))
         )
         starts = F.explode(F.array_compact(F.array("was", "session_start"))).alias("session_start")
         return [
             Edit(self._visits, visited, visits),
-            Edit(self._pieces, placed.select(PERSON, "slot"), placed),
-            Edit(self.table, placed.select(PERSON, starts), sessions),
+            Edit(self._pieces, slots.select(*_SLOT), stack([slots, repeats])),
+            Edit(self.table, slots.select(PERSON, starts), sessions),
         ]
 
     def _purchases(self, orders: DataFrame) -> DataFrame:
         """The batch's visits, each with the time of its first and last row."""
         time = parse_time("order_purchase_timestamp")
         rows = materialize(orders.select(LINE_NO, "order_id", "customer_id", time.alias("at")))
-        people = self._people.lookup(key_set("customer_id", rows))
+        people = self._people.around(rows.select("customer_id").dropna())
         spread = HotKeys(rows, "customer_id").by(LINE_NO)
         return (
             salted_join(rows, people, "customer_id", "inner", spread)
@@ -104,25 +111,21 @@ def _span() -> list[Column]:
 
 
 def _slots(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The stored distinct slots of each person from `first` through `last`."""
-    each = F.explode(F.sequence(first, last)).alias("slot")
-    return materialize(rows.select(PERSON, each).distinct())
+    """Each row's person with every slot from `first` through `last`."""
+    return rows.select(PERSON, F.explode(F.sequence(first, last)).alias("slot"))
 
 
-def _sessions_of_slots(pieces: DataFrame) -> DataFrame:
-    """For each person and slot, the start and end of its session."""
+def _slots_in_sessions(pieces: DataFrame) -> DataFrame:
+    """Each person's slots with their totals, their session, and the start of the one it `was`."""
     in_time = Window.partitionBy(PERSON).orderBy("slot")
     pause = F.col("first_at") - F.lag("last_at").over(in_time)
     session = Window.partitionBy(PERSON, "session")
     return (
-        pieces.groupBy(PERSON, "slot")
-        .agg(*_span())
+        pieces.groupBy(*_SLOT)
+        .agg(*_span(), F.sum("orders").alias("orders"), F.max("session_start").alias("was"))
         .withColumn("breaks", pause > interval(SESSION_GAP))
         .withColumn("session", F.count_if("breaks").over(in_time))
-        .select(
-            PERSON,
-            "slot",
-            F.min("first_at").over(session).alias("session_start"),
-            F.max("last_at").over(session).alias("session_end"),
-        )
+        .withColumn("session_start", F.min("first_at").over(session))
+        .withColumn("session_end", F.max("last_at").over(session))
+        .drop("breaks", "session")
     )

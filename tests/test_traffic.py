@@ -14,6 +14,7 @@ from ordermill.scratch import materialize
 from ordermill.sources import partitioned
 from ordermill.sources.exports import read_exports
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.sessions import PurchaseSessions
 from tests.compare import assert_same, collected, rows_of
 from tests.shops import write_shop
 from tests.traffic import traffic
@@ -122,3 +123,13 @@ def test_the_shared_join_gives_the_same_tables(at_scale, odd_shop, tmp_path):
     exports = read_exports(at_scale, odd_shop)
     for name, plan in TABLES.items():
         assert_same(collected(warehouse.read(name)), collected(plan(exports)))
+
+
+def test_a_batch_of_purchases_is_shuffled_a_bounded_number_of_times(at_scale, shop, tmp_path):
+    exports = read_exports(at_scale, shop)
+    job = PurchaseSessions(Warehouse(at_scale, str(tmp_path)), exports)
+    job.start()
+    with traffic(at_scale) as moved:
+        job.apply(exports.orders)
+    assert rows_of(job.current().groupBy("order_count").count()) == [(1, ORDER_COUNT)]
+    assert 0 < moved["shuffled_rows"] < 16 * ORDER_COUNT

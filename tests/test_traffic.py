@@ -3,9 +3,11 @@
 from decimal import Decimal
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.jobs.backfill import MonthlyRawOrders
+from ordermill.jobs.incremental import IncrementalSalesSummary
 from ordermill.jobs.refresh import refresh
 from ordermill.models.recommendations import recommend
 from ordermill.operators import keys
@@ -133,3 +135,11 @@ def test_a_batch_of_purchases_is_shuffled_a_bounded_number_of_times(at_scale, sh
         job.apply(exports.orders)
     assert rows_of(job.current().groupBy("order_count").count()) == [(1, ORDER_COUNT)]
     assert 0 < moved["shuffled_rows"] < 16 * ORDER_COUNT
+
+
+def test_the_sales_summary_copies_only_the_columns_that_it_reads(spark, shop, tmp_path):
+    IncrementalSalesSummary(Warehouse(spark, str(tmp_path)), read_exports(spark, shop)).start()
+    copies = tmp_path.glob("sales_summary/_state/*_by_*/*/part-*")
+    columns = {name for path in copies for name in pq.read_schema(path).names}
+    assert "payment_value" in columns
+    assert not columns & {"customer_city", "order_status", "order_approved_at", "payment_type"}

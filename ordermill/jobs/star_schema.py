@@ -68,7 +68,7 @@ def load_star_schema(exports: Exports, warehouse: Warehouse) -> dict[str, int]:
 
 def check_keys(warehouse: Warehouse) -> None:
     """Raise a `ValueError` unless every key of a stored fact finds exactly one dimension row."""
-    facts = _both_facts(warehouse)
+    facts = stack(_shaped_facts(warehouse))
 
     def check(dimension: Dimension) -> None:
         used = facts.select(dimension.key, F.lit(True).alias("used"))
@@ -88,15 +88,24 @@ def check_keys(warehouse: Warehouse) -> None:
 
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """Every stored fact of both kinds, read back through its dimensions."""
-    facts = _both_facts(warehouse)
-    sample = KeySample(facts, [each.key for each in DIMENSIONS])
-    described, columns = facts.withColumn("_fact", F.hash("order_id", "fact_number")), []
-    for dimension in DIMENSIONS:
-        members = warehouse.read(dimension.table)
-        spread = HotKeys(facts, dimension.key, sample).by("_fact")
-        described = salted_join(described, members, dimension.key, "inner", spread)
-        columns += members.columns
-    return described.select("fact", "order_id", "fact_number", "purchase_day", *columns, "amount")
+    members = {each: warehouse.read(each.table) for each in DIMENSIONS}
+
+    def described(facts: DataFrame, *applicable: Dimension) -> DataFrame:
+        sample = KeySample(facts, [each.key for each in applicable])
+        rows = facts
+        for dimension in applicable:
+            spread = HotKeys(facts, dimension.key, sample).by("_fact")
+            rows = rows.withColumn("_fact", F.hash("order_id", "fact_number"))
+            rows = salted_join(rows, members[dimension], dimension.key, "inner", spread)
+        for dimension in (each for each in DIMENSIONS if each not in applicable):
+            nobody = members[dimension].where(F.col(dimension.key) == NO_MEMBER)
+            rows = rows.join(F.broadcast(nobody), dimension.key)
+        columns = [name for each in members.values() for name in each.columns]
+        return rows.select("fact", "order_id", "fact_number", "purchase_day", *columns, "amount")
+
+    # The widest dimension comes last, so that no shuffle carries its columns.
+    items, payments = _shaped_facts(warehouse)
+    return stack([described(items, SELLER, PRODUCT, CUSTOMER), described(payments, CUSTOMER)])
 
 
 def _dimension_rows(exports: Exports, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -159,11 +168,11 @@ def _payment_facts(exports: Exports, orders: DataFrame) -> DataFrame:
     )
 
 
-def _both_facts(warehouse: Warehouse) -> DataFrame:
+def _shaped_facts(warehouse: Warehouse) -> list[DataFrame]:
     """The two fact tables in one shape. A payment has neither product nor seller."""
     nobody = F.lit(NO_MEMBER).cast("long")
     items = {"fact": F.lit("item"), "fact_number": F.col("order_item_id")}
     payments = {"fact": F.lit("payment"), "fact_number": F.col("payment_sequential")}
     payments |= {PRODUCT.key: nobody, SELLER.key: nobody}
     shapes = {ITEM_FACTS: items, PAYMENT_FACTS: payments}
-    return stack(warehouse.read(name).withColumns(shape) for name, shape in shapes.items())
+    return [warehouse.read(name).withColumns(shape) for name, shape in shapes.items()]

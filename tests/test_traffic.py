@@ -6,6 +6,7 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
+from ordermill.jobs import star_schema
 from ordermill.jobs.backfill import MonthlyRawOrders
 from ordermill.jobs.incremental import IncrementalSalesSummary
 from ordermill.jobs.refresh import refresh
@@ -143,3 +144,12 @@ def test_the_sales_summary_copies_only_the_columns_that_it_reads(spark, shop, tm
     columns = {name for path in copies for name in pq.read_schema(path).names}
     assert "payment_value" in columns
     assert not columns & {"customer_city", "order_status", "order_approved_at", "payment_type"}
+
+
+def test_payments_are_not_shuffled_by_product_or_seller(at_scale, shop, tmp_path):
+    warehouse = Warehouse(at_scale, str(tmp_path))
+    star_schema.load_star_schema(read_exports(at_scale, shop), warehouse)
+    facts = star_schema.described_facts(warehouse)
+    with traffic(at_scale) as moved:
+        assert len(facts.collect()) == 8 * ORDER_COUNT
+    assert 0 < moved["shuffled_rows"] < 20 * ORDER_COUNT

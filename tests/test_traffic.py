@@ -13,6 +13,7 @@ from ordermill.jobs.refresh import refresh
 from ordermill.models.recommendations import recommend
 from ordermill.operators import keys
 from ordermill.plans.tables import TABLES
+from ordermill.schemas import SOURCES
 from ordermill.scratch import materialize
 from ordermill.sources import partitioned
 from ordermill.sources.exports import read_exports
@@ -120,6 +121,22 @@ def test_a_refresh_joins_orders_and_customers_only_once(at_scale, shop, tmp_path
     assert 0 < together["shuffled_rows"] < apart["shuffled_rows"] - ORDER_COUNT
 
 
+def test_a_refresh_shuffles_hex_ids_in_fewer_bytes_than_other_text(at_scale, tmp_path):
+    shuffled = {}
+    for digits in (31, 32):
+        tables = {
+            source.table: [
+                {name: long_id(name, n)[:digits] for name in source.ids} for n in range(ORDER_COUNT)
+            ]
+            for source in SOURCES
+        }
+        shop = write_shop(tmp_path / str(digits), **tables)
+        with traffic(at_scale) as moved:
+            refresh(at_scale, shop, Warehouse(at_scale, f"{shop}/output"))
+        shuffled[digits] = moved["shuffled_bytes"]
+    assert 0 < shuffled[32] < 0.75 * shuffled[31]
+
+
 def test_the_shared_join_gives_the_same_tables(at_scale, odd_shop, tmp_path):
     warehouse = Warehouse(at_scale, str(tmp_path))
     refresh(at_scale, odd_shop, warehouse)
